@@ -61,17 +61,19 @@ def shared_dir(spark: SparkSession) -> str:
     session without the setting gets a private folder of its own.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if sc.getCheckpointDir() is None:
         if configured:
             sc.setCheckpointDir(configured)
         elif sc.master.startswith("local"):
-            sc.setCheckpointDir(tempfile.mkdtemp(prefix="lakeshore-"))
+            configured = tempfile.mkdtemp(prefix="lakeshore-")
+            sc.setCheckpointDir(configured)
         else:
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        current = sc.getCheckpointDir()
-    return current.rstrip("/")
+    if configured:
+        return configured.rstrip("/")
+    # checkpoint folder set on the context only: its parent is the shared root
+    return sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
