@@ -18,46 +18,48 @@ READING_SCHEMA = (
 _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
-def _field_type(doc: Column, field: str) -> Column:
-    return F.schema_of_variant(F.variant_get(doc, f"$.{field}", "variant"))
+_FIELDS = ("sensor_id", "location", "temperature", "humidity", "timestamp")
 
 
-def _number(doc: Column, field: str) -> Column:
-    """The field as a double when its JSON value is a number, else null."""
-    return F.when(_field_type(doc, field).rlike(_NUMERIC), F.try_variant_get(doc, f"$.{field}", "double"))
+def _number(field: Column) -> Column:
+    """A field variant as a double when its JSON value is a number, else null."""
+    return F.when(F.schema_of_variant(field).rlike(_NUMERIC), F.try_variant_get(field, "$", "double"))
 
 
-def _text(doc: Column, field: str) -> Column:
-    return F.when(_field_type(doc, field) == "STRING", F.try_variant_get(doc, f"$.{field}", "string"))
+def _text(field: Column) -> Column:
+    """A field variant as text when its JSON value is a string, else null."""
+    return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(field, "$", "string"))
 
 
 def decode(messages: DataFrame) -> DataFrame:
     """Parse each message value; ``valid`` marks a JSON object with a non-empty string
     sensor_id and a timestamp string with an offset, 'Z' or no zone (read as UTC).
 
+    The JSON text is parsed once per message and each field is looked up
+    once; the typed fields are built inside a generator (``inline``), so a
+    later filter on ``valid`` cannot be pushed below it and re-run the parse.
     Needs a UTC session time zone for zone-less timestamps.
     """
     text = F.col("value").cast("string")
-    doc = F.try_parse_json(text)
-    parsed = messages.select(
-        "*",
-        text.alias("payload"),
-        doc.alias("_doc"),
+    parsed = messages.select("*", text.alias("payload"), F.try_parse_json(text).alias("_doc"))
+    located = parsed.select(
+        *messages.columns,
+        "payload",
+        # a document that parsed and whose text opens with '{' is a JSON object
+        (F.col("_doc").isNotNull() & F.col("payload").rlike(r"^\s*\{")).alias("_object"),
+        *[F.variant_get("_doc", f"$.{f}", "variant").alias(f"_{f}") for f in _FIELDS],
     )
-    d = F.col("_doc")
-    sensor_id = _text(d, "sensor_id")
-    reading_ts = _text(d, "timestamp").try_cast("timestamp")
-    is_object = F.coalesce(F.schema_of_variant(d).startswith("OBJECT"), F.lit(False))
-    out = parsed.select(
-        "*",
+    sensor_id = _text(F.col("_sensor_id"))
+    reading_ts = _text(F.col("_timestamp")).try_cast("timestamp")
+    fields = F.struct(
         sensor_id.alias("sensor_id"),
-        _text(d, "location").alias("location"),
-        _number(d, "temperature").alias("temperature"),
-        _number(d, "humidity").alias("humidity"),
+        _text(F.col("_location")).alias("location"),
+        _number(F.col("_temperature")).alias("temperature"),
+        _number(F.col("_humidity")).alias("humidity"),
         reading_ts.alias("reading_ts"),
+        (F.col("_object") & F.coalesce(F.length(sensor_id) > 0, F.lit(False)) & reading_ts.isNotNull()).alias("valid"),
     )
-    valid = is_object & F.coalesce(F.length("sensor_id") > 0, F.lit(False)) & F.col("reading_ts").isNotNull()
-    return out.withColumn("valid", valid).drop("_doc")
+    return located.select(*messages.columns, "payload", F.inline(F.array(fields)))
 
 
 def readings(messages: DataFrame) -> DataFrame:
