@@ -48,8 +48,11 @@ def ml_ridge(
     spark: SparkSession, data_dir: str, alpha: float = 1.0, as_of=RUN_DATE, save_to: str | None = None
 ) -> DataFrame:
     """Fit ridge on all training rows, save the pipeline model, report its coefficients."""
-    rows = ml_training_rows(spark, data_dir, as_of, report=False)
-    model, prep = ml.fit_ridge(rows, alpha)
+    rows = ml_training_rows(spark, data_dir, as_of, report=False).persist()
+    try:
+        model, prep = ml.fit_ridge(rows, alpha)
+    finally:
+        rows.unpersist()
     model.write().overwrite().save(save_to or run_dir(spark, "order_value_model"))
     return spark.createDataFrame(ml.coefficients(model, prep), "feature string, position int, coefficient double")
 
@@ -75,7 +78,11 @@ def _train_test(spark, data_dir, as_of):
 def ml_evaluate(spark: SparkSession, data_dir: str, alpha: float = 1.0, as_of=RUN_DATE) -> DataFrame:
     """Held-out MAE and R squared of a model fitted on the training side only."""
     train, test = _train_test(spark, data_dir, as_of)
-    model, _ = ml.fit_ridge(train, alpha)
+    train = train.persist()
+    try:
+        model, _ = ml.fit_ridge(train, alpha)
+    finally:
+        train.unpersist()
     return ml.evaluate(model.transform(test))
 
 

@@ -265,7 +265,7 @@ def run_model_tests(models: dict[str, DataFrame]) -> DataFrame:
 def model_inputs(spark: SparkSession, data_dir: str, as_of=RUN_DATE) -> dict[str, DataFrame]:
     marts = Marts(spark, data_dir, as_of)
     return {
-        "orders_enriched": enriched(spark, data_dir, as_of),
+        "orders_enriched": marts.enriched,
         "stg_orders_enriched": marts.staging,
         "dim_customer": marts.dim_customer,
         "dim_product": marts.dim_product,

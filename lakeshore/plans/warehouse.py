@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakeshore.operators import warehouse as wh
 from lakeshore.operators.orders import staging_orders
 from lakeshore.plans.common import ENRICHED_CTE, RUN_DATE, SNAPSHOT_CTES, enriched, sql_avg_cents
+from lakeshore.session import shared_dir
 
 
 def _dimension_append(spark, data_dir, kind, existing, as_of, require_complete_keys):
@@ -89,7 +90,11 @@ class Marts:
 
     def __init__(self, spark: SparkSession, data_dir: str, as_of=RUN_DATE):
         self.as_of = as_of
-        self.staging = _staging(spark, data_dir, as_of)
+        shared_dir(spark)
+        # enriched orders feed the staging model, both dimensions and the fact:
+        # materialise them once in the shared folder instead of re-deriving each time
+        self.enriched = enriched(spark, data_dir, as_of).checkpoint(eager=True)
+        self.staging = staging_orders(self.enriched)
         self.dim_customer = wh.numbered_dimension(self.staging, "customer")
         self.dim_product = wh.numbered_dimension(self.staging, "product")
         self.fact = wh.name_joined_fact(self.staging, self.dim_customer, self.dim_product)
