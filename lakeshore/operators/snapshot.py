@@ -7,7 +7,7 @@ of them is exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.functions.timefmt import on_or_before_day
@@ -17,15 +17,17 @@ EXTRACT_KEYS = {"shop_orders": "order_id", "customers": "customer_id", "products
 
 
 def latest_per_key(df: DataFrame, key: str | list[str], order_col: str = "extracted_at") -> DataFrame:
-    """Keep, per key, the row with the greatest ``order_col``.
+    """Keep, per key, the row with the greatest ``order_col`` (ties must be copies).
 
-    One shuffle on the key. The ``row_number() = 1`` filter lets Spark apply a
-    per-partition group limit before the exchange, so repeated extracts of an
-    id are thinned on the map side.
+    One shuffle on the key, as an aggregate with a map-side partial phase, so
+    repeated extracts of an id are combined before the exchange. Because the
+    result is an aggregate, Spark knows the key is unique and can drop a later
+    left join to it when none of its columns are used.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    w = Window.partitionBy(*keys).orderBy(F.col(order_col).desc())
-    return df.withColumn("_latest", F.row_number().over(w)).where("_latest = 1").drop("_latest")
+    others = [c for c in df.columns if c not in keys]
+    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(order_col)).alias("_latest"))
+    return latest.select(*[F.col(c) if c in keys else F.col(f"_latest.{c}").alias(c) for c in df.columns])
 
 
 def snapshot(df: DataFrame, key: str, as_of, order_col: str = "extracted_at") -> DataFrame:
