@@ -69,11 +69,14 @@ def graph(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("source").alias("src"), F.col("target").alias("dst")).distinct()
 
 
-def reachable(edges: DataFrame, start: str, direction: str = "down", max_steps: int | None = None) -> DataFrame:
+def reachable(
+    edges: DataFrame, start: str | DataFrame, direction: str = "down", max_steps: int | None = None
+) -> DataFrame:
     """Names reachable from ``start`` by one or more edges, with the fewest edges needed.
 
-    ``direction`` is 'down' (descendants) or 'up' (ancestors). ``start`` is a
-    row only when it lies on a cycle.
+    ``start`` is one name or a DataFrame whose first column holds several
+    (all walked together). ``direction`` is 'down' (descendants) or 'up'
+    (ancestors). A start name is a row only when a path leads back to it.
     """
     spark = edges.sparkSession
     shared_dir(spark)
@@ -81,7 +84,10 @@ def reachable(edges: DataFrame, start: str, direction: str = "down", max_steps:
     if direction == "up":
         g = g.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     g = g.checkpoint(eager=True)
-    frontier = spark.createDataFrame([(start,)], "node string")
+    if isinstance(start, str):
+        frontier = spark.createDataFrame([(start,)], "node string")
+    else:
+        frontier = start.select(F.col(start.columns[0]).alias("node")).distinct()
     visited = spark.createDataFrame([], "dataset string, depth int")
     depth = 0
     while True:

@@ -147,14 +147,13 @@ def revenue_heatmap(facts: DataFrame) -> DataFrame:
 def status_breakdown(facts: DataFrame) -> DataFrame:
     """Facts per status with their percentage share of all facts, largest first.
 
-    The total is a scalar subquery (one aggregate row), not a join.
+    The total is a scalar subquery over the per-status counts (one row per
+    status), so it reuses their shuffle instead of recomputing the facts.
     """
-    total = facts.agg(F.count(F.lit(1))).scalar()
-    return (
-        facts.groupBy("status")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-        .select("status", "cnt", share_tenths(F.col("cnt"), total).alias("pct"))
-        .orderBy(F.col("cnt").desc(), F.col("status").asc_nulls_last())
+    counts = facts.groupBy("status").agg(F.count(F.lit(1)).alias("cnt"))
+    total = counts.agg(F.sum("cnt")).scalar()
+    return counts.select("status", "cnt", share_tenths(F.col("cnt"), total).alias("pct")).orderBy(
+        F.col("cnt").desc(), F.col("status").asc_nulls_last()
     )
 
 

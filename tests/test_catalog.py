@@ -91,3 +91,14 @@ def test_erasure_removes_subject_and_rerun_removes_nothing(spark, small_dir, scr
         assert erased.count() == counts[name][1]
         removed, left = erase_subject(erased, "customer_id", 3, f"{scratch}/e2/{name}.parquet", name)
         assert removed == 0 and left == counts[name][1]
+
+
+def test_multi_start_walk_and_erasure_targets(spark, mid_dir):
+    edges = _edges(spark, [("a", "b"), ("b", "c"), ("x", "y")])
+    starts = spark.createDataFrame([("a",), ("x",)], "dataset string")
+    got = {r.dataset: r.depth for r in lineage.reachable(edges, starts, "down").collect()}
+    assert got == {"b": 1, "c": 2, "y": 1}
+    targets = {r.dataset for r in catalog.erasure_targets(spark, mid_dir).collect()}
+    assert "orders" in targets
+    down = {r.dataset for r in catalog.lineage_downstream(spark, mid_dir, start="orders").collect()}
+    assert down <= targets
