@@ -25,9 +25,13 @@ def latest_per_key(df: DataFrame, key: str | list[str], order_col: str = "extrac
     left join to it when none of its columns are used.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    others = [c for c in df.columns if c not in keys]
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(order_col)).alias("_latest"))
-    return latest.select(*[F.col(c) if c in keys else F.col(f"_latest.{c}").alias(c) for c in df.columns])
+    # one max_by per column (exact, since rows tied on the order column are
+    # copies): Spark drops the ones a query never uses, so the scan reads only
+    # the columns that are needed
+    latest = df.groupBy(*keys).agg(
+        *[F.max_by(c, order_col).alias(c) if c != order_col else F.max(c).alias(c) for c in df.columns if c not in keys]
+    )
+    return latest.select(*df.columns)
 
 
 def snapshot(df: DataFrame, key: str, as_of, order_col: str = "extracted_at") -> DataFrame:
