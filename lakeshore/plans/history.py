@@ -93,9 +93,16 @@ def incremental_model(
     out = out_dir or run_dir(spark, "incremental_model")
     table = f"{out}/stg_orders"
     day = F.col("order_date")
-    staging_orders(enriched(spark, data_dir, d1)).withColumn("order_day", day).write.mode("overwrite").partitionBy(
-        "order_day"
-    ).parquet(table)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def by_day(df):
+        # range-partition on (day, id): each task writes a few contiguous days, and a
+        # very large day is still split over several tasks
+        return df.repartitionByRange(n, "order_day", "order_id")
+
+    by_day(staging_orders(enriched(spark, data_dir, d1)).withColumn("order_day", day)).write.mode(
+        "overwrite"
+    ).partitionBy("order_day").parquet(table)
     cutoff = F.lit((as_date(d2) - dt.timedelta(days=lookback_days)).isoformat()).cast("date")
     stored = spark.read.parquet(table)
     kept = stored.where(day < cutoff).select("order_id")
@@ -103,9 +110,11 @@ def incremental_model(
     fresh = fresh.persist()
     old_days = fresh.where(day < cutoff)
     rebuilt = fresh.where((day >= cutoff) | day.isNull())
-    old_days.write.mode("append").partitionBy("order_day").parquet(table)
+    by_day(old_days).write.mode("append").partitionBy("order_day").parquet(table)
     touched = [r[0] for r in stored.where((day >= cutoff) | day.isNull()).select("order_day").distinct().collect()]
-    rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("order_day").parquet(table)
+    by_day(rebuilt).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "order_day"
+    ).parquet(table)
     # recent day partitions with no rows left after the rebuild are emptied explicitly
     left = {r[0] for r in rebuilt.select("order_day").distinct().collect()}
     gone = [d for d in touched if d not in left]

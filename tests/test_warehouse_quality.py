@@ -40,7 +40,7 @@ def test_matches_reference_sql(spark, request, folder, job, sql):
 
 def test_append_keeps_existing_keys_and_rerun_adds_nothing(spark, small_dir):
     first = warehouse.dim_customer_append(spark, small_dir)
-    # an existing dimension with a gap in its keys and one member the orders also hold
+    # an existing dimension, made up for this test: a gap in its keys and one member the orders also hold
     existing = spark.createDataFrame(
         [(7, "Someone Else", "XX"), (40, *first.orderBy("customer_key").first()[1:])],
         "customer_key bigint, customer_name string, country string",
