@@ -89,7 +89,7 @@ def test_expectation_suites_round_trip(spark, small_dir, scratch):
 
 
 def test_batch_rules_on_known_batches(spark):
-    # the good and bad batches of the quality walkthrough, made up for this test
+    # a good and a bad order batch, made up for this test
     rows = [
         (1001, 42, "99.99", "good"), (1002, 17, "149.50", "good"), (1003, 99, "25.00", "good"),
         (1004, None, "75.00", "bad"), (1005, 42, "-10.00", "bad"), (None, 55, "200.00", "bad"),
