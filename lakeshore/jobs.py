@@ -58,7 +58,7 @@ def _namespace(path: str) -> str:
 def create_tables(spark: SparkSession, warehouse_dir: str, tables) -> str:
     """Create the typed warehouse tables at their locations if absent; returns the namespace."""
     ns = _namespace(warehouse_dir)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns} LOCATION '{warehouse_dir}/_catalog'")
     for t in tables:
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {ns}.{t} ({WAREHOUSE_DDL[t]}) USING parquet LOCATION '{warehouse_dir}/{t}'"

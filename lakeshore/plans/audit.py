@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.plans.common import current
-from lakeshore.session import use_platform_settings
+from lakeshore.session import shared_dir, use_platform_settings
 from lakeshore.sources.tables import SOURCE_TABLES, read_table, table_path
 
 AUDIT_NAMESPACE = "lakeshore_audit"
@@ -15,7 +15,7 @@ SYSTEM_PREFIXES = ("sys", "pg_", "information_schema", "_")
 
 def register_tables(spark: SparkSession, data_dir: str, namespace: str = AUDIT_NAMESPACE, tables=SOURCE_TABLES) -> str:
     """Register the data set's tables as external tables of one catalog namespace."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{shared_dir(spark)}/lakeshore/catalog/{namespace}'")
     for name in tables:
         spark.sql(f"DROP TABLE IF EXISTS {namespace}.{name}")
         spark.sql(f"CREATE TABLE {namespace}.{name} USING parquet LOCATION '{table_path(data_dir, name)}'")
