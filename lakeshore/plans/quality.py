@@ -193,10 +193,46 @@ def batch_verdicts(batches: DataFrame) -> DataFrame:
     )
 
 
-def dq_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verdict per order batch: accepted only when all eleven batch rules pass."""
+class BatchRefused(RuntimeError):
+    """Raised after a gate run that refused batches; names every failed rule."""
+
+
+def admit_batches(batches: DataFrame, staging_path: str, quarantine_path: str, raise_on_refusal: bool = True) -> DataFrame:
+    """Validate every batch first, then stage the accepted ones and quarantine the refused ones whole.
+
+    The verdicts (one row per batch) are materialised before any write.
+    Refused batches' rows go to the quarantine with their failed rules and are
+    never staged; a run that refuses every batch writes nothing to staging.
+    Returns the verdicts, or raises one error naming every failed rule.
+    """
+    from lakeshore.plans.loads import load_staging
+
+    verdicts = batch_verdicts(batches).checkpoint(eager=True)
+    accepted = batches.join(verdicts.where("accepted").select("batch_id"), "batch_id", "left_semi")
+    refused = batches.join(verdicts.where(~F.col("accepted")).select("batch_id", "failed_rules"), "batch_id")
+    summary = verdicts.agg(
+        F.count_if("accepted").alias("accepted"),
+        F.count_if(~F.col("accepted")).alias("refused"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("failed_rules")))).alias("rules"),
+    ).first()
+    if summary.accepted > 0:
+        load_staging(accepted, staging_path)
+    if summary.refused > 0:
+        refused.write.mode("overwrite").parquet(quarantine_path)
+        if raise_on_refusal:
+            raise BatchRefused(
+                f"{summary.refused} order batches refused; failed rules: {', '.join(summary.rules)}"
+            )
+    return verdicts
+
+
+def dq_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Admit only batches that pass every batch rule; stage them, quarantine the rest; verdict per batch."""
     use_platform_settings(spark)
-    return batch_verdicts(read_table(spark, data_dir, "order_batches"))
+    out = out_dir or run_dir(spark, "batch_gate")
+    return admit_batches(
+        read_table(spark, data_dir, "order_batches"), f"{out}/staging", f"{out}/quarantine", raise_on_refusal=False
+    )
 
 
 # ---------------------------------------------------------------- model tests

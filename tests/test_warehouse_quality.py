@@ -116,3 +116,22 @@ def test_rule_on_missing_column_fails_without_raising(spark):
 def test_suite_json_round_trip():
     text = suite_to_json("s", quality.BATCH_SUITE)
     assert suite_from_json(text) == ("s", quality.BATCH_SUITE)
+
+
+def test_gate_stages_accepted_and_quarantines_refused(spark, scratch):
+    # two order batches made up for this test: one clean, one with a negative amount
+    rows = [(1, 5, "10.00", "ok"), (2, 6, "12.00", "ok"), (3, 7, "-1.00", "bad"), (4, 8, "9.00", "bad")]
+    df = spark.createDataFrame(rows, "order_id bigint, customer_id bigint, amount string, batch_id string").select(
+        "order_id", "customer_id", F.col("amount").cast("decimal(10,2)").alias("amount"),
+        F.lit(None).cast("timestamp_ntz").alias("processed_timestamp"), "batch_id")
+    with pytest.raises(quality.BatchRefused) as err:
+        quality.admit_batches(df, scratch + "/stg", scratch + "/q")
+    assert "amount_between" in str(err.value)
+    assert {r.BATCH_ID for r in spark.read.parquet(scratch + "/stg").collect()} == {"ok"}
+    q = spark.read.parquet(scratch + "/q").collect()
+    assert {r.batch_id for r in q} == {"bad"} and all(r.failed_rules == ["amount_between"] for r in q)
+    only_bad = df.where("batch_id = 'bad'")
+    verdicts = quality.admit_batches(only_bad, scratch + "/stg2", scratch + "/q2", raise_on_refusal=False).collect()
+    assert [v.accepted for v in verdicts] == [False]
+    import os
+    assert not os.path.exists(scratch + "/stg2")
