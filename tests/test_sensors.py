@@ -112,6 +112,8 @@ def test_restarts_neither_lose_nor_repeat(spark, small_dir, scratch):
             "drain": jobs.start_drain(stream, f"{out}/drain", f"{ck}/drain"),
             "points": jobs.start_points(stream, f"{out}/points", f"{ck}/points"),
             "count": jobs.start_running_count(stream, f"{out}/count", f"{ck}/count"),
+            "hourly": jobs.start_hourly_mean(stream, f"{out}/hourly", f"{ck}/hourly"),
+            "dedup": jobs.start_dedup(stream, f"{out}/dedup", f"{ck}/dedup"),
         })
         assert not any(errors.values()), errors
 
@@ -140,6 +142,23 @@ def test_restarts_neither_lose_nor_repeat(spark, small_dir, scratch):
     count = jobs.read_latest_batch(spark, f"{out}/count", "messages bigint").first()[0]
     assert count == expected.count()
 
+    hourly = {(r.sensor_id, r.window_start): (r.readings, r.avg_temperature) for r in jobs.read_hourly(spark, f"{out}/hourly").collect()}
+    counted = sensor.with_broker_time(batch).where(
+        F.col("temperature").isNotNull() & (F.col("broker_ts") <= F.col("reading_ts") + F.expr("INTERVAL 1 HOUR"))
+    )
+    want = counted.groupBy("sensor_id", F.window("reading_ts", "1 hour").start.alias("ws")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("temperature").alias("avg")
+    ).collect()
+    # files land in broker-time order, so the reading-time watermark never drops a reading that counts
+    assert set(hourly) == {(r.sensor_id, r.ws) for r in want}
+    for r in want:
+        got = hourly[(r.sensor_id, r.ws)]
+        assert got[0] == r.n and math.isclose(got[1], r.avg)
+
+    kept = spark.read.schema(sensor.READING_SCHEMA).parquet(f"{out}/dedup")
+    assert kept.count() == kept.select("partition", "offset").distinct().count()
+    assert kept.count() <= expected.count()
+
 
 def test_streams_equal_batch_forms(spark, mid_dir, scratch):
     batch = read_topic(spark, mid_dir)
