@@ -40,10 +40,14 @@ def sensor_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None
     out = out_dir or run_dir(spark, "sensor_ingest")
     stream = _stream(spark, data_dir)
     _check(jobs.await_all({
-        "documents": jobs.start_documents(stream, f"{out}/documents", f"{out}/_checkpoints/documents"),
-        "quarantine": jobs.start_quarantine(stream, f"{out}/quarantine", f"{out}/_checkpoints/quarantine"),
+        "ingest": jobs.start_ingest(stream, f"{out}/documents", f"{out}/quarantine", f"{out}/_checkpoint"),
     }))
-    return spark.read.schema(DOCUMENT_SCHEMA).parquet(f"{out}/documents").select(*sensor.READING_COLUMNS)
+    return read_documents(spark, f"{out}/documents")
+
+
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Stored documents (any micro-batch folder, any reading date)."""
+    return spark.read.schema(DOCUMENT_SCHEMA + ", batch_id bigint").parquet(path).select(*sensor.READING_COLUMNS)
 
 
 def point_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -54,6 +54,32 @@ def start_documents(stream: DataFrame, out: str, checkpoint: str, trigger=None)
     )
 
 
+def start_ingest(stream: DataFrame, documents: str, quarantine: str, checkpoint: str, trigger=None) -> StreamingQuery:
+    """Decode each micro-batch once and write both of its outputs.
+
+    Valid readings go to ``documents`` partitioned by reading date, every
+    other message whole to ``quarantine``. Each micro-batch writes into a
+    folder named by its batch id, overwritten if the batch is replayed after
+    a failure, so a restart neither loses nor repeats a message. The topic is
+    read once for both outputs.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        decoded = sensor.decode(batch).persist()
+        try:
+            docs = decoded.where("valid").select(*sensor.READING_COLUMNS).withColumn(
+                "reading_date", F.to_date("reading_ts")
+            )
+            docs.write.mode("overwrite").partitionBy("reading_date").parquet(f"{documents}/batch_id={batch_id}")
+            decoded.where(~F.col("valid")).select(*sensor.QUARANTINE_COLUMNS).write.mode("overwrite").parquet(
+                f"{quarantine}/batch_id={batch_id}"
+            )
+        finally:
+            decoded.unpersist()
+
+    return _start(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), trigger)
+
+
 def start_quarantine(stream: DataFrame, out: str, checkpoint: str, trigger=None) -> StreamingQuery:
     """Set aside, whole, every message that does not decode to a reading."""
     return _start(

@@ -67,11 +67,12 @@ def readings(messages: DataFrame) -> DataFrame:
     return decode(messages).where("valid").select(*READING_COLUMNS)
 
 
+QUARANTINE_COLUMNS = ["partition", "offset", "key", "value", "topic", "timestamp", "timestampType"]
+
+
 def quarantined(messages: DataFrame) -> DataFrame:
     """Messages that do not decode to a reading, whole, with partition and offset."""
-    return decode(messages).where(~F.col("valid")).select(
-        "partition", "offset", "key", "value", "topic", "timestamp", "timestampType"
-    )
+    return decode(messages).where(~F.col("valid")).select(*QUARANTINE_COLUMNS)
 
 
 def with_broker_time(messages: DataFrame) -> DataFrame:

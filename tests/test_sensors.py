@@ -108,7 +108,7 @@ def test_restarts_neither_lose_nor_repeat(spark, small_dir, scratch):
     def run():
         stream = read_topic(spark, landing + "/part-*.parquet", stream=True, max_files_per_trigger=1)
         errors = jobs.await_all({
-            "documents": jobs.start_documents(stream, f"{out}/documents", f"{ck}/documents"),
+            "ingest": jobs.start_ingest(stream, f"{out}/documents", f"{out}/quarantine", f"{ck}/ingest"),
             "drain": jobs.start_drain(stream, f"{out}/drain", f"{ck}/drain"),
             "points": jobs.start_points(stream, f"{out}/points", f"{ck}/points"),
             "count": jobs.start_running_count(stream, f"{out}/count", f"{ck}/count"),
@@ -130,7 +130,7 @@ def test_restarts_neither_lose_nor_repeat(spark, small_dir, scratch):
     assert drained.count() == len(all_rows) == drained.select("partition", "offset").distinct().count()
 
     batch = read_topic(spark, small_dir)
-    docs = spark.read.schema(sensors.DOCUMENT_SCHEMA).parquet(f"{out}/documents").select(*sensor.READING_COLUMNS)
+    docs = sensors.read_documents(spark, f"{out}/documents")
     expected = sensor.readings(batch)
     assert docs.count() == expected.count()
     assert docs.exceptAll(expected).count() == 0 and expected.exceptAll(docs).count() == 0
