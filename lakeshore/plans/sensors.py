@@ -194,3 +194,68 @@ def retention(spark: SparkSession, data_dir: str, now="2024-06-09T00:00:00Z", ou
 def expire_cache(cache_rows: DataFrame, now) -> DataFrame:
     """Cache rows still live at ``now`` (expires_at later than it)."""
     return cache_rows.where(F.col("expires_at") > instant_lit(now))
+
+
+# Reference SQL (DuckDB) for the sensor jobs whose results can be stated exactly.
+# A message is valid when its value is a JSON object with a non-empty string
+# sensor_id and a timestamp string that parses (no zone means UTC).
+READINGS_CTE = """
+m AS (SELECT partition, "offset", key, "timestamp" AS broker_ts, try(decode(value)) AS payload FROM sensor_messages),
+j AS (SELECT *, CASE WHEN json_valid(payload) THEN payload END AS doc FROM m),
+r AS (
+  SELECT partition, "offset",
+         CASE WHEN json_type(doc, '$.sensor_id') = 'VARCHAR' THEN json_extract_string(doc, '$.sensor_id') END AS sensor_id,
+         CASE WHEN json_type(doc, '$.location') = 'VARCHAR' THEN json_extract_string(doc, '$.location') END AS location,
+         CASE WHEN json_type(doc, '$.temperature') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+              THEN CAST(json_extract(doc, '$.temperature') AS DOUBLE) END AS temperature,
+         CASE WHEN json_type(doc, '$.humidity') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+              THEN CAST(json_extract(doc, '$.humidity') AS DOUBLE) END AS humidity,
+         CASE WHEN json_type(doc, '$.timestamp') = 'VARCHAR'
+              THEN TRY_CAST(json_extract_string(doc, '$.timestamp') AS TIMESTAMPTZ) END AS reading_ts,
+         payload, key, broker_ts,
+         json_type(doc) = 'OBJECT' AS is_object
+  FROM j),
+readings AS (SELECT * FROM r WHERE is_object AND length(sensor_id) > 0 AND reading_ts IS NOT NULL)
+"""
+
+SENSOR_INGEST_SQL = f"""WITH {READINGS_CTE}
+SELECT partition, "offset", sensor_id, location, temperature, humidity, reading_ts, payload FROM readings"""
+
+STREAM_RUNNING_COUNT_SQL = f"WITH {READINGS_CTE} SELECT count(*) AS messages FROM readings"
+
+READINGS_PER_SENSOR_SQL = f"""WITH {READINGS_CTE}
+SELECT sensor_id, count(*) AS readings FROM readings GROUP BY sensor_id ORDER BY readings DESC, sensor_id"""
+
+LATEST_READINGS_SQL = f"""WITH {READINGS_CTE}
+SELECT sensor_id, location, temperature, humidity, reading_ts, partition, "offset" FROM readings
+ORDER BY reading_ts DESC, sensor_id, partition, "offset" LIMIT 5"""
+
+POINTS_CTE = """
+points AS (
+  SELECT sensor_id, location, date_trunc('second', reading_ts) AS time,
+         arg_max(temperature, (broker_ts, partition, "offset")) AS temperature,
+         arg_max(humidity, (broker_ts, partition, "offset")) AS humidity
+  FROM readings WHERE location IS NOT NULL GROUP BY ALL)
+"""
+
+POINT_SINK_SQL = f"WITH {READINGS_CTE}, {POINTS_CTE} SELECT * FROM points"
+
+RECENT_MEAN_SQL = f"""WITH {READINGS_CTE}, {POINTS_CTE}
+SELECT sensor_id, avg(temperature) AS avg_temperature FROM points
+WHERE time >= TIMESTAMPTZ '2024-06-07 23:00:00+00' AND time < TIMESTAMPTZ '2024-06-08 00:00:00+00'
+  AND temperature IS NOT NULL
+GROUP BY sensor_id"""
+
+HOURLY_MEAN_SQL = f"""WITH {READINGS_CTE}
+SELECT sensor_id, date_trunc('hour', reading_ts) AS window_start,
+       date_trunc('hour', reading_ts) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS readings, avg(temperature) AS avg_temperature
+FROM readings
+WHERE temperature IS NOT NULL AND broker_ts <= reading_ts + INTERVAL 1 HOUR
+GROUP BY ALL"""
+
+RETENTION_SQL = f"""WITH {READINGS_CTE}
+SELECT partition, "offset", sensor_id, location, temperature, humidity, reading_ts, payload FROM readings
+WHERE reading_ts >= TIMESTAMPTZ '2024-06-02 00:00:00+00'"""
+
+STREAM_DRAIN_SQL = """SELECT partition, "offset", try(decode(key)) AS key FROM sensor_messages"""

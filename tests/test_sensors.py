@@ -206,3 +206,25 @@ def test_publish_round_trip(spark, small_dir, scratch):
         assert (doc["sensor_id"], moment, doc["temperature"]) in readings
     files = spark.read.parquet(scratch + "/pub/topic").select("key", F.input_file_name().alias("f")).distinct()
     assert files.groupBy("key").count().where("count > 1").count() == 0
+
+
+SQL_CASES = [
+    (sensors.sensor_ingest, sensors.SENSOR_INGEST_SQL),
+    (sensors.stream_running_count, sensors.STREAM_RUNNING_COUNT_SQL),
+    (sensors.readings_per_sensor, sensors.READINGS_PER_SENSOR_SQL),
+    (sensors.latest_readings, sensors.LATEST_READINGS_SQL),
+    (sensors.point_sink, sensors.POINT_SINK_SQL),
+    (sensors.recent_mean, sensors.RECENT_MEAN_SQL),
+    (sensors.hourly_mean, sensors.HOURLY_MEAN_SQL),
+    (sensors.retention, sensors.RETENTION_SQL),
+    (sensors.stream_drain, sensors.STREAM_DRAIN_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+@pytest.mark.parametrize("folder", ["mid_dir", "odd_dir"])
+def test_matches_reference_sql(spark, request, folder, job, sql):
+    from tests.support import assert_matches_sql
+
+    data_dir = request.getfixturevalue(folder)
+    assert_matches_sql(job(spark, data_dir), data_dir, sql)
