@@ -265,3 +265,48 @@ def marts_refresh(spark: SparkSession, data_dir: str, as_of=RUN_DATE, out_dir: s
     models["orders_enriched"] = enriched(spark, data_dir, as_of)
     run_model_tests(models).write.mode("overwrite").parquet(f"{out}/_tests")
     return spark.createDataFrame(counts, "model string, rows bigint")
+
+
+def _counts_sql() -> str:
+    from lakeshore.plans.common import ENRICHED_CTE, FACTS_CTE, SNAPSHOT_CTES
+
+    return f"WITH {SNAPSHOT_CTES}, {ENRICHED_CTE}, {FACTS_CTE}"
+
+
+LAKE_SNAPSHOT_SQL = f"""{_counts_sql()}
+SELECT 'customers' AS table_name, DATE '2024-07-01' AS snapshot_date, count(*) AS rows FROM c
+UNION ALL SELECT 'products', DATE '2024-07-01', count(*) FROM p
+UNION ALL SELECT 'shop_orders', DATE '2024-07-01', count(*) FROM o
+"""
+
+BATCH_REFRESH_SQL = f"""{_counts_sql()}
+SELECT 'orders_enriched' AS table_name, count(*) AS rows FROM enriched
+UNION ALL SELECT 'revenue_by_customer', count(*) FROM (SELECT DISTINCT customer_name, country FROM enriched)
+UNION ALL SELECT 'revenue_by_category', count(*) FROM (SELECT DISTINCT category FROM enriched)
+"""
+
+STAR_REFRESH_SQL = f"""{_counts_sql()}
+SELECT 'dim_customer' AS table_name, count(*) AS rows FROM (SELECT DISTINCT customer_name, country FROM enriched
+                                                         WHERE customer_name IS NOT NULL AND country IS NOT NULL)
+UNION ALL SELECT 'dim_product', count(*) FROM (SELECT DISTINCT product_name, category FROM enriched
+                                               WHERE product_name IS NOT NULL AND category IS NOT NULL)
+UNION ALL SELECT 'fact_orders', count(*) FROM facts
+"""
+
+
+def _marts_sql() -> str:
+    from lakeshore.plans.common import ENRICHED_CTE, SNAPSHOT_CTES
+    from lakeshore.plans.warehouse import MARTS_CTES
+
+    return f"""WITH {SNAPSHOT_CTES}, {ENRICHED_CTE}, {MARTS_CTES}
+SELECT 'stg_orders_enriched' AS model, count(*) AS rows FROM stg
+UNION ALL SELECT 'dim_customer', count(*) FROM mdc
+UNION ALL SELECT 'dim_product', count(*) FROM mdp
+UNION ALL SELECT 'fact_orders', count(*) FROM mfact
+UNION ALL SELECT 'revenue_by_category', count(*) FROM (SELECT DISTINCT p.category FROM mfact f LEFT JOIN mdp p USING (product_key))
+UNION ALL SELECT 'revenue_by_customer', count(*) FROM
+  (SELECT DISTINCT c.customer_name, c.country FROM mfact f LEFT JOIN mdc c USING (customer_key))
+"""
+
+
+MARTS_REFRESH_SQL = _marts_sql()

@@ -109,3 +109,47 @@ def serve_category_revenue(cache: DataFrame, table: DataFrame, read_at) -> DataF
         F.lit("table").alias("served_from"),
     )
     return from_cache.unionByName(from_table).orderBy(F.col("total_revenue").desc_nulls_last())
+
+
+def _cache_sql(prefix: str, name: str, fields: list[str], summary_sql: str) -> str:
+    def text(f):
+        return f"strftime({f}, '%Y-%m-%d')" if f == "as_of_date" else f"CAST({f} AS VARCHAR)"
+
+    entries = ", ".join(f"{{'k': '{f}', 'v': {text(f)}}}" for f in fields)
+    return f"""
+WITH s AS ({summary_sql}),
+c AS (SELECT '{prefix}' || replace(lower({name}), ' ', '_') AS key,
+             map_from_entries(list_filter([{entries}], lambda e: e.v IS NOT NULL)) AS fields,
+             total_revenue
+      FROM s WHERE {name} IS NOT NULL)
+SELECT key, arg_min(fields, (total_revenue IS NOT NULL, total_revenue)) AS fields,
+       TIMESTAMPTZ '2024-07-02 00:00:00+00' AS expires_at
+FROM c GROUP BY key
+"""
+
+
+def _summary_sql(keys: str) -> str:
+    from lakeshore.plans.common import ENRICHED_CTE, SNAPSHOT_CTES, sql_avg_cents
+
+    return f"""WITH {SNAPSHOT_CTES}, {ENRICHED_CTE}
+SELECT {keys}, count(*) AS order_count, CAST(sum(total_amount) AS DECIMAL(20,2)) AS total_revenue,
+       {sql_avg_cents('sum(total_amount)', 'count(total_amount)')} AS avg_order_value, DATE '2024-07-01' AS as_of_date
+FROM enriched GROUP BY {keys}"""
+
+
+KV_CATEGORY_SQL = _cache_sql(
+    CATEGORY_PREFIX, "category", ["category", "order_count", "total_revenue", "avg_order_value", "as_of_date"],
+    _summary_sql("category"),
+)
+KV_CUSTOMER_SQL = _cache_sql(
+    CUSTOMER_PREFIX, "customer_name",
+    ["customer_name", "country", "order_count", "total_revenue", "avg_order_value", "as_of_date"],
+    _summary_sql("customer_name, country"),
+)
+CACHED_CATEGORY_REVENUE_SQL = f"""
+SELECT fields['category'] AS category, CAST(fields['order_count'] AS BIGINT) AS order_count,
+       CAST(fields['total_revenue'] AS DOUBLE) AS total_revenue, CAST(fields['avg_order_value'] AS DOUBLE) AS avg_order_value,
+       'cache' AS served_from
+FROM ({KV_CATEGORY_SQL})
+ORDER BY total_revenue DESC NULLS LAST
+"""

@@ -72,3 +72,8 @@ def sql_avg_cents(total: str, count: str) -> str:
         f"CAST(CASE WHEN ({count}) > 0 THEN sign({cents}) * ((2 * abs({cents}) + ({count})) // (2 * ({count})))"
         f" / 100 END AS DECIMAL(14,2))"
     )
+
+
+def snapshot_ctes_at(day: str) -> str:
+    """The snapshot CTEs for another run date (yyyy-mm-dd)."""
+    return SNAPSHOT_CTES.replace("2024-07-01", day)

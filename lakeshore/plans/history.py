@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lakeshore.functions.timefmt import as_date, ntz_lit, on_or_before_day
 from lakeshore.operators.orders import staging_orders
 from lakeshore.operators.snapshot import latest_per_key, snapshot
-from lakeshore.plans.common import RUN_DATE, SNAPSHOT_CTES, current, enriched
+from lakeshore.plans.common import ENRICHED_CTE, RUN_DATE, SNAPSHOT_CTES, current, enriched, snapshot_ctes_at
 from lakeshore.session import run_dir, use_platform_settings
 from lakeshore.sources.tables import read_table
 
@@ -196,3 +196,25 @@ FROM v
 ORDER_UPSERT_SQL = f"WITH {SNAPSHOT_CTES} SELECT * FROM o"
 
 INCREMENTAL_EXTRACT_SQL = f"WITH {SNAPSHOT_CTES} SELECT * FROM o WHERE order_date IS NOT NULL"
+
+
+def _stg_sql(day: str, name: str) -> str:
+    enriched_cte = ENRICHED_CTE.replace("enriched AS", f"enriched_{name} AS").replace(
+        "FROM o ", f"FROM o_{name} o "
+    ).replace("LEFT JOIN c ", f"LEFT JOIN c_{name} c ").replace("LEFT JOIN p ", f"LEFT JOIN p_{name} p ")
+    snaps = (
+        snapshot_ctes_at(day).replace("o AS", f"o_{name} AS").replace("c AS", f"c_{name} AS").replace("p AS", f"p_{name} AS")
+    )
+    return f"""{snaps}, {enriched_cte},
+stg_{name} AS (SELECT order_id, customer_name, coalesce(country, 'Unknown') AS country, product_name, category,
+                      quantity, unit_price, total_amount, lower(status) AS status, CAST(order_date AS DATE) AS order_date
+               FROM enriched_{name} WHERE order_id IS NOT NULL)"""
+
+
+INCREMENTAL_MODEL_SQL = f"""
+WITH {_stg_sql("2024-06-01", "d1")}, {_stg_sql("2024-07-01", "d2")},
+kept AS (SELECT * FROM stg_d1 WHERE order_date < DATE '2024-06-24')
+SELECT * FROM kept
+UNION ALL
+SELECT * FROM stg_d2 WHERE order_id NOT IN (SELECT order_id FROM kept)
+"""

@@ -173,3 +173,19 @@ def test_freshness_audit(spark, small_dir):
     rows = {r.table_name: r for r in audit.audit_freshness(spark, small_dir).collect()}
     assert rows["customers"].rows == spark.read.parquet(f"{small_dir}/customers.parquet").count()
     assert all(r.last_modified is not None for r in rows.values())
+
+
+SQL_CASES = [
+    (cache.kv_category, cache.KV_CATEGORY_SQL),
+    (cache.kv_customer, cache.KV_CUSTOMER_SQL),
+    (jobs.lake_snapshot, jobs.LAKE_SNAPSHOT_SQL),
+    (jobs.batch_refresh, jobs.BATCH_REFRESH_SQL),
+    (jobs.star_refresh, jobs.STAR_REFRESH_SQL),
+    (jobs.marts_refresh, jobs.MARTS_REFRESH_SQL),
+    (history.incremental_model, history.INCREMENTAL_MODEL_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+def test_jobs_match_reference_sql(spark, odd_dir, job, sql):
+    assert_matches_sql(job(spark, odd_dir), odd_dir, sql)
