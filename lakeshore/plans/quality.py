@@ -606,3 +606,80 @@ SELECT 'order_batches.order_id.unique_share', count(order_id), count(order_id) -
        count(DISTINCT order_id) / count(order_id), count(DISTINCT order_id) / count(order_id) >= 0.99
 FROM order_batches
 """
+
+
+def _reference_sql():
+    from lakeshore.plans.common import ENRICHED_CTE
+    from lakeshore.plans.warehouse import MARTS_CTES
+
+    base = f"WITH {SNAPSHOT_CTES}, {ENRICHED_CTE}, {MARTS_CTES}"
+    expectations = """
+rbc AS (SELECT customer_name, country, count(*) AS order_count, CAST(sum(total_amount) AS DECIMAL(20,2)) AS total_revenue
+        FROM enriched GROUP BY customer_name, country),
+oe AS (SELECT count(*) AS n, count(*) FILTER (WHERE order_id IS NULL) AS a, count(*) FILTER (WHERE customer_name IS NULL) AS b,
+              count(*) FILTER (WHERE total_amount IS NULL) AS c, count(*) FILTER (WHERE total_amount < 0) AS d,
+              count(*) FILTER (WHERE quantity < 1) AS e,
+              count(*) FILTER (WHERE status NOT IN ('pending', 'shipped', 'delivered')) AS f FROM enriched),
+ou AS (SELECT coalesce(sum(k) FILTER (WHERE k > 1), 0) AS u
+       FROM (SELECT order_id, count(*) AS k FROM enriched WHERE order_id IS NOT NULL GROUP BY order_id)),
+rc AS (SELECT count(*) AS n, count(*) FILTER (WHERE customer_name IS NULL) AS a, count(*) FILTER (WHERE total_revenue IS NULL) AS b,
+              count(*) FILTER (WHERE total_revenue < 0) AS c, count(*) FILTER (WHERE order_count < 1) AS d FROM rbc),
+expectations AS (
+  SELECT 'orders_suite' AS suite, r.rule, r.ok AS success, CAST(r.k AS BIGINT) AS unexpected FROM oe, ou,
+  LATERAL (VALUES ('row_count', oe.n >= 1, oe.n), ('exists(order_id)', true, 0), ('not_null(order_id)', oe.a = 0, oe.a),
+                  ('not_null(customer_name)', oe.b = 0, oe.b), ('not_null(total_amount)', oe.c = 0, oe.c),
+                  ('between(total_amount)', oe.d = 0, oe.d), ('between(quantity)', oe.e = 0, oe.e),
+                  ('in_set(status)', oe.f = 0, oe.f), ('unique(order_id)', ou.u = 0, ou.u)) AS r(rule, ok, k)
+  UNION ALL
+  SELECT 'revenue_suite', r.rule, r.ok, CAST(r.k AS BIGINT) FROM rc,
+  LATERAL (VALUES ('row_count', rc.n >= 1, rc.n), ('not_null(customer_name)', rc.a = 0, rc.a),
+                  ('not_null(total_revenue)', rc.b = 0, rc.b), ('between(total_revenue)', rc.c = 0, rc.c),
+                  ('between(order_count)', rc.d = 0, rc.d)) AS r(rule, ok, k))
+"""
+
+    def not_null(model, table, column):
+        return f"SELECT '{model}.{column}.not_null' AS test, count(*) FILTER (WHERE {column} IS NULL) AS failures FROM {table}"
+
+    def unique(model, table, column):
+        return (
+            f"SELECT '{model}.{column}.unique', count(*) FROM (SELECT {column} FROM {table} "
+            f"WHERE {column} IS NOT NULL GROUP BY {column} HAVING count(*) > 1)"
+        )
+
+    def accepted(model, table):
+        return (
+            f"SELECT '{model}.status.accepted_values', count(DISTINCT status) FILTER "
+            f"(WHERE status NOT IN ('pending', 'shipped', 'delivered')) FROM {table}"
+        )
+
+    def relationship(column, parent):
+        return (
+            f"SELECT 'fact_orders.{column}.relationships', count(*) FILTER (WHERE {column} IS NOT NULL AND "
+            f"{column} NOT IN (SELECT {column} FROM {parent})) FROM mfact"
+        )
+
+    parts = []
+    for model, table in (("orders_enriched", "enriched"), ("stg_orders_enriched", "stg")):
+        parts += [not_null(model, table, "order_id"), unique(model, table, "order_id"),
+                  not_null(model, table, "customer_name"), not_null(model, table, "total_amount"), accepted(model, table)]
+    parts += [not_null("dim_customer", "mdc", "customer_key"), unique("dim_customer", "mdc", "customer_key"),
+              not_null("dim_customer", "mdc", "customer_name"),
+              not_null("dim_product", "mdp", "product_key"), unique("dim_product", "mdp", "product_key"),
+              not_null("dim_product", "mdp", "product_name"),
+              not_null("fact_orders", "mfact", "order_id"), unique("fact_orders", "mfact", "order_id"),
+              not_null("fact_orders", "mfact", "customer_key"), relationship("customer_key", "mdc"),
+              not_null("fact_orders", "mfact", "product_key"), relationship("product_key", "mdp"),
+              not_null("fact_orders", "mfact", "total_amount"),
+              "SELECT 'fact_orders.assert_positive_amounts', count(*) FILTER (WHERE total_amount <= 0) FROM mfact",
+              not_null("revenue_by_category", "mrc", "category"), unique("revenue_by_category", "mrc", "category"),
+              not_null("revenue_by_customer", "mru", "customer_name"), unique("revenue_by_customer", "mru", "customer_name")]
+    marts_revenue = """
+mrc AS (SELECT p.category FROM mfact f LEFT JOIN mdp p USING (product_key) GROUP BY p.category),
+mru AS (SELECT c.customer_name, c.country FROM mfact f LEFT JOIN mdc c USING (customer_key) GROUP BY c.customer_name, c.country),
+tests AS (""" + "\nUNION ALL ".join(parts) + ")"
+    expectation_sql = f"{base}, {expectations} SELECT * FROM expectations"
+    model_sql = f"{base}, {marts_revenue} SELECT test, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM tests"
+    return expectation_sql, model_sql
+
+
+DQ_EXPECTATION_SUITES_SQL, DQ_MODEL_TESTS_SQL = _reference_sql()

@@ -135,3 +135,13 @@ def test_gate_stages_accepted_and_quarantines_refused(spark, scratch):
     assert [v.accepted for v in verdicts] == [False]
     import os
     assert not os.path.exists(scratch + "/stg2")
+
+
+@pytest.mark.parametrize("job,sql", [
+    (quality.dq_expectation_suites, quality.DQ_EXPECTATION_SUITES_SQL),
+    (quality.dq_model_tests, quality.DQ_MODEL_TESTS_SQL),
+], ids=["dq_expectation_suites", "dq_model_tests"])
+@pytest.mark.parametrize("folder", ["mid_dir", "odd_dir"])
+def test_suites_match_reference_sql(spark, request, folder, job, sql):
+    data_dir = request.getfixturevalue(folder)
+    assert_matches_sql(job(spark, data_dir), data_dir, sql)
