@@ -683,3 +683,37 @@ tests AS (""" + "\nUNION ALL ".join(parts) + ")"
 
 
 DQ_EXPECTATION_SUITES_SQL, DQ_MODEL_TESTS_SQL = _reference_sql()
+
+
+def _report_sql() -> str:
+    from lakeshore.plans.common import ENRICHED_CTE
+
+    warehouse = f"""WITH {SNAPSHOT_CTES}, {ENRICHED_CTE},
+rbc AS (SELECT customer_name, country, CAST(sum(total_amount) AS DECIMAL(20,2)) AS total_revenue,
+               DATE '2024-07-01' AS as_of_date FROM enriched GROUP BY customer_name, country),
+rcat AS (SELECT category, CAST(sum(total_amount) AS DECIMAL(20,2)) AS total_revenue FROM enriched GROUP BY category),
+e AS (SELECT count(*) AS n, count(*) FILTER (WHERE order_id IS NULL) AS a, count(*) FILTER (WHERE customer_name IS NULL) AS b,
+             count(*) FILTER (WHERE total_amount < 0) AS c, count(*) FILTER (WHERE quantity < 0) AS d,
+             count(*) FILTER (WHERE status NOT IN ('pending', 'shipped', 'delivered')) AS f,
+             DATE '2024-07-01' - max(CAST(order_date AS DATE)) AS age FROM enriched),
+rc AS (SELECT count(*) AS n, count(*) FILTER (WHERE customer_name IS NULL) AS a,
+              count(*) FILTER (WHERE total_revenue < 0) AS b, DATE '2024-07-01' - max(as_of_date) AS age FROM rbc),
+rk AS (SELECT count(*) AS n, count(*) FILTER (WHERE category IS NULL) AS a, count(*) FILTER (WHERE total_revenue < 0) AS b FROM rcat)
+SELECT passed FROM e, LATERAL (VALUES (e.n >= 1), (e.a = 0), (e.b = 0), (e.c = 0), (e.d = 0), (e.f = 0),
+                                      (coalesce(e.age <= 365, false))) AS t(passed)
+UNION ALL SELECT passed FROM rc, LATERAL (VALUES (rc.n >= 1), (rc.a = 0), (rc.b = 0), (coalesce(rc.age <= 7, false))) AS t(passed)
+UNION ALL SELECT passed FROM rk, LATERAL (VALUES (rk.n >= 1), (rk.a = 0), (rk.b = 0)) AS t(passed)"""
+    return f"""
+WITH results AS (
+  SELECT 'warehouse' AS suite, passed FROM ({warehouse})
+  UNION ALL SELECT suite, success FROM ({DQ_EXPECTATION_SUITES_SQL})
+  UNION ALL SELECT 'batch', passed FROM ({DQ_BATCH_SUITE_SQL})
+  UNION ALL SELECT 'batch_fallback', passed FROM ({DQ_BATCH_FALLBACK_SQL})),
+g AS (SELECT suite, count(*) AS evaluated, count(*) FILTER (WHERE passed) AS passed FROM results GROUP BY suite)
+SELECT suite, evaluated, passed, evaluated - passed AS failed,
+       CAST(((2000 * passed + evaluated) // (2 * evaluated)) / 10 AS DECIMAL(4,1)) AS success_percent
+FROM g
+"""
+
+
+DQ_REPORT_SQL = _report_sql()

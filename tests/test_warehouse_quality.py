@@ -140,7 +140,8 @@ def test_gate_stages_accepted_and_quarantines_refused(spark, scratch):
 @pytest.mark.parametrize("job,sql", [
     (quality.dq_expectation_suites, quality.DQ_EXPECTATION_SUITES_SQL),
     (quality.dq_model_tests, quality.DQ_MODEL_TESTS_SQL),
-], ids=["dq_expectation_suites", "dq_model_tests"])
+    (quality.dq_report, quality.DQ_REPORT_SQL),
+], ids=["dq_expectation_suites", "dq_model_tests", "dq_report"])
 @pytest.mark.parametrize("folder", ["mid_dir", "odd_dir"])
 def test_suites_match_reference_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
