@@ -168,7 +168,7 @@ def _keyed_frame(rule: Rule, df: DataFrame, group_by: list[str], parents: dict[s
         agg = df.groupBy(*group_by).agg(
             F.count(c).alias("_rows"), F.count_distinct(c).alias("_distinct")
         )
-        share = F.col("_distinct") / F.col("_rows")
+        share = F.try_divide(F.col("_distinct"), F.col("_rows"))
         return agg.select(
             *group_by,
             (F.col("_rows") - F.col("_distinct")).cast("bigint").alias("actual"),

@@ -439,13 +439,13 @@ def dq_extra_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         "rule",
         "checked",
         "failing",
-        (F.col("failing") / F.col("checked")).alias("ratio"),
+        F.try_divide(F.col("failing"), F.col("checked")).alias("ratio"),
         (F.col("failing") == 0).alias("passed"),
     )
     ids = read_table(spark, data_dir, "order_batches").agg(
         F.count("order_id").alias("checked"), F.count_distinct("order_id").alias("_distinct")
     )
-    share = F.col("_distinct") / F.col("checked")
+    share = F.try_divide(F.col("_distinct"), F.col("checked"))
     third = ids.select(
         F.lit("order_batches.order_id.unique_share").alias("rule"),
         "checked",

@@ -4,7 +4,6 @@ import math
 import os
 
 import numpy as np
-import pytest
 
 from lakeshore.operators import ml as mlops
 from lakeshore.plans import ml
