@@ -228,3 +228,40 @@ def test_matches_reference_sql(spark, request, folder, job, sql):
 
     data_dir = request.getfixturevalue(folder)
     assert_matches_sql(job(spark, data_dir), data_dir, sql)
+
+
+def test_drain_runs_bounded_micro_batches(spark, small_dir, scratch):
+    staged, landing = scratch + "/staged", scratch + "/landing"
+    import os
+    os.makedirs(landing)
+    rows = _split_topic(spark, small_dir, staged, 4)
+    for i in range(4):
+        _land(staged, landing, i)
+    stream = read_topic(spark, landing + "/part-*.parquet", stream=True, max_files_per_trigger=1)
+    q = jobs.start_drain(stream, scratch + "/out", scratch + "/ck")
+    q.awaitTermination()
+    batches = [p for p in q.recentProgress if p["numInputRows"] > 0]
+    assert len(batches) == 4 and max(p["numInputRows"] for p in batches) < len(rows)
+    assert spark.read.parquet(scratch + "/out").count() == len(rows)
+
+
+def test_final_only_hourly_means_are_closed_windows(spark, small_dir, scratch):
+    staged, landing = scratch + "/staged", scratch + "/landing"
+    import os
+    os.makedirs(landing)
+    _split_topic(spark, small_dir, staged, 3)
+    for i in range(3):
+        _land(staged, landing, i)
+    stream = read_topic(spark, landing + "/part-*.parquet", stream=True, max_files_per_trigger=1)
+    jobs.start_hourly_mean(stream, scratch + "/final", scratch + "/ck1", final_only=True).awaitTermination()
+    stream = read_topic(spark, landing + "/part-*.parquet", stream=True, max_files_per_trigger=1)
+    jobs.start_hourly_mean(stream, scratch + "/all", scratch + "/ck2").awaitTermination()
+    final = {(r.sensor_id, r.window_start): (r.readings, r.avg_temperature)
+             for r in spark.read.schema(jobs.HOURLY_SCHEMA).parquet(scratch + "/final").collect()}
+    current = {(r.sensor_id, r.window_start): (r.readings, r.avg_temperature)
+               for r in jobs.read_hourly(spark, scratch + "/all").collect()}
+    assert final and set(final) < set(current)
+    for k, (n, avg) in final.items():
+        assert current[k][0] == n and math.isclose(current[k][1], avg)
+    newest = max(k[1] for k in current)
+    assert all(k[1] < newest for k in final)
