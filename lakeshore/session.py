@@ -45,6 +45,14 @@ def build_session(
     return spark
 
 
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 * 1024 * 1024, cores: int = 1) -> int:
+    """A shuffle partition count that keeps each partition near ``target_bytes`` and at least one wave of cores.
+
+    Adaptive execution coalesces small partitions afterwards, so erring high is cheap.
+    """
+    return max(cores, -(-int(input_bytes) // int(target_bytes)))
+
+
 def use_platform_settings(spark: SparkSession) -> SparkSession:
     """Apply the runtime SQL settings to an existing session and return it."""
     for key, value in RUNTIME_SETTINGS.items():

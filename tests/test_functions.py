@@ -53,3 +53,10 @@ def test_ddl_columns_keeps_type_parameters():
     assert ddl_columns("a decimal(10,2), b map<string,string>, c int") == [
         ("a", "decimal(10,2)"), ("b", "map<string,string>"), ("c", "int")
     ]
+
+
+def test_shuffle_sizing():
+    from lakeshore.session import shuffle_partitions_for
+
+    assert shuffle_partitions_for(100 * 1024**4, cores=8000) == 409600
+    assert shuffle_partitions_for(10, cores=8) == 8
