@@ -170,11 +170,13 @@ def retain(df: DataFrame, ts_col: str, cutoff) -> DataFrame:
     return df.where(F.col(ts_col) >= cutoff)
 
 
-def retention(spark: SparkSession, data_dir: str, now="2024-06-09T00:00:00Z", out_dir: str | None = None) -> DataFrame:
+def retention(
+    spark: SparkSession, data_dir: str, now="2024-06-09T00:00:00Z", out_dir: str | None = None, cache_dir: str | None = None
+) -> DataFrame:
     """Expire documents, metric samples and cache rows past their time to live.
 
-    Documents and metric samples keep 7 days, cache rows keep until their
-    expiry. Each store is rewritten as a new version without the expired rows;
+    Documents and metric samples keep 7 days; cache rows (when ``cache_dir``
+    names a cache table) keep until their expiry. Each store is rewritten as a new version without the expired rows;
     whole expired date partitions are skipped by partition pruning.
     """
     use_platform_settings(spark)
@@ -188,6 +190,8 @@ def retention(spark: SparkSession, data_dir: str, now="2024-06-09T00:00:00Z", ou
     kept.write.mode("overwrite").partitionBy("reading_date").parquet(f"{out}/documents_retained")
     samples = read_table(spark, data_dir, "metric_samples")
     retain(samples, "ts", cutoff).write.mode("overwrite").parquet(f"{out}/metric_samples_retained")
+    if cache_dir is not None:
+        expire_cache(spark.read.parquet(cache_dir), now).write.mode("overwrite").parquet(f"{out}/cache_retained")
     return spark.read.schema(DOCUMENT_SCHEMA).parquet(f"{out}/documents_retained").select(*sensor.READING_COLUMNS)
 
 

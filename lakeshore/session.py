@@ -35,6 +35,8 @@ def build_session(
     settings = dict(RUNTIME_SETTINGS)
     settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings["spark.ui.enabled"] = "false"
+    # let Spark delete the checkpoint files it wrote once nothing refers to them
+    settings["spark.cleaner.referenceTracking.cleanCheckpoints"] = "true"
     if driver_memory:
         settings["spark.driver.memory"] = driver_memory
     settings.update(extra or {})

@@ -265,3 +265,16 @@ def test_final_only_hourly_means_are_closed_windows(spark, small_dir, scratch):
         assert current[k][0] == n and math.isclose(current[k][1], avg)
     newest = max(k[1] for k in current)
     assert all(k[1] < newest for k in final)
+
+
+def test_retention_expires_documents_samples_and_cache(spark, small_dir, scratch):
+    from lakeshore.plans import cache
+
+    cache.kv_category(spark, small_dir, written_at="2024-06-08T12:00:00Z", out_dir=scratch + "/cache")
+    kept = sensors.retention(spark, small_dir, now="2024-06-09T00:00:00Z", out_dir=scratch + "/r", cache_dir=scratch + "/cache")
+    assert kept.where("reading_ts < timestamp'2024-06-02 00:00:00'").count() == 0
+    samples = spark.read.parquet(scratch + "/r/metric_samples_retained")
+    assert samples.where("ts < timestamp'2024-06-02 00:00:00'").count() == 0
+    assert spark.read.parquet(scratch + "/r/cache_retained").count() == spark.read.parquet(scratch + "/cache").count()
+    sensors.retention(spark, small_dir, now="2024-06-10T00:00:00Z", out_dir=scratch + "/r2", cache_dir=scratch + "/cache")
+    assert spark.read.parquet(scratch + "/r2/cache_retained").count() == 0
