@@ -66,3 +66,21 @@ def test_extra_rules_on_empty_tables(spark, scratch):
     got = {r.rule: r for r in quality.dq_extra_rules(spark, folder).collect()}
     assert got["customers.email.pattern"].checked == 0 and got["customers.email.pattern"].ratio is None
     assert got["order_batches.order_id.unique_share"].passed is False
+
+
+def test_rank_matches_plain_ranking_on_random_inputs(spark):
+    import random
+
+    rng = random.Random(11)
+    for trial in range(4):
+        n = rng.randint(1, 300)
+        values = [rng.choice([None, rng.randint(0, 20), rng.randint(0, 5)]) for _ in range(n)]
+        df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v int")
+        got = {r.id: r.rank for r in rank_by(df, "v", "rank", partitions=rng.randint(1, 9)).collect()}
+        non_null = [v for v in values if v is not None]
+        for i, v in enumerate(values):
+            if v is None:
+                want = len(non_null) + 1
+            else:
+                want = 1 + sum(1 for w in non_null if w > v)
+            assert got[i] == want, (trial, i, v, got[i], want)
