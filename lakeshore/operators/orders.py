@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeshore.operators.ordering import global_row_number
+
 ENRICHED_COLUMNS = [
     "order_id",
     "customer_name",
@@ -176,29 +178,38 @@ def lookup_orders(ids: DataFrame, enriched: DataFrame) -> DataFrame:
 
 
 MAX_PAGE = 200
+# Beyond this offset a page is cut from distributed row numbers instead of a
+# top-k, whose per-task buffer grows with offset + limit.
+DEEP_OFFSET = 100_000
 
 
 def orders_page(enriched: DataFrame, limit: int = 20, offset: int = 0) -> DataFrame:
     """Rows offset+1 .. offset+limit of enriched orders by order id.
 
-    Planned as a bounded top-k (no full sort of the table).
+    Near the start this is a bounded top-k (no full sort of the table); a deep
+    page is taken from distributed row numbers, so no task holds
+    offset + limit rows.
     """
     if isinstance(limit, bool) or not isinstance(limit, int) or not 1 <= limit <= MAX_PAGE:
         raise ValueError(f"limit must be an integer from 1 to {MAX_PAGE}")
     if isinstance(offset, bool) or not isinstance(offset, int) or offset < 0:
         raise ValueError("offset must be an integer of 0 or more")
+    rows = enriched.select(
+        "order_id",
+        "customer_name",
+        "country",
+        "product_name",
+        "category",
+        "quantity",
+        "total_amount",
+        "status",
+    )
+    order = F.col("order_id").asc_nulls_last()
+    if offset <= DEEP_OFFSET:
+        return rows.orderBy(order).offset(offset).limit(limit)
+    numbered = global_row_number(rows, [order], "_position")
     return (
-        enriched.select(
-            "order_id",
-            "customer_name",
-            "country",
-            "product_name",
-            "category",
-            "quantity",
-            "total_amount",
-            "status",
-        )
-        .orderBy(F.col("order_id").asc_nulls_last())
-        .offset(offset)
-        .limit(limit)
+        numbered.where(F.col("_position").between(offset + 1, offset + limit))
+        .orderBy("_position")
+        .drop("_position")
     )

@@ -58,3 +58,14 @@ def test_category_and_customer_totals_agree(spark, mid_dir):
     cat = revenue.revenue_by_category(spark, mid_dir).agg({"total_revenue": "sum"}).first()[0]
     cus = revenue.revenue_by_customer(spark, mid_dir).agg({"total_revenue": "sum"}).first()[0]
     assert cat == cus
+
+
+def test_deep_pages_match_top_k_pages(spark, mid_dir, monkeypatch):
+    from lakeshore.operators import orders as order_ops
+
+    shallow = [tuple(r) for r in orders.orders_page(spark, mid_dir, limit=50, offset=3000).collect()]
+    monkeypatch.setattr(order_ops, "DEEP_OFFSET", 10)
+    deep = [tuple(r) for r in orders.orders_page(spark, mid_dir, limit=50, offset=3000).collect()]
+    assert deep == shallow and len(deep) == 50
+    past_end = orders.orders_page(spark, mid_dir, limit=50, offset=10**6).collect()
+    assert past_end == []
