@@ -9,6 +9,7 @@ the state is bounded by the sequence length, whatever the number of documents.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
 from zlib import crc32
@@ -24,10 +25,11 @@ from lakeshore.llm.common import numbered
 SEQUENCE_LENGTH = 4096
 END_OF_DOCUMENT = 1
 _KNOWN = 1_200_000  # words whose ids a worker remembers
+_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([,.]?)")
 
 
 class WordTokenizer:
-    """Token ids of whole texts, for tokenizers that never join what white space parts.
+    """Token ids of whole texts, for BPE tokenizers that ignore case and never join what white space parts.
 
     Each word is encoded once by the tokenizer and remembered.
     """
@@ -35,17 +37,32 @@ class WordTokenizer:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
+        model = self.tokenizer.model
+        model._resize_cache(1)  # its own memory of words only costs time beside ours
+        self.tokenizer.model = model
         self.known: dict[str, bytes] = {}
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_word[[i for t, i in self.tokenizer.get_vocab().items() if t.endswith(model.end_of_word_suffix)]] = True
 
     def _learn(self, words: list[str]) -> None:
         """Remember the ids of new words; a plain word and the mark behind it are encoded apart, as the tokenizer parts them too."""
-        parts = {w: (w[:-1], w[-1]) if len(w) > 1 and w[-1] in ",." and w[:-1].isascii() and w[:-1].isalpha() else (w,) for w in words}
-        plain = {p.lower() if p.isascii() and p.isalpha() else p for ps in parts.values() for p in ps}
+        plain, marked, other = set(), [], []
+        for word in words:
+            parts = _PLAIN_WORD.fullmatch(word)
+            if parts:
+                stem, mark = parts[1].lower(), parts[2]
+                marked.append((word, stem, mark))
+                plain.update((stem, mark) if mark else (stem,))
+            else:
+                other.append(word)
         new = [p for p in plain if p not in self.known]
-        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[part] = np.array(found.ids, "<u4").tobytes()
-        for word, ps in parts.items():
-            self.known[word] = b"".join(self.known[p.lower() if p.isascii() and p.isalpha() else p] for p in ps)
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(new)], add_special_tokens=False)[0].ids, "<u4")
+        stops = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+        raw = ids.tobytes()
+        self.known.update(zip(new, (raw[a:b] for a, b in zip([0, *stops], stops)), strict=True))
+        self.known.update((word, self.known[stem] + (self.known[mark] if mark else b"")) for word, stem, mark in marked)
+        for word, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
+            self.known[word] = np.array(found.ids, "<u4").tobytes()
 
     def __call__(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
