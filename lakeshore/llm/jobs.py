@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import language, packing, sharding, toxicity
+from lakeshore.llm import language, packing, sharding, similarity, toxicity, vectors
 from lakeshore.sources.tables import read_table
 
 
@@ -55,3 +55,13 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None =
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = packing.tokenized_pieces(read_table(spark, data_dir, "documents"), tokenizer)
     return packing.pack(pieces.drop("ids"))
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 90 % of their three-word shingles."""
+    return similarity.similar_groups(read_table(spark, data_dir, "documents"), words=3, percent=90)
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of 0.93 or more."""
+    return vectors.similar_vectors(read_table(spark, data_dir, "embeddings"))
