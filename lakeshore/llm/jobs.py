@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import language, packing, sharding, similarity, toxicity, vectors
+from lakeshore.llm import language, packing, pseudonyms, sharding, similarity, toxicity, vectors
+from lakeshore.operators.privacy import mask_key
 from lakeshore.sources.tables import read_table
 
 
@@ -65,3 +66,9 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings of one label with a cosine of 0.93 or more."""
     return vectors.similar_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its personal data replaced by pseudonyms, and how many values that changed."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return pseudonyms.pseudonymise(docs, mask_key(spark))
