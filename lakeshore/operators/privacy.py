@@ -33,6 +33,12 @@ def mask_secret(spark: SparkSession) -> str:
     return spark.read.text(path).collect()[0][0]
 
 
+def mask_key(spark: SparkSession) -> Column:
+    """The masking secret as a column that is read when the job runs, so it appears in no plan or event log."""
+    mask_secret(spark)
+    return spark.read.text(f"{shared_dir(spark)}/lakeshore/mask-secret").agg(F.first("value")).scalar()
+
+
 def mask(c: Column, secret: str) -> Column:
     """A keyed digest of a value: equal values give equal masks; null stays null.
 
