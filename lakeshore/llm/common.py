@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from lakeshore.session import run_dir
 
 
+_BIT_WORDS = 1 << 16  # 64-bit words of the table that rejects rows early
+
+
 def staged(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back: computed once, and safe when executors are lost."""
     path = run_dir(df.sparkSession, job)
@@ -15,6 +18,18 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def rows_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with a key in ``wanted``, joined to it.
+
+    A table of bits, of fixed size whatever the data, first rejects most other
+    rows where they are read, so that their texts need not be moved.
+    """
+    place = F.xxhash64("key")
+    word, bit = F.pmod(place, F.lit(_BIT_WORDS)), F.expr("shiftleft(1L, cast(pmod(shiftright(xxhash64(key), 32), 64) AS int))")
+    bits = F.broadcast(wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    return docs.join(bits, word == F.col("word")).where(F.col("bits").bitwiseAND(bit) != 0).drop("word", "bits").join(wanted, "key")
+
+
 def numbered(df: DataFrame, key: str, name: str, job: str) -> DataFrame:
     """Add ``name``: a gapless number from 0 within each value of ``key`` (not null), whatever share of the rows it has.
 

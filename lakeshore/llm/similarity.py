@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from lakeshore.llm.common import connected, staged
+from lakeshore.llm.common import connected, rows_of, staged
 from lakeshore.llm.words import mix, shingle_hashes, word_hashes
 
 COMMON_SHARE = 0.001  # a word in more than this share of the documents counts as common
@@ -59,12 +59,15 @@ def _needed(n: int, percent: int) -> int:
     return -(-percent * n // 100)
 
 
-def signatures(docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
-    """Per row: key, n (size of its shingle set), class (equal for equal sets, null if empty) and three prefixes."""
+def _class_name(shingles: np.ndarray) -> bytes:
+    """128 bits that are equal for equal sets."""
+    return np.array([shingles.sum(), mix(shingles ^ _SECOND).sum()], np.uint64).tobytes()
+
+
+def signatures(docs: DataFrame, text: str, words: int, percent: int) -> DataFrame:
+    """Per row: key, text_hash, n (size of its shingle set), class (equal for equal sets, null if empty) and its first prefix."""
     common = docs.sparkSession.sparkContext.broadcast(common_words(docs, text))
-    shape = docs.select(F.col(key).alias("key")).schema.add("n", "long").add("class", "binary")
-    for name in ("first", "second", "third"):
-        shape = shape.add(name, ArrayType(IntegerType()))
+    shape = docs.select("key", "text_hash").schema.add("n", "long").add("class", "binary").add("first", ArrayType(IntegerType()))
 
     def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, level = common.value.index.to_numpy(), np.log2(common.value.to_numpy() + 1).astype(np.uint64)
@@ -72,112 +75,108 @@ def signatures(docs: DataFrame, key: str, text: str, words: int, percent: int) -
             rows = []
             for hashes, _, _ in word_hashes(frame["text"]):
                 if not len(hashes):
-                    rows.append((0, None, [], [], []))
+                    rows.append((0, None, []))
                     continue
                 rarity = np.zeros(len(hashes), np.uint64)
                 if len(known):
                     at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
                     rarity = np.where(known[at] == hashes, level[at], np.uint64(0))
                 k = min(words, len(hashes))
-                rarest = np.lib.stride_tricks.sliding_window_view(rarity, k).min(axis=1)
+                rarest = rarity[: len(rarity) - k + 1]
+                for i in range(1, k):
+                    rarest = np.minimum(rarest, rarity[i : len(rarity) - k + 1 + i])
                 shingles, first = np.unique(shingle_hashes(hashes, words), return_index=True)
-                n = len(shingles)
-                length = n - _needed(n, percent) + 1
+                length = len(shingles) - _needed(len(shingles), percent) + 1
                 order = (rarest[first] << np.uint64(56)) | (shingles >> np.uint64(8))
                 prefix = shingles[np.argpartition(order, length - 1)[:length]].astype(np.uint32).view(np.int32)
-                others = [
-                    (np.partition(shingles * odd, length - 1)[:length] >> np.uint64(32)).astype(np.uint32).view(np.int32)
-                    for odd in (_SECOND, _THIRD)
-                ]
-                name = np.array([shingles.sum(), mix(shingles ^ _SECOND).sum()], np.uint64).tobytes()
-                rows.append((n, name, prefix, *others))
-            yield pd.DataFrame({"key": frame["key"], **dict(zip(shape.names[1:], zip(*rows)))})
+                rows.append((len(shingles), _class_name(shingles), prefix))
+            yield pd.DataFrame({"key": frame["key"], "text_hash": frame["text_hash"], **dict(zip(shape.names[2:], zip(*rows)))})
 
-    return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInPandas(sign, shape)
+    return docs.select("key", "text", "text_hash").mapInPandas(sign, shape)
 
 
-def _shingle_sets(docs: DataFrame, text: str, words: int) -> DataFrame:
-    """class and set (array of hashes) of the given rows' texts."""
+def _shingle_sets(rows: DataFrame, words: int, percent: int) -> DataFrame:
+    """node, its shingle set and two more prefixes, for rows (node, class, text) whose text is of the class."""
 
     def gather(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            sets = [np.unique(shingle_hashes(h, words)).view(np.int64) for h, _, _ in word_hashes(frame["text"])]
-            yield pd.DataFrame({"class": frame["class"], "set": sets})
+            found = []
+            for node, name, (hashes, _, _) in zip(frame["node"], frame["class"], word_hashes(frame["text"])):
+                shingles = np.unique(shingle_hashes(hashes, words))
+                if len(shingles) and _class_name(shingles) == name:
+                    length = len(shingles) - _needed(len(shingles), percent) + 1
+                    others = [(np.partition(shingles * odd, length - 1)[:length] >> np.uint64(32)).astype(np.uint32).view(np.int32) for odd in (_SECOND, _THIRD)]
+                    found.append((node, shingles.view(np.int64), *others))
+            yield pd.DataFrame(found, columns=["node", "set", "second", "third"])
 
-    return docs.select("class", F.col(text).alias("text")).mapInPandas(gather, "class binary, set array<long>")
+    return rows.mapInPandas(gather, "node long, set array<long>, second array<int>, third array<int>")
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by shingle sets with a Jaccard similarity of ``percent`` / 100 or more.
 
-    Returns one row per row of ``docs``: the key, ``n_shingles`` and
-    ``component_id``, the smallest key reachable over links. Null and empty
-    texts have 0 shingles and stay alone, under their own key; so do rows
-    with a null key only. Repeated rows and repeated keys each keep their row.
+    Returns one row per row of ``docs``: the key, ``n_shingles``, ``component_id``
+    (the smallest key reachable over links) and ``text_hash``, Spark's xxhash64 of the text. Null and empty
+    texts have 0 shingles and stay alone, under their own key. Repeated rows and
+    repeated keys each keep their row. Rows with a null key have no links but to
+    rows of equal sets.
     """
-    signed = staged(signatures(docs, key, text, words, percent), "similarity")
-    classes = staged(signed.where("class IS NOT NULL").groupBy("class").agg(F.min("key").alias("key"), F.first("n").alias("n")), "similarity")
-
-    # one row of each class stands for it; a repeated key may bring rows of other classes, which the class rules out
-    one = signed.join(classes.select("class", "key"), ["class", "key"]).dropDuplicates(["class"])
-    one = staged(one.select("class", "n", "first", "second", "third"), "similarity")
-    held = one.select("class", "n", F.explode("first").alias("shingle"))
-    shared = held.groupBy("shingle").agg(F.min("class").alias("pivot"), F.count("*").alias("classes")).where("classes > 1")
+    docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
+    signed = staged(signatures(docs, "text", words, percent).withColumn("row", F.monotonically_increasing_id()), "similarity")
+    classes = signed.where("class IS NOT NULL").groupBy("class").agg(F.min("row").alias("node"), F.min("key").alias("key"))
+    classes = staged(classes, "similarity")
+
+    one = signed.join(classes.select(F.col("node").alias("row")), "row")
+    held = staged(one.select(F.col("row").alias("node"), F.explode("first").alias("shingle")), "similarity")
+    shared = held.groupBy("shingle").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot <> last")
     held = staged(held.join(shared.select("shingle", "pivot"), "shingle"), "similarity")
+    involved = held.select("node").distinct().join(classes, "node")
+    sets = staged(_shingle_sets(rows_of(docs, involved).select("node", "class", "text"), words, percent).dropDuplicates(["node"]), "similarity")
 
     def linked(pairs: DataFrame) -> DataFrame:
         """Those of the pairs (a, b) of classes that are similar enough."""
-        def side(name: str) -> DataFrame:
-            return one.select(F.col("class").alias(name), F.col("second").alias(f"{name}2"), F.col("third").alias(f"{name}3"), F.col("n").alias(f"{name}n"))
+        def side(name: str, *more: str) -> DataFrame:
+            return sets.select(F.col("node").alias(name), F.size("set").alias(f"n{name}"), *[F.col(c).alias(f"{c}_{name}") for c in more])
 
         passed = (
-            pairs.distinct().join(side("a"), "a").join(side("b"), "b")
-            .where((F.least("an", "bn") * 100 >= F.greatest("an", "bn") * percent) & F.arrays_overlap("a2", "b2") & F.arrays_overlap("a3", "b3"))
+            pairs.distinct().join(side("a", "second", "third"), "a").join(side("b", "second", "third"), "b")
+            .where((F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent) & F.arrays_overlap("second_a", "second_b") & F.arrays_overlap("third_a", "third_b"))
             .select("a", "b")
         )
-        passed = staged(passed, "similarity")
-        wanted = passed.select(F.col("a").alias("class")).union(passed.select("b")).distinct().join(classes, "class").select("class", "key")
-        rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(wanted, "key")
-        sets = _shingle_sets(rows, "text", words)
-        if repeated_keys:
-            sets = sets.withColumn("named", _class_of("set")).where("named = class").drop("named")
-        sets = staged(sets.dropDuplicates(["class"]), "similarity")
-        common = F.size(F.array_intersect("sa", "sb"))
-        return staged(
-            passed.join(sets.select(F.col("class").alias("a"), F.col("set").alias("sa")), "a")
-            .join(sets.select(F.col("class").alias("b"), F.col("set").alias("sb")), "b")
-            .where(common * 100 >= (F.size("sa") + F.size("sb") - common) * percent)
-            .select("a", "b"),
-            "similarity",
-        )
+        both = F.size(F.array_intersect("set_a", "set_b"))
+        compared = staged(passed, "similarity").join(side("a", "set"), "a").join(side("b", "set"), "b")
+        return staged(compared.where(both * 100 >= (F.col("na") + F.col("nb") - both) * percent).select("a", "b"), "similarity")
 
-    repeated_keys = bool(signed.groupBy("key").count().where("count > 1").take(1))
-    links = linked(held.where("class <> pivot").select(F.col("pivot").alias("a"), F.col("class").alias("b")))
-    roots = connected(links).select(F.col("node").alias("class"), F.col("component").alias("root"))
+    def groups(links: DataFrame) -> DataFrame:
+        return connected(links).select("node", F.col("component").alias("root"))
+
+    links = linked(held.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")))
 
     # what shares a shingle with a class outside its own group is compared with it
-    held = staged(held.join(roots, "class", "left").withColumn("root", F.coalesce("root", "class")), "similarity")
-    pivots = held.where("class = pivot").select("shingle", F.col("root").alias("pivot_root"))
-    apart = held.join(pivots, "shingle").where("root <> pivot_root").select("shingle", F.col("class").alias("a"), F.col("root").alias("ra"), F.col("n").alias("na"))
-    rest = apart.join(held.where("class <> pivot"), "shingle").where(
-        (F.col("ra") != F.col("root")) & (F.least("na", "n") * 100 >= F.greatest("na", "n") * percent)
-    )
-    links = links.union(linked(rest.select(F.least("a", "class").alias("a"), F.greatest("a", "class").alias("b"))))
+    held = staged(held.join(groups(links), "node", "left").withColumn("root", F.coalesce("root", "node")), "similarity")
+    pivots = held.where("node = pivot").select("shingle", F.col("root").alias("pivot_root"))
+    apart = held.join(pivots, "shingle").where("root <> pivot_root").select("shingle", F.col("node").alias("a"), F.col("root").alias("root_a"))
+    rest = apart.join(held.where("node <> pivot"), "shingle").where("root_a <> root")
+    links = links.union(linked(rest.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b"))))
 
-    roots = connected(links).select(F.col("node").alias("class"), F.col("component").alias("root"))
-    named = classes.join(roots, "class", "left").withColumn("root", F.coalesce("root", "class"))
+    named = classes.join(groups(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = named.groupBy("root").agg(F.min("key").alias("component_id"))
     named = staged(named.join(smallest, "root").select("class", "component_id"), "similarity")
-    return (
-        signed.select("key", "n", "class").join(named, "class", "left")
-        .select(F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "key").alias("component_id"))
+    return signed.select("key", "n", "class", "text_hash").join(named, "class", "left").select(
+        F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "key").alias("component_id"), "text_hash"
     )
 
 
-def _class_of(column: str):
-    @F.pandas_udf("binary")
-    def name(sets: pd.Series) -> pd.Series:
-        found = (np.asarray(s, np.int64).view(np.uint64) for s in sets)
-        return pd.Series([np.array([s.sum(), mix(s ^ _SECOND).sum()], np.uint64).tobytes() for s in found])
+def first_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each group of similar documents: the one with the smallest key.
 
-    return name(column)
+    Rows without any word, and rows with a null key, all stay.
+    """
+    groups = similar_groups(docs, key, text, words, percent).where("n_shingles > 0")
+    first = groups.where(F.col(key) == F.col("component_id")).groupBy(F.col(key).alias("_key")).agg(F.min("text_hash").alias("_hash"))
+    marked = docs.withColumn("_text_hash", F.xxhash64(text))
+    same = (marked[key] == first["_key"]) & (marked["_text_hash"] == first["_hash"])
+    grouped = marked.join(first, same).dropDuplicates([key, "_text_hash"]).select(*docs.columns)
+    # Spark's pattern for blanks, so that the two parts never overlap
+    wordless = F.col(key).isNull() | F.col(text).isNull() | ~F.col(text).rlike("[^\\x20\\x09-\\x0D]")
+    return grouped.where(~wordless).union(docs.where(wordless))

@@ -22,13 +22,15 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-@lru_cache(maxsize=1)
-def _byte_values() -> tuple[np.ndarray, np.ndarray]:
+@lru_cache(maxsize=2)
+def _byte_values(marks: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit value per byte (capitals as small letters), and which bytes are blanks."""
     codes = np.arange(256, dtype=np.uint64)
     codes[ord("A") : ord("Z") + 1] += np.uint64(32)
     blank = np.zeros(256, bool)
     blank[[9, 10, 11, 12, 13, 32]] = True
+    if not marks:
+        blank[:128] = [not chr(c).isalnum() for c in range(128)]
     return mix(codes + np.uint64(1)), blank
 
 
@@ -40,9 +42,9 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up), np.cumprod(down)
 
 
-def _hash_block(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _hash_block(data: np.ndarray, marks: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes, starts and ends of the words of one block; a word never crosses blocks."""
-    values, blank = _byte_values()
+    values, blank = _byte_values(marks)
     edges = np.flatnonzero(np.diff(np.concatenate([[True], blank[data], [True]])))
     starts, ends = edges[::2], edges[1::2]
     size = 1 << max(len(data), _BLOCK).bit_length()
@@ -52,20 +54,23 @@ def _hash_block(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64)), starts, ends
 
 
-def word_hashes(texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each text: the hashes of its words in order, and their first and end bytes. Null counts as empty."""
+def word_hashes(texts: Sequence[str | None], marks: bool = True) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each text: the hashes of its words in order, and their first and end bytes. Null counts as empty.
+
+    Without ``marks``, ASCII punctuation parts words like a blank.
+    """
     pending: list[bytes] = []
 
     def finish() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         data = np.frombuffer(b"\n".join([*pending, b""]), np.uint8)
         bounds = np.cumsum([0, *(len(t) + 1 for t in pending)])
-        blank = _byte_values()[1]
+        blank = _byte_values(marks)[1]
         parts, at = [], 0
         while at < len(data):
             stop = min(at + _BLOCK, len(data))
             while stop < len(data) and not blank[data[stop - 1]]:
                 stop += 1
-            hashes, starts, ends = _hash_block(data[at:stop])
+            hashes, starts, ends = _hash_block(data[at:stop], marks)
             parts.append((hashes, starts + at, ends + at))
             at = stop
         hashes, starts, ends = (np.concatenate(x) for x in zip(*parts))
