@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import language, packing, pseudonyms, sharding, similarity, toxicity, vectors
+from lakeshore.llm import contamination, language, lines, packing, pseudonyms, sharding, similarity, toxicity, vectors
 from lakeshore.operators.privacy import mask_key
 from lakeshore.sources.tables import read_table
 
@@ -72,3 +72,13 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal data replaced by pseudonyms, and how many values that changed."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return pseudonyms.pseudonymise(docs, mask_key(spark))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the blocks of lines that an earlier document has."""
+    return lines.drop_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a copy of a benchmark item, edited ones included, with the alignment's score."""
+    return contamination.contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
