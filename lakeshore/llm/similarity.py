@@ -65,9 +65,11 @@ def _class_name(shingles: np.ndarray) -> bytes:
 
 
 def signatures(docs: DataFrame, text: str, words: int, percent: int) -> DataFrame:
-    """Per row: key, text_hash, n (size of its shingle set), class (equal for equal sets, null if empty) and its first prefix."""
+    """Per row: key, text_hash, n (size of its shingle set), class (equal for equal sets, null if empty) and its prefixes in three orders."""
     common = docs.sparkSession.sparkContext.broadcast(common_words(docs, text))
-    shape = docs.select("key", "text_hash").schema.add("n", "long").add("class", "binary").add("first", ArrayType(IntegerType()))
+    shape = docs.select("key", "text_hash").schema.add("n", "long").add("class", "binary")
+    for name in ("first", "second", "third"):
+        shape = shape.add(name, ArrayType(IntegerType()))
 
     def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, level = common.value.index.to_numpy(), np.log2(common.value.to_numpy() + 1).astype(np.uint64)
@@ -75,7 +77,7 @@ def signatures(docs: DataFrame, text: str, words: int, percent: int) -> DataFram
             rows = []
             for hashes, _, _ in word_hashes(frame["text"]):
                 if not len(hashes):
-                    rows.append((0, None, []))
+                    rows.append((0, None, [], [], []))
                     continue
                 rarity = np.zeros(len(hashes), np.uint64)
                 if len(known):
@@ -89,27 +91,23 @@ def signatures(docs: DataFrame, text: str, words: int, percent: int) -> DataFram
                 length = len(shingles) - _needed(len(shingles), percent) + 1
                 order = (rarest[first] << np.uint64(56)) | (shingles >> np.uint64(8))
                 prefix = shingles[np.argpartition(order, length - 1)[:length]].astype(np.uint32).view(np.int32)
-                rows.append((len(shingles), _class_name(shingles), prefix))
+                others = [(np.partition(shingles * odd, length - 1)[:length] >> np.uint64(32)).astype(np.uint32).view(np.int32) for odd in (_SECOND, _THIRD)]
+                rows.append((len(shingles), _class_name(shingles), prefix, *others))
             yield pd.DataFrame({"key": frame["key"], "text_hash": frame["text_hash"], **dict(zip(shape.names[2:], zip(*rows)))})
 
     return docs.select("key", "text", "text_hash").mapInPandas(sign, shape)
 
 
-def _shingle_sets(rows: DataFrame, words: int, percent: int) -> DataFrame:
-    """node, its shingle set and two more prefixes, for rows (node, class, text) whose text is of the class."""
+def _shingle_sets(rows: DataFrame, words: int) -> DataFrame:
+    """node and its shingle set, for rows (node, class, text) whose text is of the class."""
 
     def gather(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = []
-            for node, name, (hashes, _, _) in zip(frame["node"], frame["class"], word_hashes(frame["text"])):
-                shingles = np.unique(shingle_hashes(hashes, words))
-                if len(shingles) and _class_name(shingles) == name:
-                    length = len(shingles) - _needed(len(shingles), percent) + 1
-                    others = [(np.partition(shingles * odd, length - 1)[:length] >> np.uint64(32)).astype(np.uint32).view(np.int32) for odd in (_SECOND, _THIRD)]
-                    found.append((node, shingles.view(np.int64), *others))
-            yield pd.DataFrame(found, columns=["node", "set", "second", "third"])
+            sets = (np.unique(shingle_hashes(hashes, words)) for hashes, _, _ in word_hashes(frame["text"]))
+            found = [(node, s.view(np.int64)) for node, name, s in zip(frame["node"], frame["class"], sets) if len(s) and _class_name(s) == name]
+            yield pd.DataFrame(found, columns=["node", "set"])
 
-    return rows.mapInPandas(gather, "node long, set array<long>, second array<int>, third array<int>")
+    return rows.mapInPandas(gather, "node long, set array<long>")
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -130,22 +128,24 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     held = staged(one.select(F.col("row").alias("node"), F.explode("first").alias("shingle")), "similarity")
     shared = held.groupBy("shingle").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot <> last")
     held = staged(held.join(shared.select("shingle", "pivot"), "shingle"), "similarity")
-    involved = held.select("node").distinct().join(classes, "node")
-    sets = staged(_shingle_sets(rows_of(docs, involved).select("node", "class", "text"), words, percent).dropDuplicates(["node"]), "similarity")
+    involved = held.select(F.col("node").alias("row")).distinct()
+    checks = staged(signed.join(involved, "row").select(F.col("row").alias("node"), "n", "second", "third"), "similarity")
 
     def linked(pairs: DataFrame) -> DataFrame:
         """Those of the pairs (a, b) of classes that are similar enough."""
-        def side(name: str, *more: str) -> DataFrame:
-            return sets.select(F.col("node").alias(name), F.size("set").alias(f"n{name}"), *[F.col(c).alias(f"{c}_{name}") for c in more])
+        def check(name: str) -> DataFrame:
+            return checks.toDF(name, f"n{name}", f"second_{name}", f"third_{name}")
 
-        passed = (
-            pairs.distinct().join(side("a", "second", "third"), "a").join(side("b", "second", "third"), "b")
+        passed = staged(
+            pairs.distinct().join(check("a"), "a").join(check("b"), "b")
             .where((F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent) & F.arrays_overlap("second_a", "second_b") & F.arrays_overlap("third_a", "third_b"))
-            .select("a", "b")
+            .select("a", "b"), "similarity",
         )
+        wanted = passed.select(F.col("a").alias("node")).union(passed.select("b")).distinct().join(classes, "node")
+        sets = staged(_shingle_sets(rows_of(docs, wanted).select("node", "class", "text"), words), "similarity")
         both = F.size(F.array_intersect("set_a", "set_b"))
-        compared = staged(passed, "similarity").join(side("a", "set"), "a").join(side("b", "set"), "b")
-        return staged(compared.where(both * 100 >= (F.col("na") + F.col("nb") - both) * percent).select("a", "b"), "similarity")
+        compared = passed.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+        return staged(compared.where(both * 100 >= (F.size("set_a") + F.size("set_b") - both) * percent).select("a", "b").distinct(), "similarity")
 
     def groups(links: DataFrame) -> DataFrame:
         return connected(links).select("node", F.col("component").alias("root"))
