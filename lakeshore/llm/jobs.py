@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import contamination, language, lines, packing, pseudonyms, sharding, similarity, toxicity, vectors
+from lakeshore.llm import contamination, language, lines, packing, pseudonyms, sharding, similarity, substrings, toxicity, vectors
 from lakeshore.operators.privacy import mask_key
 from lakeshore.sources.tables import read_table
 
@@ -82,3 +82,9 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a copy of a benchmark item, edited ones included, with the alignment's score."""
     return contamination.contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings of earlier ones: sizes and a digest."""
+    kept = substrings.drop_repeated_strings(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
