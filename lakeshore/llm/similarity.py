@@ -134,13 +134,14 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     def linked(pairs: DataFrame) -> DataFrame:
         """Those of the pairs (a, b) of classes that are similar enough."""
         def check(name: str) -> DataFrame:
-            return checks.toDF(name, f"n{name}", f"second_{name}", f"third_{name}")
-
-        passed = staged(
-            pairs.distinct().join(check("a"), "a").join(check("b"), "b")
-            .where((F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent) & F.arrays_overlap("second_a", "second_b") & F.arrays_overlap("third_a", "third_b"))
-            .select("a", "b"), "similarity",
-        )
+            return checks.select(F.col("node").alias(name), F.col("second").alias(f"second_{name}"), F.col("third").alias(f"third_{name}"))
+
+        # sets of too different sizes go first, before anything large is joined to the pairs
+        sizes = checks.select("node", "n")
+        pairs = pairs.distinct().join(sizes.toDF("a", "na"), "a").join(sizes.toDF("b", "nb"), "b")
+        pairs = staged(pairs.where(F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent).select("a", "b"), "similarity")
+        passed = pairs.join(check("a"), "a").join(check("b"), "b")
+        passed = staged(passed.where(F.arrays_overlap("second_a", "second_b") & F.arrays_overlap("third_a", "third_b")).select("a", "b"), "similarity")
         wanted = passed.select(F.col("a").alias("node")).union(passed.select("b")).distinct().join(classes, "node")
         sets = staged(_shingle_sets(rows_of(docs, wanted).select("node", "class", "text"), words), "similarity")
         both = F.size(F.array_intersect("set_a", "set_b"))
