@@ -21,7 +21,7 @@ from lakeshore.llm.common import staged
 from lakeshore.llm.words import mix
 
 LENGTH = 50
-_GRAM = 12  # bytes of an anchor
+_GRAM = 24  # bytes of an anchor, a multiple of 4; long enough to repeat seldom by chance
 _FILTER_BITS = 26
 _GROUPS = 256
 _CHUNK = 1 << 20
@@ -47,8 +47,8 @@ def _anchors(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndar
     word = data[: len(data) - 3].astype(np.uint32)
     for i in (1, 2, 3):
         word |= data[i : len(data) - 3 + i].astype(np.uint32) << np.uint32(8 * i)
-    for i, odd in zip(range(0, _GRAM, 4), (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)):
-        grams += word[i : i + len(grams)].astype(np.uint64) * np.uint64(odd)
+    for i, odd in zip(range(0, _GRAM, 4), mix(np.arange(1, _GRAM, 4, dtype=np.uint64)) | np.uint64(1)):
+        grams += word[i : i + len(grams)].astype(np.uint64) * odd
     least = (mix(grams) >> np.uint64(32)).astype(np.uint32)
     window, width = length - _GRAM + 1, 1
     while width < window:  # minimum over the window, doubling its width
