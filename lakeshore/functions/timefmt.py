@@ -15,7 +15,7 @@ def as_date(value: str | dt.date | dt.datetime) -> dt.date:
         return value.date()
     if isinstance(value, dt.date):
         return value
-    return dt.date.fromisoformat(str(value)[:10])
+    return dt.datetime.fromisoformat(str(value)).date()
 
 
 def as_instant(value: str | dt.datetime) -> dt.datetime:

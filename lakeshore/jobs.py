@@ -22,7 +22,7 @@ from lakeshore.operators.snapshot import EXTRACT_KEYS, snapshot
 from lakeshore.plans.common import RUN_DATE, enriched
 from lakeshore.session import run_dir, use_platform_settings
 from lakeshore.sources import lake
-from lakeshore.sources.tables import read_table
+from lakeshore.sources.tables import read_if_present, read_table
 
 SOURCES = ("customers", "products", "shop_orders")
 
@@ -138,10 +138,7 @@ def batch_refresh(spark: SparkSession, data_dir: str, as_of=RUN_DATE, warehouse_
 # ------------------------------------------------------------------ star schema snapshots
 
 def _publications(spark: SparkSession, star_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{star_dir}/_published")
-    except Exception:
-        return None
+    return read_if_present(spark, f"{star_dir}/_published")
 
 
 def latest_star(spark: SparkSession, star_dir: str, at=None):

@@ -58,12 +58,15 @@ def enrich_orders(
     shuffled. Orders without a matching customer or product keep null
     attributes. The joins are plain equi-joins: adaptive execution broadcasts
     a side once its measured size is below the threshold and splits the
-    partition of a customer that holds a large share of the orders.
+    partition of a customer that holds a large share of the orders. It splits
+    only joins of two freshly shuffled sides, so the current customers and
+    products, which come out of an aggregate on the join key, are spread anew first.
     """
+    spread = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     kept = orders.where(not_cancelled(F.col("status"), keep_null_status))
     return (
-        kept.join(_customer_side(customers), "customer_id", "left")
-        .join(_product_side(products), "product_id", "left")
+        kept.join(_customer_side(customers).repartition(spread), "customer_id", "left")
+        .join(_product_side(products).repartition(spread), "product_id", "left")
         .select(*ENRICHED_COLUMNS)
     )
 
@@ -178,17 +181,13 @@ def lookup_orders(ids: DataFrame, enriched: DataFrame) -> DataFrame:
 
 
 MAX_PAGE = 200
-# Beyond this offset a page is cut from distributed row numbers instead of a
-# top-k, whose per-task buffer grows with offset + limit.
-DEEP_OFFSET = 100_000
 
 
 def orders_page(enriched: DataFrame, limit: int = 20, offset: int = 0) -> DataFrame:
     """Rows offset+1 .. offset+limit of enriched orders by order id.
 
-    Near the start this is a bounded top-k (no full sort of the table); a deep
-    page is taken from distributed row numbers, so no task holds
-    offset + limit rows.
+    Pages are cut from distributed row numbers, so no task holds
+    offset + limit rows however deep the page is.
     """
     if isinstance(limit, bool) or not isinstance(limit, int) or not 1 <= limit <= MAX_PAGE:
         raise ValueError(f"limit must be an integer from 1 to {MAX_PAGE}")
@@ -205,8 +204,6 @@ def orders_page(enriched: DataFrame, limit: int = 20, offset: int = 0) -> DataFr
         "status",
     )
     order = F.col("order_id").asc_nulls_last()
-    if offset <= DEEP_OFFSET:
-        return rows.orderBy(order).offset(offset).limit(limit)
     numbered = global_row_number(rows, [order], "_position")
     return (
         numbered.where(F.col("_position").between(offset + 1, offset + limit))

@@ -47,10 +47,10 @@ def audit_row_counts(spark: SparkSession, data_dir: str, tables=AUDITED_TABLES)
     for name in tables:
         try:
             df = read_table(spark, data_dir, name)
-            part = df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
-        except Exception:
-            part = spark.createDataFrame([(name, -1)], "table_name string, row_count bigint")
-        parts.append(part)
+            rows = df.agg(F.count(F.lit(1))).first()[0]
+        except Exception:  # a missing or damaged table is a finding of the audit
+            rows = -1
+        parts.append(spark.createDataFrame([(name, rows)], "table_name string, row_count bigint"))
     counts = parts[0]
     for p in parts[1:]:
         counts = counts.unionByName(p)

@@ -8,6 +8,7 @@ half-applied change.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from lakeshore.operators.orders import staging_orders
 from lakeshore.operators.snapshot import latest_per_key, snapshot
 from lakeshore.plans.common import ENRICHED_CTE, RUN_DATE, SNAPSHOT_CTES, current, enriched, snapshot_ctes_at
 from lakeshore.session import run_dir, use_platform_settings
-from lakeshore.sources.tables import read_table
+from lakeshore.sources.tables import read_if_present, read_table
 
 START_DATE = dt.date(2024, 6, 1)
 
@@ -58,22 +59,22 @@ def order_upsert(
 def incremental_extract(
     spark: SparkSession, data_dir: str, as_of=RUN_DATE, mark=None, state_dir: str | None = None
 ) -> DataFrame:
-    """Current orders placed after the stored high-water mark; stores the advanced mark.
+    """Current orders placed after the stored high-water mark; writes them, then the advanced mark.
 
     ``mark`` overrides the stored one. With no mark (a first run) every order
     with an order date is returned.
     """
     state = state_dir or run_dir(spark, "incremental_extract")
     if mark is None:
-        try:
-            stored = spark.read.parquet(f"{state}/mark").agg(F.max("mark")).first()[0]
-        except Exception:
-            stored = None
-        mark = stored
+        stored = read_if_present(spark, f"{state}/mark")
+        mark = stored.agg(F.max("mark")).first()[0] if stored is not None else None
     orders = current(spark, data_dir, "shop_orders", as_of).where(F.col("order_date").isNotNull())
     if mark is not None:
         orders = orders.where(F.col("order_date") > ntz_lit(mark))
-    extracted = orders.persist()
+    # the extract is safely written before the mark moves past its rows
+    path = f"{state}/extract-{uuid.uuid4().hex}"
+    orders.write.parquet(path)
+    extracted = spark.read.schema(orders.schema).parquet(path)
     newest = extracted.agg(F.max("order_date")).first()[0]
     new_mark = newest if newest is not None else mark
     if new_mark is not None:

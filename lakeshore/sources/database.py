@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from lakeshore.sources.tables import SOURCE_TABLES, read_table
 
-DEFAULT_SCAN_LIMIT = 10000
-
 
 def scan(
     spark: SparkSession,
@@ -20,9 +18,9 @@ def scan(
     table: str,
     columns: list[str] | None = None,
     where: Column | str | None = None,
-    limit: int | None = DEFAULT_SCAN_LIMIT,
+    limit: int | None = None,
 ) -> DataFrame:
-    """Selected columns of a table that satisfy ``where``, at most ``limit`` rows (None or 0: all rows).
+    """Selected columns of a table that satisfy ``where``, all of them unless ``limit`` is given.
 
     The predicate and the column list reach the Parquet scan; the limit is
     unordered, as a plain TOP is.

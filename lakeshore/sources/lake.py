@@ -58,18 +58,18 @@ def read_day(spark: SparkSession, lake_dir: str, table: str, day, schema: str |
     """
     declared = schema or SOURCE_SCHEMAS[table]
     names_types = ddl_columns(declared)
-    as_text = ", ".join(f"{n} string" for n, _ in names_types)
-    raw = spark.read.options(**CSV_OPTIONS).schema(as_text).csv(day_folder(lake_dir, table, day))
+    raw = spark.read.options(**CSV_OPTIONS).csv(day_folder(lake_dir, table, day))  # columns by header, all text
     cols = []
     for name, dtype in names_types:
-        c = F.col(name)
+        c = F.col(name) if name in raw.columns else F.lit(None).cast("string")
         if dtype.startswith("timestamp_ntz"):
             cols.append(F.coalesce(F.try_to_timestamp(c, F.lit(_TIME_FORMAT)).cast("timestamp_ntz"), c.try_cast(dtype)).alias(name))
         elif dtype == "string":
             cols.append(c.alias(name))
         elif dtype in ("int", "bigint"):
-            # '1.0' does not cast to an integer directly; go through decimal
-            cols.append(F.coalesce(c.try_cast(dtype), c.try_cast("decimal(38,0)").try_cast(dtype)).alias(name))
+            # '1.0' is a whole number, '1.5' is not
+            whole = F.when(c.rlike(r"^\s*[+-]?[0-9]+(\.0*)?\s*$"), F.regexp_replace(c, r"\.0*\s*$", ""))
+            cols.append(whole.try_cast(dtype).alias(name))
         else:
             cols.append(c.try_cast(dtype).alias(name))
     return raw.select(*cols)

@@ -52,4 +52,5 @@ def read_topic(
     location = location.rstrip("/")
     if location.endswith(".parquet"):
         return reader.load(location)
-    return reader.option("pathGlobFilter", f"{name}.parquet").load(location)
+    # a pattern rather than a plain path, so that a stream takes one file as well as a folder of files
+    return reader.load(f"{location}/{name}.parque[t]")

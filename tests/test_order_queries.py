@@ -60,12 +60,9 @@ def test_category_and_customer_totals_agree(spark, mid_dir):
     assert cat == cus
 
 
-def test_deep_pages_match_top_k_pages(spark, mid_dir, monkeypatch):
-    from lakeshore.operators import orders as order_ops
-
-    shallow = [tuple(r) for r in orders.orders_page(spark, mid_dir, limit=50, offset=3000).collect()]
-    monkeypatch.setattr(order_ops, "DEEP_OFFSET", 10)
-    deep = [tuple(r) for r in orders.orders_page(spark, mid_dir, limit=50, offset=3000).collect()]
-    assert deep == shallow and len(deep) == 50
+def test_deep_page_is_a_slice_of_the_sorted_orders(spark, mid_dir):
+    ids = [r[0] for r in orders.orders_enriched(spark, mid_dir).select("order_id").orderBy("order_id").collect()]
+    page = [r.order_id for r in orders.orders_page(spark, mid_dir, limit=50, offset=3000).collect()]
+    assert page == ids[3000:3050]
     past_end = orders.orders_page(spark, mid_dir, limit=50, offset=10**6).collect()
     assert past_end == []

@@ -2,6 +2,8 @@
 
 import pytest
 
+import os
+
 from lakeshore.plans import catalog, metrics, orders, quality, revenue, sensors
 
 
@@ -52,3 +54,25 @@ def test_ranking_has_no_single_partition_exchange(spark, small_dir):
 def test_rate_kernel_has_no_per_series_window(spark, small_dir):
     plan = _plan(metrics.request_rate(spark, small_dir))
     assert "Window" not in plan.replace("WindowGroupLimit", "")
+
+
+def test_hot_customer_is_split_in_the_order_join(spark, mid_dir):
+    from lakeshore.plans.orders import orders_enriched
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = orders_enriched(spark, os.path.join(os.path.dirname(mid_dir), "sf0.1"))
+        df.collect()
+        assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

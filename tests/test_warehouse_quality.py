@@ -91,9 +91,8 @@ def test_expectation_suites_round_trip(spark, small_dir, scratch):
 def test_batch_rules_on_known_batches(spark):
     # a good and a bad order batch, made up for this test
     rows = [
-        (1001, 42, "99.99", "good"), (1002, 17, "149.50", "good"), (1003, 99, "25.00", "good"),
-        (1004, None, "75.00", "bad"), (1005, 42, "-10.00", "bad"), (None, 55, "200.00", "bad"),
-        (1006, 0, "50.00", "bad"),
+        (7, 1, "0.01", "good"), (8, 1, "100000.00", "good"), (9, 2147483647, "3.30", "good"),
+        (None, 1, "8.00", "bad"), (11, None, "8.00", "bad"), (12, 0, "8.00", "bad"), (13, 1, "-0.01", "bad"),
     ]
     df = spark.createDataFrame(rows, "order_id bigint, customer_id bigint, amount string, batch_id string").select(
         "order_id", "customer_id", F.col("amount").cast("decimal(10,2)").alias("amount"),
