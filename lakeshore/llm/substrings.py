@@ -49,7 +49,7 @@ def _anchors(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndar
         word |= data[i : len(data) - 3 + i].astype(np.uint32) << np.uint32(8 * i)
     for i, odd in zip(range(0, _GRAM, 4), mix(np.arange(1, _GRAM, 4, dtype=np.uint64)) | np.uint64(1)):
         grams += word[i : i + len(grams)].astype(np.uint64) * odd
-    least = (mix(grams) >> np.uint64(32)).astype(np.uint32)
+    least = mix(grams)
     window, width = length - _GRAM + 1, 1
     while width < window:  # minimum over the window, doubling its width
         step = min(width, window - width)
@@ -59,7 +59,7 @@ def _anchors(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndar
     for a, b in zip(bounds, bounds[1:]):
         inside[a : max(a, b - length + 1)] = True
     starts = np.flatnonzero(inside[:n])
-    return starts, least[starts]
+    return starts, (mix(least[starts]) >> np.uint64(32)).astype(np.uint32)  # spread again: minima crowd near 0
 
 
 def _repeated_anchors(rows: DataFrame, length: int) -> np.ndarray:
