@@ -1,9 +1,9 @@
 """Physical plans: filters reach the scan, scans read only needed columns, no Python UDFs, no single-task ranking."""
 
-import pytest
-
 import os
 
+import pytest
+
 from lakeshore.plans import catalog, metrics, orders, quality, revenue, sensors
 
 
