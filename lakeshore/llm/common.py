@@ -9,13 +9,23 @@ from lakeshore.session import run_dir
 
 
 _BIT_WORDS = 1 << 16  # 64-bit words of the table that rejects rows early
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def staged(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back: computed once, and safe when executors are lost."""
-    path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write ``df`` to the shared folder and read it back: computed once, and safe when executors are lost.
+
+    Spark deletes the shuffle files of the write as soon as it ends, since nothing reads them again.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, job)
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def rows_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:

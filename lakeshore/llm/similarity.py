@@ -98,16 +98,23 @@ def signatures(docs: DataFrame, text: str, words: int, percent: int) -> DataFram
     return docs.select("key", "text", "text_hash").mapInPandas(sign, shape)
 
 
-def _shingle_sets(rows: DataFrame, words: int) -> DataFrame:
-    """node and its shingle set, for rows (node, class, text) whose text is of the class."""
+def _similar(pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those pairs (a, b) of rows (a, text_a, b, text_b) whose whole shingle sets are similar enough."""
 
-    def gather(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            sets = (np.unique(shingle_hashes(hashes, words)) for hashes, _, _ in word_hashes(frame["text"]))
-            found = [(node, s.view(np.int64)) for node, name, s in zip(frame["node"], frame["class"], sets) if len(s) and _class_name(s) == name]
-            yield pd.DataFrame(found, columns=["node", "set"])
+            sets = {}
+            for side in ("a", "b"):
+                rows = frame.drop_duplicates(side)
+                rows = rows[~rows[side].isin(sets.keys())]
+                sets |= zip(rows[side], (np.unique(shingle_hashes(hashes, words)) for hashes, _, _ in word_hashes(rows[f"text_{side}"])))
+            found = []
+            for a, b in zip(frame["a"], frame["b"]):
+                both = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+                found.append(both * 100 >= (len(sets[a]) + len(sets[b]) - both) * percent)
+            yield frame.loc[np.array(found, bool), ["a", "b"]]
 
-    return rows.mapInPandas(gather, "node long, set array<long>")
+    return pairs.select("a", "text_a", "b", "text_b").mapInPandas(compare, "a long, b long")
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -121,8 +128,10 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     """
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
     signed = staged(signatures(docs, "text", words, percent).withColumn("row", F.monotonically_increasing_id()), "similarity")
-    classes = signed.where("class IS NOT NULL").groupBy("class").agg(F.min("row").alias("node"), F.min("key").alias("key"))
-    classes = staged(classes, "similarity")
+    # the row that stands for a class has its smallest key; null only if all are
+    first = F.min(F.struct(F.col("key").isNull().alias("unknown"), "key", F.col("row").alias("node"), F.col("text_hash").alias("hash")))
+    classes = signed.where("class IS NOT NULL").groupBy("class").agg(first.alias("first"))
+    classes = staged(classes.select("class", "first.node", "first.key", "first.hash"), "similarity")
 
     one = signed.join(classes.select(F.col("node").alias("row")), "row")
     held = staged(one.select(F.col("row").alias("node"), F.explode("first").alias("shingle")), "similarity")
@@ -142,11 +151,11 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
         pairs = staged(pairs.where(F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent).select("a", "b"), "similarity")
         passed = pairs.join(check("a"), "a").join(check("b"), "b")
         passed = staged(passed.where(F.arrays_overlap("second_a", "second_b") & F.arrays_overlap("third_a", "third_b")).select("a", "b"), "similarity")
-        wanted = passed.select(F.col("a").alias("node")).union(passed.select("b")).distinct().join(classes, "node")
-        sets = staged(_shingle_sets(rows_of(docs, wanted).select("node", "class", "text"), words), "similarity")
-        both = F.size(F.array_intersect("set_a", "set_b"))
-        compared = passed.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-        return staged(compared.where(both * 100 >= (F.size("set_a") + F.size("set_b") - both) * percent).select("a", "b").distinct(), "similarity")
+        # texts take less room than their sets of 64-bit hashes, so they are what is moved
+        wanted = passed.select(F.col("a").alias("node")).union(passed.select("b")).distinct().join(classes.drop("class"), "node")
+        texts = staged(rows_of(docs, wanted).where("text_hash = hash").select("node", "text"), "similarity")
+        compared = passed.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+        return staged(_similar(compared, words, percent).distinct(), "similarity")
 
     def groups(links: DataFrame) -> DataFrame:
         return connected(links).select("node", F.col("component").alias("root"))
