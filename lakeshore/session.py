@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 # partitions (one customer or sensor can hold a large share of the rows).
 RUNTIME_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",  # as in most JSON readers, the last of repeated keys counts
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

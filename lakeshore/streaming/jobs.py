@@ -143,47 +143,49 @@ def read_latest_batch(spark: SparkSession, out: str, schema: str) -> DataFrame:
     return rows.where(F.col("batch_id") == newest).drop("batch_id")
 
 
-def start_hourly_mean(
-    stream: DataFrame, out: str, checkpoint: str, trigger=None, lateness: str = "1 hour", final_only: bool = False
-) -> StreamingQuery:
-    """Hourly mean temperature per sensor; readings arriving over ``lateness`` late are left out.
-
-    The watermark on the reading time bounds the state: a window is dropped
-    from state (and, with ``final_only``, emitted) once no reading can still
-    count for it. Without ``final_only`` every micro-batch re-states the
-    windows it changed (resolved on read).
+def start_hourly_mean(stream: DataFrame, out: str, checkpoint: str, trigger=None, lateness: str = "1 hour") -> StreamingQuery:
+    """Hourly temperature sums per sensor; readings arriving over ``lateness`` late are left out.
+
+    Each micro-batch stores the sums and counts of its own readings, which
+    ``read_hourly`` adds up. So the order in which files arrive does not
+    matter, and the stream keeps no state.
     """
-    counted = (
-        sensor.with_broker_time(stream)
-        .where(F.col("temperature").isNotNull())
-        .where(F.col("broker_ts") <= F.col("reading_ts") + F.expr(f"INTERVAL {lateness}"))
-        .withWatermark("reading_ts", lateness)
-    )
-    hourly = counted.groupBy("sensor_id", F.window("reading_ts", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("readings"), F.avg("temperature").alias("avg_temperature")
-    ).select(
-        "sensor_id",
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
-        "readings",
-        "avg_temperature",
-    )
-    if final_only:
-        writer = hourly.writeStream.outputMode("append").format("parquet").option("path", out)
-    else:
-        writer = hourly.writeStream.outputMode("update").foreachBatch(_per_batch_folder(out))
+    counts = F.col("temperature").isNotNull() & (F.col("broker_ts") <= F.col("reading_ts") + F.expr(f"INTERVAL {lateness}"))
+
+    def sums(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("sensor_id", F.date_trunc("hour", "reading_ts").alias("window_start"), "partition").agg(
+            F.count_if(counts).alias("readings"),
+            F.sum(F.when(counts, F.col("temperature"))).alias("total"),
+            F.max("broker_ts").alias("newest"),
+        )
+
+    writer = sensor.with_broker_time(stream).writeStream.foreachBatch(_per_batch_folder(out, sums))
     return _start(writer.option("checkpointLocation", checkpoint), trigger)
 
 
-HOURLY_SCHEMA = "sensor_id string, window_start timestamp, window_end timestamp, readings bigint, avg_temperature double"
+HOURLY_SUMS = "sensor_id string, window_start timestamp, partition int, readings bigint, total double, newest timestamp"
+
 
+def read_hourly(spark: SparkSession, out: str, final_for: int | None = None, lateness: str = "1 hour") -> DataFrame:
+    """Hourly means of all readings so far.
 
-def read_hourly(spark: SparkSession, out: str) -> DataFrame:
-    rows = spark.read.schema(HOURLY_SCHEMA + ", batch_id bigint").parquet(out)
-    latest = rows.groupBy("sensor_id", "window_start").agg(
-        F.max_by(F.struct("window_end", "readings", "avg_temperature"), "batch_id").alias("r")
+    With ``final_for``, the topic's number of partitions, only windows that no
+    message can still change: every partition has passed their end by ``lateness``.
+    """
+    sums = spark.read.schema(HOURLY_SUMS).parquet(out)
+    hourly = sums.groupBy("sensor_id", "window_start").agg(F.sum("readings").alias("readings"), F.sum("total").alias("total"))
+    means = hourly.where("readings > 0").select(
+        "sensor_id",
+        "window_start",
+        (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+        "readings",
+        (F.col("total") / F.col("readings")).alias("avg_temperature"),
     )
-    return latest.select("sensor_id", "window_start", "r.window_end", "r.readings", "r.avg_temperature")
+    if final_for is None:
+        return means
+    reached = sums.groupBy("partition").agg(F.max("newest").alias("newest"))
+    passed = reached.agg(F.when(F.count("*") >= final_for, F.min("newest"))).scalar()
+    return means.where(F.col("window_end") + F.expr(f"INTERVAL {lateness}") < passed)
 
 
 def start_dedup(stream: DataFrame, out: str, checkpoint: str, trigger=None, within: str = "10 minutes") -> StreamingQuery:

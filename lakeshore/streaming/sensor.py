@@ -31,8 +31,19 @@ def _text(field: Column) -> Column:
     return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(field, "$", "string"))
 
 
+# ISO-8601: a date, or a date and time with an offset, Z or no zone
+_ISO_TIME = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?)?\z"
+
+
+def _instant(text: Column) -> Column:
+    """An ISO-8601 time as an instant; its basic form (20240601T000000Z) counts too, anything else is null."""
+    text = F.regexp_replace(text, r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})(\d{2})", "$1-$2-$3T$4:$5:$6")
+    text = F.regexp_replace(text, r"(:\d{2}(?:\.\d+)?[+-]\d{2})(\d{2})\z", "$1:$2")
+    return F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp"))
+
+
 def decode(messages: DataFrame) -> DataFrame:
-    """Parse each message value; ``valid`` marks a JSON object with a non-empty string
+    """Parse each message value; ``valid`` marks UTF-8 JSON for one object with a non-empty string
     sensor_id and a timestamp string with an offset, 'Z' or no zone (read as UTC).
 
     The JSON text is parsed once per message and each field is looked up
@@ -40,17 +51,21 @@ def decode(messages: DataFrame) -> DataFrame:
     later filter on ``valid`` cannot be pushed below it and re-run the parse.
     Needs a UTC session time zone for zone-less timestamps.
     """
-    text = F.col("value").cast("string")
-    parsed = messages.select("*", text.alias("payload"), F.try_parse_json(text).alias("_doc"))
+    text = F.try_validate_utf8(F.col("value").cast("string"))
+    # the parser ignores what follows a value, but not within a list
+    parsed = messages.select("*", text.alias("payload"), F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).alias("_doc"))
     located = parsed.select(
         *messages.columns,
         "payload",
-        # a document that parsed and whose text opens with '{' is a JSON object
-        (F.col("_doc").isNotNull() & F.col("payload").rlike(r"^\s*\{")).alias("_object"),
-        *[F.variant_get("_doc", f"$.{f}", "variant").alias(f"_{f}") for f in _FIELDS],
+        # a list of one document whose text opens with '{' and ends with '}' holds a JSON object
+        (
+            F.col("_doc").isNotNull() & F.variant_get("_doc", "$[1]", "variant").isNull()
+            & F.col("payload").rlike(r"^\s*\{") & F.col("payload").rlike(r"\}\s*\z")
+        ).alias("_object"),
+        *[F.variant_get("_doc", f"$[0].{f}", "variant").alias(f"_{f}") for f in _FIELDS],
     )
     sensor_id = _text(F.col("_sensor_id"))
-    reading_ts = _text(F.col("_timestamp")).try_cast("timestamp")
+    reading_ts = _instant(_text(F.col("_timestamp")))
     fields = F.struct(
         sensor_id.alias("sensor_id"),
         _text(F.col("_location")).alias("location"),

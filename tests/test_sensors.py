@@ -245,26 +245,34 @@ def test_drain_runs_bounded_micro_batches(spark, small_dir, scratch):
     assert spark.read.parquet(scratch + "/out").count() == len(rows)
 
 
-def test_final_only_hourly_means_are_closed_windows(spark, small_dir, scratch):
-    staged, landing = scratch + "/staged", scratch + "/landing"
-    import os
-    os.makedirs(landing)
-    _split_topic(spark, small_dir, staged, 3)
-    for i in range(3):
-        _land(staged, landing, i)
-    stream = read_topic(spark, landing + "/part-*.parquet", stream=True, max_files_per_trigger=1)
-    jobs.start_hourly_mean(stream, scratch + "/final", scratch + "/ck1", final_only=True).awaitTermination()
-    stream = read_topic(spark, landing + "/part-*.parquet", stream=True, max_files_per_trigger=1)
-    jobs.start_hourly_mean(stream, scratch + "/all", scratch + "/ck2").awaitTermination()
-    final = {(r.sensor_id, r.window_start): (r.readings, r.avg_temperature)
-             for r in spark.read.schema(jobs.HOURLY_SCHEMA).parquet(scratch + "/final").collect()}
-    current = {(r.sensor_id, r.window_start): (r.readings, r.avg_temperature)
-               for r in jobs.read_hourly(spark, scratch + "/all").collect()}
-    assert final and set(final) < set(current)
-    for k, (n, avg) in final.items():
-        assert current[k][0] == n and math.isclose(current[k][1], avg)
-    newest = max(k[1] for k in current)
-    assert all(k[1] < newest for k in final)
+def test_hourly_means_do_not_depend_on_arrival_order(spark, small_dir, scratch):
+    batch = read_topic(spark, small_dir)
+    batch.repartition(3, "partition").write.parquet(scratch + "/landing")  # each file spans the whole time
+    stream = read_topic(spark, scratch + "/landing/part-*.parquet", stream=True, max_files_per_trigger=1)
+    jobs.start_hourly_mean(stream, scratch + "/means", scratch + "/ck").awaitTermination()
+    means = {(r.sensor_id, r.window_start): r.readings for r in jobs.read_hourly(spark, scratch + "/means").collect()}
+    counted = sensor.with_broker_time(batch).where("temperature IS NOT NULL AND broker_ts <= reading_ts + INTERVAL 1 HOUR")
+    want = counted.groupBy("sensor_id", F.date_trunc("hour", "reading_ts").alias("w")).count().collect()
+    assert means == {(r.sensor_id, r.w): r[2] for r in want}
+
+    partitions = batch.select("partition").distinct().count()
+    final = {(r.sensor_id, r.window_start) for r in jobs.read_hourly(spark, scratch + "/means", final_for=partitions).collect()}
+    assert final and final < set(means) and max(w for _, w in final) < max(w for _, w in means)
+    assert jobs.read_hourly(spark, scratch + "/means", final_for=partitions + 1).count() == 0
+
+
+def test_only_whole_objects_with_iso_times_are_readings(spark):
+    # messages made up for the test
+    stamped = '{"sensor_id": "s", "timestamp": "%s"}'
+    good = [stamped % t for t in ("2024-06-01T00:00:00Z", "2024-06-01T01:00:00+01:00", "2024-06-01 00:00:00", "20240601T000000Z", "2024-06-01T01:00:00+0100")]
+    good += ['{"sensor_id": "x", "sensor_id": "s", "timestamp": "2024-06-01T00:00:00"}', " " + good[0] + "\n"]
+    bad = [stamped % t for t in ("12:30", "2024", "2024-06-01T00:00:00 Europe/London", "", "2024-13-01T00:00:00Z")]
+    bad += [good[0] + " rest", good[0] + good[0], good[0] + ", {}", "[" + good[0] + "]", good[0][:-1], "", "null"]
+    values = [g.encode() for g in good] + [b.encode() for b in bad] + [good[0].encode().replace(b'"s"', b'"\xff"'), None]
+    rows = [(0, i, None, v, None) for i, v in enumerate(values)]
+    messages = spark.createDataFrame(rows, "partition int, offset bigint, key binary, value binary, timestamp timestamp")
+    found = {r.offset: (r.sensor_id, str(r.t)) for r in sensor.readings(messages).withColumn("t", F.col("reading_ts").cast("string")).collect()}
+    assert found == {i: ("s", "2024-06-01 00:00:00") for i in range(len(good))}
 
 
 def test_retention_expires_documents_samples_and_cache(spark, small_dir, scratch):

@@ -24,16 +24,45 @@ def test_scan_columns_predicate_and_limit(spark, mid_dir):
 
 
 def test_defaults_fill_absent_columns_only(spark):
-    # incoming order rows made up for this test: no country or status column, one explicit null quantity
-    df = spark.createDataFrame(
-        [(1, 2, decimal.Decimal("3.50")), (2, None, decimal.Decimal("1.25"))],
-        "order_id bigint, quantity int, unit_price decimal(10,2)",
+    # inserts made up for this test
+    at = dt.datetime(2024, 7, 1, 9)
+    rows = [
+        (1, "shop_orders", ["unit_price"], None, "3.50", None, None, at),
+        (2, "shop_orders", ["quantity", "unit_price", "status"], None, "1.25", None, None, at),
+        (3, "customers", ["name"], None, None, None, None, at),
+        (4, "customers", ["country"], None, None, None, None, at),
+        (5, "products", None, "9", "9", "on_hold", "FR", at),
+        (6, "Customers", [], None, None, None, None, at),
+    ]
+    inserts = spark.createDataFrame(
+        rows, "insert_id bigint, table_name string, given array<string>, quantity string, unit_price string, "
+        "status string, country string, received_at timestamp_ntz",
     )
-    out = ingest.apply_defaults(df).orderBy("order_id").collect()
-    assert out[0].status == "pending" and out[0].country == "UK"
-    assert out[0].total_amount == decimal.Decimal("7.00")
-    assert out[1].quantity is None and out[1].total_amount is None
-    assert isinstance(out[0].order_date, dt.datetime)
+    for name in ("customer_id", "product_id"):
+        inserts = inserts.withColumn(name, F.lit(None).cast("bigint"))
+    for name in ("name", "email", "category"):
+        inserts = inserts.withColumn(name, F.lit(None).cast("string"))
+    for name in ("created_at", "order_date"):
+        inserts = inserts.withColumn(name, F.lit(None).cast("timestamp_ntz"))
+    out = {r.insert_id: r for r in ingest.fill_defaults(inserts).collect()}
+    assert set(out) == {1, 2, 3, 4, 5}
+    assert (out[1].quantity, out[1].status, out[1].total_amount, out[1].order_date) == (1, "pending", decimal.Decimal("3.50"), at)
+    assert out[1].country is None and out[1].created_at is None
+    assert out[2].quantity is None and out[2].status is None and out[2].total_amount is None
+    assert out[3].country == "UK" and out[3].created_at == at and out[3].quantity is None
+    assert out[4].country is None
+    assert out[5].unit_price is None and out[5].status is None and out[5].country is None
+
+
+def test_only_exact_plain_numbers_are_read(spark):
+    texts = {
+        "7": (7, "7.00"), " +2.0 ": (2, "2.00"), "1e1": (10, "10.00"), ".5": (None, "0.50"), "5.": (5, "5.00"), "-3": (-3, "-3.00"),
+        "1.5": (None, "1.50"), "9.999": (None, None), "1e-30": (None, None), "2.00000000000000000000001": (None, None), "3000000000": (None, None),
+    }
+    texts |= dict.fromkeys(["", "two", "1,299.00", "£15", "NaN", "Infinity", "1d", "5\n", "1.2.3", ".", "1e", None], (None, None))
+    rows = spark.createDataFrame([(t, t) for t in texts], "a string, b string")
+    out = ingest.coerce_numeric(rows, {"a": "int", "b": "decimal(10,2)"}).collect()
+    assert [(r.a, r.b if r.b is None else str(r.b)) for r in out] == list(texts.values())
 
 
 def test_coerce_numeric_nulls_bad_values(spark):
