@@ -2,9 +2,11 @@
 
 Each tree splits the unit vectors again and again at the median of a random
 projection; vectors close to a split go to both sides (spill), so near vectors
-seldom part. Vectors of a label are compared only within leaves, over all trees.
-Equal vectors are compared once. The trees are fitted to a bounded sample; every
-vector is then put into the leaves.
+seldom part. Vectors of a label that are near each other in a leaf of any tree are
+tied into components. Splits may run through a large group, but its parts stay
+tied over the trees; as both ends of a link are in one component, the links are
+then counted over all pairs of each component. Equal vectors are compared once.
+The trees are fitted to a bounded sample; every vector is then put into the leaves.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ TREES = 10
 SPILL = 0.1  # share of a node's vectors that go to both sides
 LEAF_ROWS = 200  # aim for the vectors of the largest label in a leaf
 FIT_ROWS = 20_000  # distinct vectors that the splits are fitted to, at most
+BLOCK_ROWS, MOST_BLOCK_ROWS = 512, 8192  # a component is compared in blocks of these sizes, each pair of blocks on its own
 _BLOCK = 1024
 
 
@@ -66,40 +69,41 @@ class Forest:
         return np.concatenate(rows), np.concatenate(leaves)
 
 
-def _compare(least: float):
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        """Links of one leaf: per vector the linked rows not counted in an earlier shared leaf, and a root it is tied to."""
-        unit, size = _unit(group["vector"]), group["n"].to_numpy()
-        leaf, node = int(group["leaf"].iloc[0]), group["node"].to_numpy()
-        member = group["leaves"].tolist()
-        width = max(map(len, member))
-        places = np.array([[*m, *[-1] * (width - len(m))] for m in member])
-        links, root = np.zeros(len(unit), np.int64), np.arange(len(unit))
-        pairs = []
-        for a in range(0, len(unit), _BLOCK):
-            for b in range(a, len(unit), _BLOCK):
-                i, j = np.nonzero(unit[a : a + _BLOCK] @ unit[b : b + _BLOCK].T >= least)
-                i, j = i + a, j + b
-                i, j = i[i < j], j[i < j]
-                pairs.append((i, j))
-                for start in range(0, len(i), 1 << 14):
-                    p, q = i[start : start + (1 << 14)], j[start : start + (1 << 14)]
-                    early = places[p] * (places[p] < leaf) - (places[p] >= leaf)
-                    met = ((early[:, :, None] == places[q][:, None, :]) & (early[:, :, None] >= 0)).any(axis=(1, 2))
-                    p, q = p[~met], q[~met]
-                    links += np.bincount(p, size[q], len(unit)).astype(np.int64) + np.bincount(q, size[p], len(unit)).astype(np.int64)
-        i, j = (np.concatenate(x) for x in zip(*pairs))
-        while len(i):
-            lower = np.minimum(root[i], root[j])
-            if (lower == root[i]).all() and (lower == root[j]).all():
-                break
-            np.minimum.at(root, i, lower)
-            np.minimum.at(root, j, lower)
-        touched = np.zeros(len(unit), bool)
-        touched[i] = touched[j] = True
-        return pd.DataFrame({"node": node[touched], "links": links[touched], "root": node[root[touched]]})
-
-    return compare
+def _ties(least: float):
+    def tie(group: pd.DataFrame) -> pd.DataFrame:
+        """Rows of one leaf that link to others, each with the first row it is connected to."""
+        unit, node = _unit(group["vector"]), group["node"].to_numpy()
+        root, left = np.arange(len(unit)), np.arange(len(unit))
+        while len(left):
+            first, front, left = left[0], left[:1], left[1:]
+            while len(front) and len(left):
+                near = (unit[left] @ unit[front[:_BLOCK]].T >= least).any(axis=1)
+                root[left[near]] = first
+                front, left = np.concatenate([front[_BLOCK:], left[near]]), left[~near]
+        tied = root != np.arange(len(unit))
+        return pd.DataFrame({"node": node[tied], "root": node[root[tied]]})
+
+    return tie
+
+
+def _count_links(least: float):
+    def count(group: pd.DataFrame) -> pd.DataFrame:
+        """Links between two blocks of a component, or within one: per vector, the rows of the others it links to."""
+        unit, size, block = _unit(group["vector"]), group["n"].to_numpy(), group["block"].to_numpy()
+        low, high = np.flatnonzero(block == group["low"].iloc[0]), np.flatnonzero(block == group["high"].iloc[0])
+        within = group["low"].iloc[0] == group["high"].iloc[0]
+        links = np.zeros(len(unit), np.int64)
+        for a in range(0, len(low), _BLOCK):
+            rows = low[a : a + _BLOCK]
+            for b in range(0, len(high), _BLOCK):
+                others = high[b : b + _BLOCK]
+                near = (unit[rows] @ unit[others].T >= least) & (rows[:, None] != others)
+                links[rows] += near @ size[others]
+                if not within:
+                    links[others] += size[rows] @ near
+        return pd.DataFrame({"node": group["node"], "links": links})
+
+    return count
 
 
 def similar_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", label: str = "label", least: float = 0.93) -> DataFrame:
@@ -118,7 +122,7 @@ def similar_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
     groups = rows.where("sound").groupBy("label", "vector").agg(F.min("key").alias("key"), F.count("*").alias("n"))
     groups = staged(groups.withColumn("node", F.monotonically_increasing_id()), "vectors")
 
-    found = [staged(spark.createDataFrame([], "node long, links long, root long"), "vectors")]
+    found = [staged(spark.createDataFrame([], "node long, root long"), "vectors")]
     # vectors of each dimension have a forest of their own
     for width, largest in groups.groupBy(F.size("vector").alias("width"), "label").count().groupBy("width").agg(F.max("count")).collect():
         part = groups.where(F.size("vector") == width)
@@ -129,19 +133,26 @@ def similar_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
         def place(frames: Iterator[pd.DataFrame], forest=forest) -> Iterator[pd.DataFrame]:
             for frame in frames:
                 row, leaf = forest.value.leaves(_unit(frame["vector"]))
-                member = pd.Series(leaf).groupby(row).agg(list)
-                yield frame.iloc[row].assign(leaf=leaf, leaves=member.loc[row].to_numpy())
+                yield frame.iloc[row].assign(leaf=leaf)
 
-        placed = part.select("node", "label", "n", "vector").mapInPandas(
-            place, part.select("node", "label", "n", "vector").schema.simpleString()[7:-1].replace(":", " ") + ", leaf long, leaves array<long>"
-        )
-        found.append(staged(placed.groupBy("label", "leaf").applyInPandas(_compare(least), "node long, links long, root long"), "vectors"))
+        part = part.select("node", "label", "vector")
+        placed = part.mapInPandas(place, part.withColumn("leaf", F.lit(0).cast("long")).schema)
+        found.append(staged(placed.groupBy("label", "leaf").applyInPandas(_ties(least), "node long, root long"), "vectors"))
 
     links = found[0]
     for more in found[1:]:
         links = links.union(more)
-    counts = links.groupBy("node").agg(F.sum("links").alias("links"))
-    tied = connected(links.select(F.col("node").alias("a"), F.col("root").alias("b"))).withColumnRenamed("component", "top")
+    tied = staged(connected(links.select(F.col("node").alias("a"), F.col("root").alias("b"))).withColumnRenamed("component", "top"), "vectors")
+    size = F.col("size")
+    sizes = tied.groupBy("top").agg(F.count("*").alias("size"))
+    blocks = F.greatest(F.least(F.ceil(size / BLOCK_ROWS), F.lit(16)), F.ceil(size / MOST_BLOCK_ROWS)).cast("int")
+    members = tied.join(sizes, "top").select("node", "top", blocks.alias("blocks")).join(groups.select("node", "n", "vector"), "node")
+    members = members.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    met = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "node", "top", "n", "vector", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    )
+    counts = staged(met.groupBy("top", "low", "high").applyInPandas(_count_links(least), "node long, links long"), "vectors")
+    counts = counts.groupBy("node").agg(F.sum("links").alias("links"))
     named = groups.join(counts, "node", "left").join(tied, "node", "left").withColumn("top", F.coalesce("top", "node"))
     smallest = named.groupBy("top").agg(F.min("key").alias("component_id"))
     named = staged(

@@ -128,6 +128,17 @@ def test_vectors_match_all_pairs(spark):
     assert all(got[k].n_links == 0 and got[k].component_id == k and got[k].kept for k, *_ in odd)
 
 
+def test_every_link_of_a_large_group_is_counted(spark):
+    rng = np.random.default_rng(3)
+    group = rng.standard_normal(32) + 0.15 * rng.standard_normal((3000, 32))
+    rows = np.concatenate([group, rng.standard_normal((3000, 32))])
+    df = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(rows)], "vec_id long, embedding array<double>, label int")
+    got = vectors.similar_vectors(df).toPandas().sort_values("vec_id")
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    assert got["n_links"].tolist() == ((unit @ unit.T >= 0.93).sum(axis=1) - 1).tolist()
+    assert (got["component_id"][:3000] == 0).all()
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # made-up personal data
     values = ["4539 1488 0343 6467", "4539148803436467", "1999-12-31", "10.0.255.1", "jo.doe@mail.example", "4539148803436468"]
