@@ -1,8 +1,9 @@
 """Passages of benchmark items in training documents, edited copies included.
 
-The rarest runs of words of each item are its seeds. Where a document has a seed,
-the words around it are aligned with the whole item by the Smith-Waterman method;
-the score is the share of the best possible one.
+All runs of three words of an item are its seeds, however often they occur. Where
+a document has a seed and enough words of the item around it, these are aligned
+with the whole item by the Smith-Waterman method; the score is the share of the
+best possible one.
 """
 
 from __future__ import annotations
@@ -11,14 +12,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.llm.common import rows_of, staged
 from lakeshore.llm.words import shingle_hashes, word_hashes
 
 SEED_WORDS = 3
-SEED_SHARE = 0.5  # the rarest half of an item's runs of words are its seeds
 LEAST_SCORE = 0.4
 _MATCH, _MISS, _GAP = 2, -1, 1
 _BITS = 1 << 22
@@ -83,16 +83,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", ite
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("key IS NOT NULL AND text IS NOT NULL")
     kind = rows.schema["key"].dataType.simpleString()
     spots = staged(rows.mapInPandas(spot, f"key {kind}, seed long, spot int"), "contamination")
-    counts = spots.groupBy("seed").agg(F.count("*").alias("n"))
-    order = Window.partitionBy("item").orderBy("n", "seed", "at")
-    seeds = (
-        grams.join(counts, "seed")  # a run that edits have broken everywhere is of no use
-        .withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= F.ceil(F.col("length") * SEED_SHARE))
-    )
     # where the item would start in the document, in steps of its own length
     step = F.floor((F.col("spot") - F.col("at")) / F.col("length")).cast("int")
-    near = staged(spots.join(seeds, "seed").select("key", "item", step.alias("step")).distinct(), "contamination")
+    near = staged(spots.join(grams, "seed").select("key", "item", step.alias("step")).distinct(), "contamination")
     near = staged(near.join(items, "item"), "contamination")
     whole = rows_of(rows, near.select("key").distinct())
 
@@ -103,7 +96,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", ite
                 size = len(words)
                 start = max(0, at * size - size // 4)
                 passage = hashes[start : (at + 2) * size + size // 4].view(np.int64)
-                found[name] = max(found.get(name, 0.0), alignment_score(np.asarray(words), passage))
+                if sum(map(set(passage.tolist()).__contains__, words.tolist())) / size >= least:  # the score cannot exceed this share
+                    found[name] = max(found.get(name, 0.0), alignment_score(np.asarray(words), passage))
         kept = [(left["key"].iloc[0], name, score) for name, score in found.items() if score >= least] if len(left) else []
         return pd.DataFrame(kept, columns=["key", "item", "score"])
 

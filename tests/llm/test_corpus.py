@@ -94,6 +94,14 @@ def test_edited_benchmark_copies_are_found(spark, texts, no_texts):
     assert contamination.contaminated(no_texts, bench).count() == 0
 
 
+def test_frequent_edited_copies_are_found(spark):
+    item = [f"word{i}" for i in range(40)]
+    edited = [w if i < 20 or i % 3 else f"other{i}" for i, w in enumerate(item)]
+    docs = spark.createDataFrame([(0, " ".join(item))] + [(i, " ".join(edited)) for i in range(1, 30)], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert {r.doc_id for r in contamination.contaminated(docs, bench).collect()} == set(range(30))
+
+
 def test_packing_is_gapless_and_whole(texts, no_texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = packing.pack(packing.tokenized_pieces(texts, path, length=64), capacity=64).toPandas()
