@@ -1,23 +1,28 @@
-"""Removal of lines that an earlier document already has in the same order.
+"""Removal of blocks of lines that an earlier document already has.
 
-Documents are paired over the lines they share: every repeated line leads from
-each document that has it to the first one, so a line in a million documents
-costs a million pairs, not their square. Each pair is aligned by patience diff,
-and the aligned common blocks are deleted from the later document.
+A block is a run of neighbouring lines of a least length in all, so verse, lists
+and code count as well as long lines. Each document is cut into the shortest such
+runs from and up to each of its lines; every common block is made up of them. A
+run goes from all documents but the first that has it, wherever it stands there,
+so the work grows with the number of lines, not with pairs of documents.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeshore.llm.common import rows_of, staged
+from lakeshore.llm.common import staged
+from lakeshore.llm.words import mix
 
 LEAST_CHARS = 20  # shorter common blocks are left alone
+_BASE = 0x9E3779B97F4A7C15
 
 
 def patience_matches(a: list[int], b: list[int]) -> list[tuple[int, int]]:
@@ -61,51 +66,56 @@ def patience_matches(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
-def common_block_lines(early: list[int], late: list[int], sizes: list[int], least: int = LEAST_CHARS) -> list[int]:
-    """Positions in ``late`` of aligned common blocks of ``least`` characters or more."""
-    removed, block, before = [], [], None
-    for pair in [*patience_matches(early, late), None]:
-        if block and (pair is None or pair != (before[0] + 1, before[1] + 1)):
-            if sum(sizes[j] for j in block) >= least:
-                removed += block
-            block = []
-        if pair:
-            block.append(pair[1])
-            before = pair
-    return removed
+def shortest_runs(lines: np.ndarray, sizes: np.ndarray, least: int = LEAST_CHARS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and stop of the shortest runs of ``least`` characters or more from each line on and back from each line."""
+    count, total = len(lines), np.concatenate([[0], np.cumsum(sizes)])
+    stops = np.searchsorted(total, total[:-1] + least)
+    starts = np.searchsorted(total, total[1:] - least, side="right") - 1
+    onward, back = np.flatnonzero(stops <= count), np.flatnonzero(starts >= 0)
+    spans = np.unique(np.concatenate([onward * (count + 1) + stops[onward], starts[back] * (count + 1) + back + 1]))
+    start, stop = np.divmod(spans, count + 1)
+    up, down = (np.cumprod(np.full(count + 1, base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 1 << 64)))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(lines.view(np.uint64)) * up[:-1])])
+    return mix((sums[stop] - sums[start]) * down[start] + (stop - start).astype(np.uint64)).view(np.int64), start, stop
 
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = LEAST_CHARS) -> DataFrame:
     """``docs`` with repeated blocks of lines taken out of the later documents; adds n_lines and n_removed.
 
-    Later means a larger key. The first document with a line always keeps it.
+    Later means a larger key. The first document with a block always keeps it.
     Texts are compared as they come in. A null text stays null with 0 lines;
     rows with a null key and rows that share a key are not compared with each
     other. Columns named n_lines or n_removed are replaced.
     """
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    lines = F.split("text", "\n", -1)
-    spots = rows.select("key", F.explode(lines).alias("line")).where(F.length("line") >= least).select("key", F.xxhash64("line").alias("line"))
-    spots = staged(spots.where("key IS NOT NULL").distinct(), "lines")
-    first = spots.groupBy("line").agg(F.min("key").alias("early"), F.max("key").alias("last")).where("early <> last")
-    pairs = staged(spots.join(first, "line").where("key <> early").select("early", F.col("key").alias("late")).distinct(), "lines")
-
-    wanted = pairs.select(F.col("early").alias("key")).union(pairs.select("late")).distinct()
-    listed = rows_of(rows, wanted).select(
-        "key", F.xxhash64("text").alias("text_hash"),
+    lines = F.split(text, "\n", -1)
+    listed = docs.where(F.col(key).isNotNull() & (F.length(text) >= least)).select(
+        F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"),
         F.transform(lines, lambda line: F.xxhash64(line)).alias("lines"), F.transform(lines, lambda line: F.length(line)).alias("sizes"),
     )
-    listed = staged(listed.dropDuplicates(["key", "text_hash"]), "lines")
+
+    def runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            found = [shortest_runs(np.asarray(a, np.int64), np.asarray(s, np.int64), least) for a, s in zip(frame["lines"], frame["sizes"])]
+            if found:
+                run, start, stop = (np.concatenate(x) for x in zip(*found))
+                each = frame[["key", "text_hash"]].iloc[np.repeat(np.arange(len(found)), [len(f[0]) for f in found])]
+                yield each.assign(run=run, start=start, stop=stop)
+
+    kind = listed.schema["key"].dataType.simpleString()
+    spots = staged(listed.mapInPandas(runs, f"key {kind}, text_hash long, run long, start int, stop int"), "lines")
+    first = spots.groupBy("run").agg(F.min("key").alias("early"), F.max("key").alias("last")).where("early <> last")
 
     @F.pandas_udf("array<int>")
-    def removed(early: pd.Series, late: pd.Series, sizes: pd.Series) -> pd.Series:
-        return pd.Series([common_block_lines(a.tolist(), b.tolist(), s.tolist(), least) for a, b, s in zip(early, late, sizes)])
+    def covered(starts: pd.Series, stops: pd.Series) -> pd.Series:
+        def lines_of(start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+            size = stop.max() + 1
+            return np.flatnonzero(np.cumsum(np.bincount(start, minlength=size) - np.bincount(stop, minlength=size)) > 0)
 
-    aligned = pairs.join(listed.select(F.col("key").alias("early"), F.col("lines").alias("early_lines")), "early").join(
-        listed.withColumnRenamed("key", "late"), "late"
-    )
-    gone = aligned.select("late", "text_hash", removed("early_lines", "lines", "sizes").alias("gone")).where(F.size("gone") > 0)
-    gone = staged(gone.groupBy("late", "text_hash").agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("_gone")), "lines")
+        return pd.Series([lines_of(a, b) for a, b in zip(starts, stops)])
+
+    gone = spots.join(first, "run").where("key <> early").groupBy(F.col("key").alias("late"), "text_hash")
+    gone = gone.agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
+    gone = staged(gone.select("late", "text_hash", covered("starts", "stops").alias("_gone")), "lines")
 
     columns = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
     marked = docs.select(*columns, F.xxhash64(text).alias("_text_hash"))

@@ -84,6 +84,14 @@ def test_repeated_lines_leave_the_later_document(spark, no_texts):
     assert lines.drop_repeated_lines(no_texts).count() == 0
 
 
+def test_repeated_lines_go_in_any_order_and_however_short(spark):
+    a, b = "the first long line of it", "a second line, also long"
+    verse = "\n".join(["so short", "are these", "", "lines", "of verse"])
+    rows = [(1, f"{a}\n{b}"), (2, f"{b}\n{a}\n{b}\nnew"), (3, verse), (4, f"own\n{verse}\nend"), (5, "so short\nlines")]
+    got = {r.doc_id: r.text for r in lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: "new", 3: verse, 4: "own\nend", 5: rows[4][1]}
+
+
 def test_edited_benchmark_copies_are_found(spark, texts, no_texts):
     item = "which of these seven rivers runs north through the old town before it meets the sea"
     edited = item.replace("seven", "eight").replace("old ", "")
