@@ -22,9 +22,9 @@ _ADDRESS = r"(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9
 _DATE = r"(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})"
 _PHONE = r"(?:(?:\+1[ .-]?)?\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}|(?:\+1[ .-])?[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}|\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,4}|[0-9]{3}-[0-9]{2}-[0-9]{4})"
 _SECRET = r"(?:AKIA[0-9A-Z]{16}|(?<=[=:]\s?[\"']?)(?<=(?i:password|passwd|secret|token|api_key)\s?[=:]\s?[\"']?)[A-Za-z0-9+/_-]{8,}+)"
-# A value never starts or ends inside a longer word or number. The cheapest tests come first.
+# A value never starts or ends inside a longer word or number, but a time may follow a date. The cheapest tests come first.
 PERSONAL = (
-    rf"(?<![A-Za-z0-9])(?:(?=[0-9+(])(?<![.+])(?:{_ADDRESS}(?!\.?[A-Za-z0-9])|(?:{_DATE}|{_CARD}|{_PHONE})(?![A-Za-z0-9]))"
+    rf"(?<![A-Za-z0-9])(?:(?=[0-9+(])(?<![.+])(?:{_ADDRESS}(?!\.?[A-Za-z0-9])|{_DATE}(?=T[0-9]{{2}})|(?:{_DATE}|{_CARD}|{_PHONE})(?![A-Za-z0-9]))"
     rf"|{_SECRET}(?![A-Za-z0-9])|(?<![._%+-]){_EMAIL})"
 )
 
@@ -109,14 +109,26 @@ def _card(value: Column, key: Column) -> Column:
     )
 
 
-def _date(value: Column, key: Column, pattern: str) -> Column:
-    """Null unless the value is a date of the range."""
-    day = F.datediff(F.try_to_timestamp(value, F.lit(pattern)).cast("date"), F.lit(FIRST_DAY).cast("date"))
-    moved = _permute_pair(
-        F.floor(day / YEARS_B), day % YEARS_B, (YEARS_A, YEARS_B), key,
-        lambda s: F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), (s["a"] * YEARS_B + s["b"]).cast("int")), pattern),
-    )
-    return F.when(day.between(0, YEARS_A * YEARS_B - 1), moved)
+def _date(value: Column, key: Column, pattern: str, after: int = 0) -> Column:
+    """Null unless the value is a date of the range.
+
+    A date later in its month than day ``after`` is permuted among such dates:
+    it is moved on until it meets one, which takes more than 64 moves practically never.
+    """
+    first = F.lit(FIRST_DAY).cast("date")
+    day = F.datediff(F.try_to_timestamp(value, F.lit(pattern)).cast("date"), first)
+
+    def move(day: Column) -> Column:
+        return _permute_pair(
+            F.floor(day / YEARS_B), day % YEARS_B, (YEARS_A, YEARS_B), key, lambda s: (s["a"] * YEARS_B + s["b"]).cast("int")
+        )
+
+    moved = move(day)
+    if after:
+        moved = F.aggregate(
+            F.sequence(F.lit(2), F.lit(64)), moved, lambda d, _: F.when(F.dayofmonth(F.date_add(first, d)) > after, d).otherwise(move(d))
+        )
+    return F.when(day.between(0, YEARS_A * YEARS_B - 1), F.date_format(F.date_add(first, moved), pattern))
 
 
 def _address(value: Column, key: Column) -> Column:
@@ -137,7 +149,9 @@ def pseudonym(value: Column, key: Column) -> Column:
         .when(value.rlike(f"^{_ADDRESS}$"), _address(value, key))
         .when(value.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.coalesce(_date(value, key, "yyyy-MM-dd"), value))
         .when(value.rlike(r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$"), F.coalesce(_date(value, key, "dd.MM.yyyy"), value))
-        .when(value.rlike("^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.coalesce(_date(value, key, "MM/dd/yyyy"), value))
+        .when(value.rlike("^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.coalesce(
+            _date(value, key, "MM/dd/yyyy"), _date(value, key, "dd/MM/yyyy", after=12), value  # day first only where month first is not valid
+        ))
         .when(value.rlike(f"^{_CARD}$"), F.when(_luhn_sum(digits, 0) % 10 == 0, _card(value, key)).otherwise(value))
         .otherwise(permute_text(value, key))
     )

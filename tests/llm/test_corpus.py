@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -168,6 +169,16 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert np.datetime64(found[2]) and found[4].endswith("@mail.example") and got[9].text is None and got[10].text == ""
 
 
+def test_dates_with_the_day_first_or_a_time_are_replaced(spark):
+    # made-up dates
+    values = [f"{d}/{m:02}/2023" for d in range(13, 29) for m in range(1, 13)] + ["2024-05-01T12:00", "31/02/2023"]
+    df = spark.createDataFrame([(i, f"on {v}.") for i, v in enumerate(values)], "doc_id long, text string")
+    got = [r.text[3:-1] for r in pseudonyms.pseudonymise(df, F.lit("key")).orderBy("doc_id").collect()]
+    assert len(set(got)) == len(values) and got[-1] == values[-1]
+    assert all(a != b and int(b[:2]) > 12 and datetime.strptime(b, "%d/%m/%Y") for a, b in zip(values[:-2], got))
+    assert got[-2][10:] == "T12:00" and got[-2] != values[-2] and np.datetime64(got[-2])
+
+
 def test_languages_and_toxicity_are_learned(spark, mid_dir):
     docs, labels = (spark.read.parquet(f"{mid_dir}/{t}.parquet") for t in ("documents", "labels"))
     held = language.held_out(F.col("doc_id"))
