@@ -48,14 +48,14 @@ def letter_grams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 def fit_profiles(docs: DataFrame, text: str = "text", lang: str = "lang", fit_rows: int = FIT_ROWS) -> pd.DataFrame:
     """Learn one profile per language: columns lang, gram, place (0 is the most frequent).
 
-    Rows without a text or language are left out. About ``fit_rows`` documents
-    of each language are used, picked by a hash of their text; every language
-    with fewer is used whole.
+    Rows without a text or language are left out, and equal texts of a language
+    count once. About ``fit_rows`` texts of each language are used, picked by a
+    hash; every language with fewer is used whole.
     """
     rows = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang IS NOT NULL AND text IS NOT NULL")
-    shares = rows.groupBy("lang").count().select("lang", (F.lit(float(fit_rows)) / F.col("count")).alias("share"))
+    shares = rows.groupBy("lang").agg((F.lit(float(fit_rows)) / F.count_distinct(F.xxhash64("text"))).alias("share"))
     draw = F.pmod(F.xxhash64("text", F.lit("profile")), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = rows.join(shares, "lang").where(draw < F.col("share")).select("lang", "text")
+    sample = rows.join(shares, "lang").where(draw < F.col("share")).select("lang", "text").distinct()
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

@@ -193,6 +193,13 @@ def test_languages_and_toxicity_are_learned(spark, mid_dir):
     assert toxicity.score_toxicity(odd, model).where("distance = 0").count() == 3
 
 
+def test_repeated_texts_do_not_change_language_profiles(spark):
+    texts = [("xx", f"some text {w}") for w in ("one", "two", "three")] + [("yy", "quelque texte")]
+    once, often = (spark.createDataFrame(texts * n, "lang string, text string") for n in (1, 100))
+    few = language.fit_profiles(often, fit_rows=4).sort_values(["lang", "place"], ignore_index=True)
+    assert few.equals(language.fit_profiles(once, fit_rows=4).sort_values(["lang", "place"], ignore_index=True)) and set(few["lang"]) == {"xx", "yy"}
+
+
 def test_components_of_a_chain(spark):
     links = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     assert {r.component for r in connected(links).collect()} == {0} and connected(links).count() == 60
