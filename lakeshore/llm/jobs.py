@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import contamination, language, lines, packing, pseudonyms, sharding, similarity, substrings, toxicity, vectors
+from lakeshore.llm import contamination, language, lines, packing, periods, pieces, pseudonyms, sharding, similarity, substrings, toxicity, vectors
 from lakeshore.operators.privacy import mask_key
 from lakeshore.sources.tables import read_table
 
@@ -88,3 +88,35 @@ def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> Da
     """What is left of every document without the 50-byte strings of earlier ones: sizes and a digest."""
     kept = substrings.drop_repeated_strings(read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Number and digest of every document's SentencePiece tokens, and the digest of the text they decode to.
+
+    ``model`` is a model file; by default ``piece_bpe_32k.model`` in the folder TOKENIZER_DIR names.
+    """
+    model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = pieces.encode_pieces(read_table(spark, data_dir, "documents"), model, keep=["doc_id"])
+    return found.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """Periodic runs of words per document: their number, the longest one, and digests of the runs and of the text without repeats."""
+    found = periods.collapse_runs(docs, keep=["doc_id"])
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    listed = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return found.withColumn("_longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("_longest.col2")).alias("start"),
+        F.col("_longest.length").alias("length"),
+        (-F.col("_longest.col3")).alias("period"),
+        F.expr("1000 * _longest.length div -_longest.col3").alias("exponent_milli"),
+        F.sha2(F.concat_ws("", F.transform(listed, lambda r: F.concat(r, F.lit("\n")))), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
