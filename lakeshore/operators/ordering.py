@@ -3,18 +3,14 @@
 An unpartitioned window (``row_number() over (order by ...)``) sorts the
 whole input in a single task. Here the rows are range-partitioned on the
 sort key and sorted within each partition; that layout is checkpointed to
-the shared folder so that positions stay fixed if a task is retried; each
-row's position inside its partition comes from the partition-local counter
-of ``monotonically_increasing_id``; and a small table of per-partition row
-counts (one row per partition, so its size is bounded by the partition
-count, not the data) turns local positions into global ones.
+the shared folder so that positions stay fixed if a task is retried. What
+stands before each partition is summed up in a table with one row per
+partition, which is joined back to the rows.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeshore.session import shared_dir
@@ -22,6 +18,22 @@ from lakeshore.session import shared_dir
 _LOCAL_BITS = 33  # monotonically_increasing_id = partition index << 33 | position in partition
 
 
+def _sorted_parts(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
+    """Rows range-partitioned and sorted on ``order``, fixed in the shared folder, with their partition ``_pid``."""
+    shared_dir(df.sparkSession)  # checkpoints go to the shared folder
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    return laid_out.withColumn("_pid", F.spark_partition_id())
+
+
+def _with_offset(parts: DataFrame, amount: Column) -> DataFrame:
+    """Add ``_offset``: the total ``amount`` of all earlier partitions. The joined table has one row per partition."""
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    totals = parts.groupBy("_pid").agg(amount.alias("_amount"))
+    offsets = totals.select("_pid", F.coalesce(F.sum("_amount").over(earlier), F.lit(0)).cast("long").alias("_offset"))
+    return parts.join(F.broadcast(offsets), "_pid")
+
+
 def global_row_number(
     df: DataFrame, order: list[Column], name: str = "row_number", partitions: int | None = None
 ) -> DataFrame:
@@ -29,25 +41,9 @@ def global_row_number(
 
     Rows that tie on ``order`` get distinct, arbitrary consecutive numbers.
     """
-    spark = df.sparkSession
-    shared_dir(spark)  # checkpoints go to the shared folder
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
-    pid = F.spark_partition_id()
-    tagged = laid_out.withColumn("_pid", pid).withColumn(
-        "_pos", F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), _LOCAL_BITS)
-    )
-    counts = dict(
-        (row["_pid"], row["count"]) for row in laid_out.groupBy(pid.alias("_pid")).count().collect()
-    )
-    pids = sorted(counts)
-    starts = [0, *accumulate(counts[p] for p in pids)][:-1]
-    if pids:
-        offset_map = F.create_map(*[x for p, s in zip(pids, starts) for x in (F.lit(p), F.lit(s))])
-        offset = F.element_at(offset_map, F.col("_pid"))
-    else:
-        offset = F.lit(0)
-    return tagged.withColumn(name, (offset + F.col("_pos") + F.lit(1)).cast("long")).drop("_pid", "_pos")
+    parts = _sorted_parts(df, order, partitions).withColumn("_pos", F.monotonically_increasing_id())
+    position = F.col("_pos") - F.shiftleft(F.col("_pid").cast("long"), _LOCAL_BITS)
+    return _with_offset(parts, F.count("*")).select(*df.columns, (F.col("_offset") + position + 1).cast("long").alias(name))
 
 
 def rank_by(
@@ -56,14 +52,13 @@ def rank_by(
     """Add ``name``: 1 + the number of rows with a strictly better ``value``.
 
     Equal values share a rank and the next rank is skipped (1, 1, 3). Nulls
-    rank after every value and share one rank. The rank of a value is the
-    smallest global position among its rows; that minimum is a map-side
-    combined aggregate, so a value shared by many rows costs little.
+    rank after every value and share one rank. Only the distinct values are
+    ordered, each with its number of rows, so a value that many rows share
+    never gathers them in one task.
     """
-    key = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
-    numbered = global_row_number(df, [key], "_rn", partitions)
-    firsts = numbered.groupBy(F.col(value).alias("_value")).agg(F.min("_rn").alias(name))
-    return (
-        numbered.join(firsts, numbered[value].eqNullSafe(firsts["_value"]), "inner")
-        .drop("_value", "_rn")
-    )
+    key = F.col("_value").desc_nulls_last() if descending else F.col("_value").asc_nulls_last()
+    values = df.groupBy(F.col(value).alias("_value")).agg(F.count("*").alias("_rows"))
+    parts = _with_offset(_sorted_parts(values, [key], partitions), F.sum("_rows"))
+    better = Window.partitionBy("_pid").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = parts.select("_value", (F.col("_offset") + F.coalesce(F.sum("_rows").over(better), F.lit(0)) + 1).cast("long").alias(name))
+    return df.join(ranks, df[value].eqNullSafe(ranks["_value"])).drop("_value")
