@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.functions.ddl import ddl_columns
-from lakeshore.functions.timefmt import as_date, as_instant, instant_lit, on_or_before_day
+from lakeshore.functions.timefmt import as_date, as_instant, date_lit, instant_lit, on_or_before_day
 from lakeshore.operators import warehouse as wh
 from lakeshore.operators.orders import enrich_orders
 from lakeshore.operators.revenue import revenue_by_category, revenue_by_customer
 from lakeshore.operators.snapshot import EXTRACT_KEYS, snapshot
 from lakeshore.plans.common import RUN_DATE, enriched
 from lakeshore.session import run_dir, use_platform_settings
-from lakeshore.sources import lake
+from lakeshore.sources import database, lake
 from lakeshore.sources.tables import read_if_present, read_table
 
 SOURCES = ("customers", "products", "shop_orders")
@@ -93,6 +93,42 @@ def lake_snapshot(spark: SparkSession, data_dir: str, as_of=RUN_DATE, lake_dir:
     )
 
 
+def full_extract(
+    spark: SparkSession,
+    data_dir: str,
+    as_of=RUN_DATE,
+    lake_dir: str | None = None,
+    ranges: int = 8,
+    url: str | None = None,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Pull the three source tables whole, in parallel id ranges, and land them as the day's snapshot.
+
+    ``url`` names the database connection; without one the tables in
+    ``data_dir`` stand in for it. Every row lands as it is, repeated rows
+    included. Reports rows and distinct ids of what was landed, read back.
+    """
+    use_platform_settings(spark)
+    lake_dir = lake_dir or run_dir(spark, "lake")
+    found = []
+    for table in SOURCES:
+        key = EXTRACT_KEYS[table]
+        lake.write_day(database.whole_table(spark, table, key, ranges, url, properties, data_dir), lake_dir, table, as_of)
+        found.append(
+            lake.read_day(spark, lake_dir, table, as_of).agg(
+                F.lit(table).alias("table_name"), date_lit(as_of).alias("snapshot_date"), F.count("*").alias("rows"), F.count_distinct(key).alias("ids")
+            )
+        )
+    return found[0].unionAll(found[1]).unionAll(found[2])
+
+
+FULL_EXTRACT_SQL = """
+SELECT 'customers' AS table_name, DATE '2024-07-01' AS snapshot_date, count(*) AS rows, count(DISTINCT customer_id) AS ids FROM customers
+UNION ALL SELECT 'products', DATE '2024-07-01', count(*), count(DISTINCT product_id) FROM products
+UNION ALL SELECT 'shop_orders', DATE '2024-07-01', count(*), count(DISTINCT order_id) FROM shop_orders
+"""
+
+
 def refuse_empty_snapshots(spark: SparkSession, data_dir: str, as_of) -> None:
     """Fail, naming every source table with no rows extracted on or before ``as_of``."""
     empty = [
@@ -164,29 +200,32 @@ def star_refresh(
 
     The tables are written to a new snapshot folder; only after all three
     are complete is a publication record appended, so readers see the old or
-    the new snapshot, never a mix. With ``require_complete_keys`` an enriched
-    order with a null natural-key part aborts before anything is written.
+    the new snapshot, never a mix. Enriched orders with a null natural-key part
+    are set aside with their count in the snapshot's ``set_aside`` folder; with
+    ``require_complete_keys`` they abort the job before anything is written.
     """
     star_dir = star_dir or run_dir(spark, "star")
-    rows = enriched(spark, data_dir, as_of)
+    rows, parts = enriched(spark, data_dir, as_of), ["customer_name", "country", "product_name", "category"]
     if require_complete_keys:
-        wh.require_complete(rows, ["customer_name", "country", "product_name", "category"])
+        wh.require_complete(rows, parts)
     previous = latest_star(spark, star_dir)
     if previous is None:
         dim_c, dim_p = wh.empty_dimension(spark, "customer"), wh.empty_dimension(spark, "product")
     else:
         dim_c = spark.read.parquet(f"{previous[0]}/dim_customer")
         dim_p = spark.read.parquet(f"{previous[0]}/dim_product")
-    new_c = wh.append_members(rows, dim_c, "customer", False)
-    new_p = wh.append_members(rows, dim_p, "product", False)
     snap = f"{star_dir}/snapshot={uuid.uuid4().hex}"
+    complete = wh.set_aside_incomplete(rows, parts, f"{snap}/set_aside")
+    stored = spark.read.schema(WAREHOUSE_DDL["orders_enriched"]).parquet(f"{snap}/set_aside/rows")  # all orders, read once from the sources
+    new_c = wh.append_members(stored, dim_c, "customer", False)
+    new_p = wh.append_members(stored, dim_p, "product", False)
     counts = []
     for name, df in (("dim_customer", new_c), ("dim_product", new_p)):
         obs = Observation(f"star_{name}")
         _typed(df, WAREHOUSE_DDL[name]).observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(f"{snap}/{name}")
         counts.append((name, int(obs.get["rows"])))
     fact = wh.fact_orders(
-        rows, spark.read.parquet(f"{snap}/dim_customer"), spark.read.parquet(f"{snap}/dim_product")
+        complete, spark.read.parquet(f"{snap}/dim_customer"), spark.read.parquet(f"{snap}/dim_product")
     )
     obs = Observation("star_fact")
     _typed(fact, WAREHOUSE_DDL["fact_orders"]).observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(

@@ -97,15 +97,23 @@ def star_facts(enriched: DataFrame) -> DataFrame:
     )
 
 
+def _with_both_sides(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Orders joined to their customer and product; one busy customer's orders can be split, as in ``enrich_orders``."""
+    spread = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return orders.join(_customer_side(customers).repartition(spread), "customer_id").join(
+        _product_side(products).repartition(spread), "product_id"
+    )
+
+
 def day_text(c: Column) -> Column:
     return F.date_format(c, "yyyy-MM-dd")
 
 
 def order_details(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Every order with a known customer and product, cancelled included, day as text."""
+    """Every order with a known customer and product, cancelled included, day as text, by original time and id."""
     return (
-        orders.join(_customer_side(customers), "customer_id", "inner")
-        .join(_product_side(products), "product_id", "inner")
+        _with_both_sides(orders, customers, products)
+        .orderBy(F.col("order_date").asc_nulls_first(), F.col("order_id").asc_nulls_first())
         .select(
             "order_id",
             F.col("customer_name").alias("customer"),
@@ -117,16 +125,13 @@ def order_details(orders: DataFrame, customers: DataFrame, products: DataFrame)
             "status",
             day_text(F.col("order_date")).alias("order_date"),
         )
-        .orderBy(F.col("order_date").asc_nulls_first(), F.col("order_id").asc_nulls_first())
     )
 
 
 def open_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Pending or shipped orders with the customer's email, for follow-up."""
     return (
-        orders.where(F.col("status").isin("pending", "shipped"))
-        .join(_customer_side(customers), "customer_id", "inner")
-        .join(_product_side(products), "product_id", "inner")
+        _with_both_sides(orders.where(F.col("status").isin("pending", "shipped")), customers, products)
         .select(
             "order_id",
             F.col("customer_name").alias("customer"),

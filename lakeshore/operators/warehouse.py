@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lakeshore.functions.money import avg_money
@@ -33,6 +33,21 @@ def require_complete(enriched: DataFrame, columns: list[str]) -> None:
         raise IncompleteKeyError(f"rows with a null in {', '.join(columns)} cannot be dimension members")
 
 
+def set_aside_incomplete(enriched: DataFrame, columns: list[str], out: str) -> DataFrame:
+    """Write the rows once to ``out``, those with a null in ``columns`` apart from the others; returns the complete ones.
+
+    ``rows/complete=false`` below ``out`` holds the rows set aside, ``count`` their number.
+    """
+    spark, seen = enriched.sparkSession, Observation()
+    complete = reduce(lambda x, y: x & y, [F.col(c).isNotNull() for c in columns])
+    enriched.withColumn("complete", complete).observe(seen, F.count_if(~F.col("complete")).alias("set_aside")).write.partitionBy(
+        "complete"
+    ).parquet(f"{out}/rows")
+    spark.createDataFrame([(seen.get["set_aside"],)], "set_aside bigint").write.parquet(f"{out}/count")
+    stored = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in enriched.schema)
+    return spark.read.schema(f"{stored}, complete boolean").parquet(f"{out}/rows").where("complete").drop("complete")
+
+
 def append_members(enriched: DataFrame, existing: DataFrame, kind: str, require_complete_keys: bool = True) -> DataFrame:
     """Existing dimension rows unchanged plus one row per unseen natural key.
 

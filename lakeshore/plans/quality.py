@@ -198,17 +198,15 @@ class BatchRefused(RuntimeError):
 
 
 def admit_batches(batches: DataFrame, staging_path: str, quarantine_path: str, raise_on_refusal: bool = True) -> DataFrame:
-    """Validate every batch first, then stage the accepted ones and quarantine the refused ones whole.
+    """Validate every batch first, then stage the accepted ones unchanged and quarantine the refused ones whole.
 
     The verdicts (one row per batch) are materialised before any write.
     Refused batches' rows go to the quarantine with their failed rules and are
     never staged; a run that refuses every batch writes nothing to staging.
     Returns the verdicts, or raises one error naming every failed rule.
     """
-    from lakeshore.plans.loads import load_staging
-
     verdicts = batch_verdicts(batches).checkpoint(eager=True)
-    accepted = batches.join(verdicts.where("accepted").select("batch_id"), "batch_id", "left_semi")
+    accepted = batches.join(verdicts.where("accepted").select("batch_id"), "batch_id", "left_semi").select(batches.columns)
     refused = batches.join(verdicts.where(~F.col("accepted")).select("batch_id", "failed_rules"), "batch_id")
     summary = verdicts.agg(
         F.count_if("accepted").alias("accepted"),
@@ -216,7 +214,7 @@ def admit_batches(batches: DataFrame, staging_path: str, quarantine_path: str, r
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("failed_rules")))).alias("rules"),
     ).first()
     if summary.accepted > 0:
-        load_staging(accepted, staging_path)
+        accepted.write.mode("overwrite").parquet(staging_path)
     if summary.refused > 0:
         refused.write.mode("overwrite").parquet(quarantine_path)
         if raise_on_refusal:

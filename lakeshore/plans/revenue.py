@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lakeshore.functions.timefmt import as_date, date_lit
 from lakeshore.operators import revenue as ops
+from lakeshore.operators.versions import category_revenue_by_day
 from lakeshore.plans.common import (
     ENRICHED_CTE,
     FACTS_CTE,
@@ -15,6 +18,8 @@ from lakeshore.plans.common import (
     facts,
     sql_avg_cents,
 )
+from lakeshore.session import run_dir, use_platform_settings
+from lakeshore.sources.tables import read_if_present, read_table
 
 
 def revenue_by_customer(spark: SparkSession, data_dir: str, as_of=RUN_DATE) -> DataFrame:
@@ -252,3 +257,44 @@ SELECT cal.day, CAST(coalesce(d.orders, 0) AS BIGINT) AS orders,
        CAST(coalesce(d.customers, 0) AS BIGINT) AS customers
 FROM cal LEFT JOIN d ON cal.day = d.day
 """
+
+
+def revenue_backfill(spark: SparkSession, data_dir: str, first="2024-01-01", last=RUN_DATE, history_dir: str | None = None) -> DataFrame:
+    """The history of category revenue, with every run date from ``first`` to ``last`` that it lacked.
+
+    Each added day shows what had been extracted by then, as the daily summary
+    would have. All days come from one sweep over the extracts. Stored days stay
+    as they are, and a rerun adds nothing.
+    """
+    use_platform_settings(spark)
+    history_dir = history_dir or run_dir(spark, "revenue_history")
+    stored = read_if_present(spark, history_dir)
+    known = [] if stored is None else [r[0] for r in stored.select(F.col("as_of_date").cast("date")).distinct().collect()]  # one value a day
+    days = spark.range(1).select(F.explode(F.sequence(date_lit(first), date_lit(last))).alias("day"))
+    missing = [r.day for r in days.collect() if r.day not in set(known)]
+    if missing:
+        rows = category_revenue_by_day(
+            read_table(spark, data_dir, "shop_orders"), read_table(spark, data_dir, "products"), missing[0], missing[-1]
+        )
+        added = rows.where(~F.col("as_of_date").isin([as_date(d) for d in known])) if known else rows
+        # one file a day; only the folders of the added days are written, so a run that failed half-way can be repeated
+        added.repartition("as_of_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("as_of_date").parquet(history_dir)
+    history = spark.read.schema(REVENUE_HISTORY).parquet(history_dir)
+    return history.select("as_of_date", "category", "order_count", "total_revenue", "avg_order_value")
+
+
+REVENUE_HISTORY = "category string, order_count bigint, total_revenue decimal(20,2), avg_order_value decimal(14,2), as_of_date date"
+
+REVENUE_BACKFILL_SQL = f"""
+WITH days AS (SELECT CAST(unnest(generate_series(DATE '2024-01-01', DATE '2024-07-01', INTERVAL 1 DAY)) AS DATE) AS day),
+o AS (SELECT day, arg_max(struct_pack(a := total_amount), extracted_at).a AS total_amount,
+             arg_max(struct_pack(s := status), extracted_at).s AS status,
+             arg_max(struct_pack(p := product_id), extracted_at).p AS product
+      FROM shop_orders JOIN days ON CAST(extracted_at AS DATE) <= day GROUP BY day, order_id),
+p AS (SELECT day, product_id, arg_max(struct_pack(c := category), extracted_at).c AS category
+      FROM products JOIN days ON CAST(extracted_at AS DATE) <= day GROUP BY day, product_id)
+SELECT o.day AS as_of_date, category, count(*) AS order_count, CAST(sum(total_amount) AS DECIMAL(20,2)) AS total_revenue,
+       {sql_avg_cents('sum(total_amount)', 'count(total_amount)')} AS avg_order_value
+FROM o LEFT JOIN p ON o.day = p.day AND o.product = p.product_id
+WHERE status <> 'cancelled' GROUP BY o.day, category
+"""

@@ -7,11 +7,16 @@ checkpoints beside the output, and return the output read back.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.functions.timefmt import instant_lit
-from lakeshore.session import run_dir, use_platform_settings
+from lakeshore.functions.timefmt import as_date, as_instant, date_lit, instant_lit
+from lakeshore.operators.anomalies import far_from_past
+from lakeshore.plans.cache import kv_category
+from lakeshore.session import run_dir, shared_dir, use_platform_settings
 from lakeshore.sources.tables import read_table
 from lakeshore.sources.topic import read_topic
 from lakeshore.streaming import jobs, sensor
@@ -95,6 +100,15 @@ def recent_mean(spark: SparkSession, data_dir: str, now="2024-06-08T00:00:00Z")
     return recent.groupBy("sensor_id").agg(F.avg("temperature").alias("avg_temperature"))
 
 
+def sensor_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored temperatures that stand far out from the same sensor's previous 24 hours, with the usual temperature."""
+    points = sensor.last_written(sensor.point_candidates(_batch(spark, data_dir))).where("temperature IS NOT NULL")
+    shared_dir(spark)
+    # decoded once, for the sums of whole hours and for the points themselves
+    stored = points.select("sensor_id", "location", "time", "temperature").checkpoint()
+    return far_from_past(stored, "sensor_id", "time", "temperature").withColumnRenamed("usual", "usual_temperature")
+
+
 def hourly_mean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Streaming hourly mean temperature per sensor, leaving out readings over an hour late."""
     out = out_dir or run_dir(spark, "hourly_mean")
@@ -102,11 +116,14 @@ def hourly_mean(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return jobs.read_hourly(spark, f"{out}/hourly")
 
 
-def stream_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Readings with redelivered copies (within ten minutes) dropped, state bounded by a watermark."""
+def stream_dedup(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Readings without redelivered copies (up to ten minutes after the first), in whatever order their files arrive."""
     out = out_dir or run_dir(spark, "stream_dedup")
-    _check(jobs.await_all({"dedup": jobs.start_dedup(_stream(spark, data_dir), f"{out}/unique", f"{out}/_checkpoint")}))
-    return spark.read.schema(sensor.READING_SCHEMA).parquet(f"{out}/unique")
+    stream = _stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger)
+    _check(jobs.await_all({"dedup": jobs.start_dedup(stream, f"{out}/readings", f"{out}/_checkpoint")}))
+    return jobs.read_unique(spark, f"{out}/readings")
 
 
 def stream_drain(
@@ -165,39 +182,59 @@ def temperature_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: i
     return agg.select("location", "day", "readings", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"))
 
 
-def retain(df: DataFrame, ts_col: str, cutoff) -> DataFrame:
-    """Rows whose ``ts_col`` is at or after ``cutoff``."""
-    return df.where(F.col(ts_col) >= cutoff)
+class DatedStore:
+    """Tables of one run, with a partition per day of a time column, from which expired rows are removed."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.name = "store_" + uuid.uuid4().hex
+        spark.sql(f"CREATE DATABASE {self.name} LOCATION '{folder}'")
+
+    def add(self, table: str, rows: DataFrame, time: str) -> str:
+        """Store rows under the day of ``time``; returns the table's full name."""
+        name = f"{self.name}.{table}"
+        rows.withColumn("stored_day", F.to_date(time)).write.partitionBy("stored_day").saveAsTable(name)
+        return name
+
+    def expire(self, name: str, time: str, cutoff: dt.datetime) -> None:
+        """Remove the rows with a ``time`` before ``cutoff``.
+
+        Days that ended before it are dropped whole, without reading them; only
+        its own day is written anew. Files of later days are not touched.
+        """
+        day, moment = as_date(cutoff), instant_lit(cutoff)
+        days = self.spark.sql(f"SHOW PARTITIONS {name}").select(F.split("partition", "=")[1].alias("day"))
+        expired = [r.day for r in days.where((F.col("day").try_cast("date") < date_lit(day))).collect()]  # one value a day
+        if expired:
+            self.spark.sql(f"ALTER TABLE {name} DROP " + ", ".join(f"PARTITION (stored_day = DATE '{d}')" for d in expired))
+        last = self.spark.table(name).where(F.col("stored_day") == date_lit(day))
+        if last.where(F.col(time) < moment).isEmpty():
+            return
+        kept = last.where(F.col(time) >= moment).drop("stored_day").checkpoint()
+        kept.createOrReplaceTempView("_kept")
+        self.spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (stored_day = DATE '{day}') SELECT * FROM _kept")
 
 
 def retention(
-    spark: SparkSession, data_dir: str, now="2024-06-09T00:00:00Z", out_dir: str | None = None, cache_dir: str | None = None
+    spark: SparkSession, data_dir: str, now="2024-06-09T00:00:00Z", cache_written="2024-06-07T12:00:00Z", out_dir: str | None = None
 ) -> DataFrame:
-    """Expire documents, metric samples and cache rows past their time to live.
+    """Store documents, metric samples and cache rows, then remove what is past its time to live; the documents left.
 
-    Documents and metric samples keep 7 days; cache rows (when ``cache_dir``
-    names a cache table) keep until their expiry. Each store is rewritten as a new version without the expired rows;
-    whole expired date partitions are skipped by partition pruning.
+    Documents and metric samples live for 7 days, by reading time and sample
+    time; cache rows until they expire.
     """
     use_platform_settings(spark)
-    out = out_dir or run_dir(spark, "retention")
-    end = instant_lit(now)
-    cutoff = end - F.expr("INTERVAL 7 DAYS")
-    documents = sensor.readings(_batch(spark, data_dir)).withColumn("reading_date", F.to_date("reading_ts"))
-    documents.write.mode("overwrite").partitionBy("reading_date").parquet(f"{out}/documents")
-    stored = spark.read.schema(DOCUMENT_SCHEMA).parquet(f"{out}/documents")
-    kept = retain(stored.where(F.col("reading_date") >= F.to_date(cutoff)), "reading_ts", cutoff)
-    kept.write.mode("overwrite").partitionBy("reading_date").parquet(f"{out}/documents_retained")
-    samples = read_table(spark, data_dir, "metric_samples")
-    retain(samples, "ts", cutoff).write.mode("overwrite").parquet(f"{out}/metric_samples_retained")
-    if cache_dir is not None:
-        expire_cache(spark.read.parquet(cache_dir), now).write.mode("overwrite").parquet(f"{out}/cache_retained")
-    return spark.read.schema(DOCUMENT_SCHEMA).parquet(f"{out}/documents_retained").select(*sensor.READING_COLUMNS)
-
-
-def expire_cache(cache_rows: DataFrame, now) -> DataFrame:
-    """Cache rows still live at ``now`` (expires_at later than it)."""
-    return cache_rows.where(F.col("expires_at") > instant_lit(now))
+    shared_dir(spark)
+    store = DatedStore(spark, out_dir or run_dir(spark, "retention"))
+    end = as_instant(now)
+    week_ago = end - dt.timedelta(days=7)
+    documents = store.add("documents", sensor.readings(_batch(spark, data_dir)), "reading_ts")
+    samples = store.add("metric_samples", read_table(spark, data_dir, "metric_samples"), "ts")
+    cached = store.add("cache", kv_category(spark, data_dir, written_at=cache_written), "expires_at")
+    store.expire(documents, "reading_ts", week_ago)
+    store.expire(samples, "ts", week_ago)
+    store.expire(cached, "expires_at", end + dt.timedelta(microseconds=1))  # a row lives until just before it expires
+    return spark.table(documents).select(*sensor.READING_COLUMNS)
 
 
 # Reference SQL (DuckDB) for the sensor jobs whose results can be stated exactly.
@@ -244,6 +281,13 @@ points AS (
 
 POINT_SINK_SQL = f"WITH {READINGS_CTE}, {POINTS_CTE} SELECT * FROM points"
 
+SENSOR_ANOMALIES_SQL = f"""WITH {READINGS_CTE}, {POINTS_CTE}
+SELECT sensor_id, location, time, temperature, usual_temperature FROM (
+  SELECT *, avg(temperature) OVER past AS usual_temperature, stddev_pop(temperature) OVER past AS s, count(*) OVER past AS n
+  FROM points WHERE temperature IS NOT NULL
+  WINDOW past AS (PARTITION BY sensor_id ORDER BY epoch(time) RANGE BETWEEN 86400 PRECEDING AND 1 PRECEDING))
+WHERE n >= 10 AND abs(temperature - usual_temperature) > 3 * s + 0.01"""
+
 RECENT_MEAN_SQL = f"""WITH {READINGS_CTE}, {POINTS_CTE}
 SELECT sensor_id, avg(temperature) AS avg_temperature FROM points
 WHERE time >= TIMESTAMPTZ '2024-06-07 23:00:00+00' AND time < TIMESTAMPTZ '2024-06-08 00:00:00+00'

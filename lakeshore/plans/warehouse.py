@@ -7,36 +7,40 @@ from pyspark.sql import functions as F
 
 from lakeshore.operators import warehouse as wh
 from lakeshore.operators.orders import staging_orders
+from lakeshore.operators.reconcile import differing_rows
 from lakeshore.plans.common import ENRICHED_CTE, RUN_DATE, SNAPSHOT_CTES, enriched, sql_avg_cents
-from lakeshore.session import shared_dir
+from lakeshore.session import run_dir, shared_dir
 
 
-def _dimension_append(spark, data_dir, kind, existing, as_of, require_complete_keys):
-    rows = enriched(spark, data_dir, as_of)
+def _dimension_append(spark, data_dir, kind, existing, as_of, require_complete_keys, aside_dir):
+    rows, parts = enriched(spark, data_dir, as_of), list(wh.DIMENSIONS[kind][1:])
+    if require_complete_keys:
+        wh.require_complete(rows, parts)
+    rows = wh.set_aside_incomplete(rows.select("order_id", *parts), parts, aside_dir or run_dir(spark, f"dim_{kind}_append"))
     base = existing if existing is not None else wh.empty_dimension(spark, kind)
-    return wh.append_members(rows, base, kind, require_complete_keys)
+    return wh.append_members(rows, base, kind, False)
 
 
 def dim_customer_append(
     spark: SparkSession, data_dir: str, existing: DataFrame | None = None, as_of=RUN_DATE,
-    require_complete_keys: bool = False,
+    require_complete_keys: bool = False, aside_dir: str | None = None,
 ) -> DataFrame:
     """Customer dimension after appending unseen (customer_name, country) pairs with new keys.
 
     Existing keys never change and a rerun adds nothing. With
     ``require_complete_keys`` an enriched order with a null name or country
-    aborts the append; by default such orders are left out, since they
-    cannot become members.
+    aborts the append; by default such orders are set aside with their count
+    in ``aside_dir`` (a new run folder unless given).
     """
-    return _dimension_append(spark, data_dir, "customer", existing, as_of, require_complete_keys)
+    return _dimension_append(spark, data_dir, "customer", existing, as_of, require_complete_keys, aside_dir)
 
 
 def dim_product_append(
     spark: SparkSession, data_dir: str, existing: DataFrame | None = None, as_of=RUN_DATE,
-    require_complete_keys: bool = False,
+    require_complete_keys: bool = False, aside_dir: str | None = None,
 ) -> DataFrame:
-    """Product dimension after appending unseen (product_name, category) pairs with new keys."""
-    return _dimension_append(spark, data_dir, "product", existing, as_of, require_complete_keys)
+    """Product dimension after appending unseen (product_name, category) pairs with new keys; else as for customers."""
+    return _dimension_append(spark, data_dir, "product", existing, as_of, require_complete_keys, aside_dir)
 
 
 _DIMENSION_CTES = """
@@ -56,9 +60,12 @@ DIM_PRODUCT_APPEND_SQL = f"WITH {SNAPSHOT_CTES}, {ENRICHED_CTE}, {_DIMENSION_CTE
 
 def fact_orders(spark: SparkSession, data_dir: str, as_of=RUN_DATE) -> DataFrame:
     """Full reload of the order fact against the appended dimensions."""
-    rows = enriched(spark, data_dir, as_of)
-    dim_c = wh.append_members(rows, wh.empty_dimension(spark, "customer"), "customer", False)
-    dim_p = wh.append_members(rows, wh.empty_dimension(spark, "product"), "product", False)
+    return star_fact(enriched(spark, data_dir, as_of))
+
+
+def star_fact(rows: DataFrame) -> DataFrame:
+    """The order fact of enriched orders, against dimensions built from them."""
+    dim_c, dim_p = (wh.append_members(rows, wh.empty_dimension(rows.sparkSession, kind), kind, False) for kind in ("customer", "product"))
     return wh.fact_orders(rows, dim_c, dim_p)
 
 
@@ -189,3 +196,29 @@ SELECT 'fact_orders' AS table_name, count(*) AS total_rows, count(*) FILTER (WHE
 FROM mfact
 """
 DQ_FAILING_ROWS_SQL = f"{_MARTS} SELECT order_id, total_amount FROM mfact WHERE total_amount <= 0"
+
+
+def migration_reconcile(spark: SparkSession, data_dir: str, as_of=RUN_DATE) -> DataFrame:
+    """Orders that the star warehouse and the model warehouse hold differently; an empty result proves the migration."""
+    marts = Marts(spark, data_dir, as_of)
+    compared = {name: F.col(name) for name in ("quantity", "unit_price", "total_amount", "status")}
+    compared["order_day"] = F.col("order_date").cast("date")
+    return differing_rows(star_fact(marts.enriched), marts.fact, "order_id", "total_amount", compared)
+
+
+MIGRATION_RECONCILE_SQL = f"""
+WITH {SNAPSHOT_CTES}, {ENRICHED_CTE}, {MARTS_CTES}, {_DIMENSION_CTES},
+b AS (SELECT e.* FROM enriched e JOIN dim_customer c ON e.customer_name = c.customer_name AND e.country = c.country
+      JOIN dim_product p ON e.product_name = p.product_name AND e.category = p.category),
+bs AS (SELECT order_id, count(*) AS n, CAST(sum(total_amount) AS DECIMAL(20,2)) AS amount,
+              min(hash(quantity, unit_price, total_amount, status, CAST(order_date AS DATE))) AS h FROM b GROUP BY order_id),
+fs AS (SELECT order_id, count(*) AS n, CAST(sum(total_amount) AS DECIMAL(20,2)) AS amount,
+              min(hash(quantity, unit_price, total_amount, status, CAST(order_date AS DATE))) AS h FROM mfact GROUP BY order_id)
+SELECT * FROM (
+  SELECT coalesce(bs.order_id, fs.order_id) AS order_id, coalesce(bs.n, 0) AS rows_before, coalesce(fs.n, 0) AS rows_after,
+         bs.amount AS amount_before, fs.amount AS amount_after,
+         CASE WHEN fs.n IS NULL THEN 'missing' WHEN bs.n IS NULL THEN 'added' WHEN bs.n <> fs.n THEN 'repeated'
+              WHEN bs.n = 1 AND bs.h <> fs.h THEN 'changed' END AS state
+  FROM bs FULL JOIN fs ON bs.order_id = fs.order_id)
+WHERE state IS NOT NULL
+"""

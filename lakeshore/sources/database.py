@@ -6,6 +6,8 @@ jar must be on the classpath.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,26 +49,38 @@ def sql(spark: SparkSession, data_dir: str, text: str) -> DataFrame:
     return spark.sql(text)
 
 
-def extract_jdbc(
-    spark: SparkSession,
-    url: str,
-    table: str,
-    partition_column: str,
-    lower: int,
-    upper: int,
-    partitions: int,
-    properties: dict[str, str] | None = None,
+def id_ranges(ids: DataFrame, column: str, parts: int) -> list[str]:
+    """Conditions on ``column`` that hold for every row exactly once, each for about as many rows.
+
+    They are cut where the ids are, whatever gaps these have. The first range is
+    open below and takes the nulls; the last is open above, so rows added
+    meanwhile are covered too.
+    """
+    shares = [i / parts for i in range(1, parts)]
+    found = ids.agg(F.percentile_approx(column, shares, 10_000)).first()[0] if shares else None
+    cuts = sorted(set(found or []))
+    if not cuts:
+        return ["1 = 1"]
+    inner = [f"{column} >= {low} AND {column} < {high}" for low, high in zip(cuts, cuts[1:])]
+    return [f"{column} < {cuts[0]} OR {column} IS NULL", *inner, f"{column} >= {cuts[-1]}"]
+
+
+def whole_table(
+    spark: SparkSession, table: str, column: str, parts: int, url: str | None = None, properties: dict[str, str] | None = None, data_dir: str | None = None
 ) -> DataFrame:
-    """A whole-table pull over JDBC, split into ``partitions`` parallel id ranges."""
-    return spark.read.jdbc(
-        url,
-        table,
-        column=partition_column,
-        lowerBound=lower,
-        upperBound=upper,
-        numPartitions=partitions,
-        properties=properties or {},
-    )
+    """Every row of a database table, pulled in ``parts`` parallel ranges of the id ``column``.
+
+    Without a connection ``url`` the table is read from ``data_dir`` instead, in the same ranges.
+    """
+    if url is None:
+        source = read_table(spark, data_dir, table)
+        return reduce(DataFrame.unionAll, [source.where(part) for part in id_ranges(source, column, parts)])
+    properties = properties or {}
+    low, high = spark.read.jdbc(url, f"(SELECT min({column}) AS low, max({column}) AS high FROM {table}) bounds", properties=properties).first()
+    if low is None:
+        return spark.read.jdbc(url, table, properties=properties)
+    ids = spark.read.jdbc(url, table, column=column, lowerBound=low, upperBound=high + 1, numPartitions=parts, properties=properties)
+    return spark.read.jdbc(url, table, predicates=id_ranges(ids, column, parts), properties=properties)
 
 
 def write_jdbc(

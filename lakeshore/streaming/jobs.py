@@ -38,7 +38,7 @@ def await_all(queries: dict[str, StreamingQuery]) -> dict[str, str | None]:
             q.awaitTermination()
             errors[name] = None
         except Exception as exc:  # each sink reports its own failure
-            errors[name] = str(exc).splitlines()[0][:500]
+            errors[name] = str(exc)
     return errors
 
 
@@ -188,21 +188,20 @@ def read_hourly(spark: SparkSession, out: str, final_for: int | None = None, lat
     return means.where(F.col("window_end") + F.expr(f"INTERVAL {lateness}") < passed)
 
 
-def start_dedup(stream: DataFrame, out: str, checkpoint: str, trigger=None, within: str = "10 minutes") -> StreamingQuery:
-    """Drop redelivered messages (equal key and value bytes) arriving within ``within`` of the first copy.
+def start_dedup(stream: DataFrame, out: str, checkpoint: str, trigger=None) -> StreamingQuery:
+    """Store every reading with its message key and broker time, for ``read_unique`` to leave out redelivered copies.
 
-    The state holds each message only until the broker-time watermark passes
-    it by ``within``, so it stays bounded however long the stream runs.
+    Which copy came first can change with every file that arrives late, so
+    copies are told apart on reading. The stream itself keeps no state.
     """
-    unique = (
-        sensor.with_broker_time(stream)
-        .withWatermark("broker_ts", within)
-        .dropDuplicatesWithinWatermark(["key", "value"])
-        .select(*sensor.READING_COLUMNS)
-    )
-    return _start(
-        unique.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint), trigger
-    )
+    writer = sensor.with_broker_time(stream).drop("value").writeStream.foreachBatch(_per_batch_folder(out))
+    return _start(writer.option("checkpointLocation", checkpoint), trigger)
+
+
+def read_unique(spark: SparkSession, out: str, within: str = "10 minutes") -> DataFrame:
+    """Readings so far without copies that the broker took up to ``within`` after the first; see ``sensor.first_copies``."""
+    stored = spark.read.schema(sensor.READING_SCHEMA + ", key binary, broker_ts timestamp").parquet(out)
+    return sensor.first_copies(stored, within)
 
 
 def start_drain(stream: DataFrame, out: str, checkpoint: str, trigger=None) -> StreamingQuery:

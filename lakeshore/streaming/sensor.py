@@ -52,14 +52,16 @@ def decode(messages: DataFrame) -> DataFrame:
     Needs a UTC session time zone for zone-less timestamps.
     """
     text = F.try_validate_utf8(F.col("value").cast("string"))
-    # the parser ignores what follows a value, but not within a list
-    parsed = messages.select("*", text.alias("payload"), F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).alias("_doc"))
+    # the parser ignores what follows a value, so the text is put in a list, and a mark behind it that it cannot foresee
+    mark = F.xxhash64(text)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    parsed = messages.select("*", text.alias("payload"), mark.alias("_mark"), listed.alias("_doc"))
     located = parsed.select(
         *messages.columns,
         "payload",
-        # a list of one document whose text opens with '{' and ends with '}' holds a JSON object
+        # a list of one value and the mark, whose text opens with '{' and ends with '}' holds a JSON object
         (
-            F.col("_doc").isNotNull() & F.variant_get("_doc", "$[1]", "variant").isNull()
+            F.coalesce(F.try_variant_get("_doc", "$[1]", "bigint") == F.col("_mark"), F.lit(False))
             & F.col("payload").rlike(r"^\s*\{") & F.col("payload").rlike(r"\}\s*\z")
         ).alias("_object"),
         *[F.variant_get("_doc", f"$[0].{f}", "variant").alias(f"_{f}") for f in _FIELDS],
@@ -132,6 +134,27 @@ def last_written(points: DataFrame) -> DataFrame:
     )
 
 
+def first_copies(messages: DataFrame, within: str = "10 minutes") -> DataFrame:
+    """Readings without redelivered copies: of messages with equal key and payload, the first of every set.
+
+    A set is a first copy, by broker time, partition and offset, and all copies
+    up to ``within`` after it; the next copy begins a new set. Takes the rows of
+    ``with_broker_time`` in any order. Copies differ only in where and when the
+    broker took them, so nothing else of them is gathered.
+    """
+    same = [c for c in READING_COLUMNS if c not in ("partition", "offset", "payload")]
+    copies = messages.groupBy("key", "payload").agg(
+        *[F.first(c).alias(c) for c in same], F.array_sort(F.collect_list(F.struct("broker_ts", "partition", "offset"))).alias("_copies")
+    )
+
+    def add(kept: Column, copy: Column) -> Column:
+        begins = (F.size(kept) == 0) | (copy["broker_ts"] > F.try_element_at(kept, F.lit(-1))["broker_ts"] + F.expr(f"INTERVAL {within}"))
+        return F.when(begins, F.array_append(kept, copy)).otherwise(kept)
+
+    none = F.array().cast("array<struct<broker_ts: timestamp, partition: int, offset: bigint>>")
+    return copies.select("*", F.explode(F.aggregate("_copies", none, add)).alias("_first")).select("*", "_first.*").select(*READING_COLUMNS)
+
+
 def publish_records(readings_df: DataFrame) -> DataFrame:
     """Readings as keyed messages: key = sensor id, value = UTF-8 JSON of the five fields."""
     stamp = F.concat(F.date_format("reading_ts", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("+00:00"))

@@ -20,6 +20,7 @@ TABLES = (
     "customer_dim",
     "datasets",
     "lineage_edges",
+    "source_inserts",
 )
 
 

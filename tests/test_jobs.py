@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakeshore import jobs
 from lakeshore.plans import audit, cache, history, loads, orders, revenue
 from lakeshore.sources import lake
+from lakeshore.sources.database import id_ranges
 from tests.support import assert_matches_sql, rows_of
 
 
@@ -28,6 +29,22 @@ def test_lake_round_trip_equals_snapshot(spark, request, folder, scratch):
                          lambda d, t=table: jobs.snapshot(d, jobs.EXTRACT_KEYS[t], "2024-07-01")))
 
 
+@pytest.mark.parametrize("ranges", [1, 7])
+def test_a_full_extract_lands_every_row_as_it_is(spark, odd_dir, scratch, ranges):
+    assert_matches_sql(jobs.full_extract(spark, odd_dir, lake_dir=scratch + "/lake", ranges=ranges), odd_dir, jobs.FULL_EXTRACT_SQL)
+    for table in jobs.SOURCES:
+        landed = lake.read_day(spark, scratch + "/lake", table, "2024-07-01")
+        assert _same(landed, spark.read.parquet(f"{odd_dir}/{table}.parquet"))
+
+
+def test_id_ranges_cover_every_row_once(spark):
+    ids = spark.createDataFrame([(i,) for i in [None, -5, 7, 7, 7, 7, 7, 8, 10**12, None]], "id long")
+    for parts in (1, 2, 5, 40):
+        found = [ids.where(part).collect() for part in id_ranges(ids, "id", parts)]
+        assert sorted((r.id for part in found for r in part), key=str) == sorted((r.id for r in ids.collect()), key=str)
+        assert ids.limit(0).where(id_ranges(ids.limit(0), "id", parts)[0]).count() == 0
+
+
 def test_lake_rerun_replaces_only_that_day(spark, small_dir, scratch):
     jobs.land_snapshots(spark, small_dir, scratch + "/lake", "2024-06-01")
     jobs.land_snapshots(spark, small_dir, scratch + "/lake", "2024-07-01")

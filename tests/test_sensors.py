@@ -4,13 +4,15 @@ import datetime as dt
 import json
 import math
 import os
+import random
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from lakeshore.operators.anomalies import far_from_past
 from lakeshore.plans import sensors
-from lakeshore.sources.topic import read_topic
+from lakeshore.sources.topic import TOPIC_SCHEMA, read_topic
 from lakeshore.streaming import jobs, sensor
 
 UTC = dt.timezone.utc
@@ -155,9 +157,9 @@ def test_restarts_neither_lose_nor_repeat(spark, small_dir, scratch):
         got = hourly[(r.sensor_id, r.ws)]
         assert got[0] == r.n and math.isclose(got[1], r.avg)
 
-    kept = spark.read.schema(sensor.READING_SCHEMA).parquet(f"{out}/dedup")
-    assert kept.count() == kept.select("partition", "offset").distinct().count()
-    assert kept.count() <= expected.count()
+    kept = jobs.read_unique(spark, f"{out}/dedup")
+    unique = sensor.first_copies(sensor.with_broker_time(batch))
+    assert kept.count() == unique.count() <= expected.count() and kept.exceptAll(unique).count() == 0
 
 
 def test_streams_equal_batch_forms(spark, mid_dir, scratch):
@@ -218,6 +220,7 @@ SQL_CASES = [
     (sensors.hourly_mean, sensors.HOURLY_MEAN_SQL),
     (sensors.retention, sensors.RETENTION_SQL),
     (sensors.stream_drain, sensors.STREAM_DRAIN_SQL),
+    (sensors.sensor_anomalies, sensors.SENSOR_ANOMALIES_SQL),
 ]
 
 
@@ -267,7 +270,7 @@ def test_only_whole_objects_with_iso_times_are_readings(spark):
     good = [stamped % t for t in ("2024-06-01T00:00:00Z", "2024-06-01T01:00:00+01:00", "2024-06-01 00:00:00", "20240601T000000Z", "2024-06-01T01:00:00+0100")]
     good += ['{"sensor_id": "x", "sensor_id": "s", "timestamp": "2024-06-01T00:00:00"}', " " + good[0] + "\n"]
     bad = [stamped % t for t in ("12:30", "2024", "2024-06-01T00:00:00 Europe/London", "", "2024-13-01T00:00:00Z")]
-    bad += [good[0] + " rest", good[0] + good[0], good[0] + ", {}", "[" + good[0] + "]", good[0][:-1], "", "null"]
+    bad += [good[0] + "] [{}", good[0] + ", 1] [{}", good[0] + " rest", good[0] + good[0], good[0] + ", {}", "[" + good[0] + "]", good[0][:-1], "", "null"]
     values = [g.encode() for g in good] + [b.encode() for b in bad] + [good[0].encode().replace(b'"s"', b'"\xff"'), None]
     rows = [(0, i, None, v, None) for i, v in enumerate(values)]
     messages = spark.createDataFrame(rows, "partition int, offset bigint, key binary, value binary, timestamp timestamp")
@@ -275,14 +278,82 @@ def test_only_whole_objects_with_iso_times_are_readings(spark):
     assert found == {i: ("s", "2024-06-01 00:00:00") for i in range(len(good))}
 
 
-def test_retention_expires_documents_samples_and_cache(spark, small_dir, scratch):
-    from lakeshore.plans import cache
-
-    cache.kv_category(spark, small_dir, written_at="2024-06-08T12:00:00Z", out_dir=scratch + "/cache")
-    kept = sensors.retention(spark, small_dir, now="2024-06-09T00:00:00Z", out_dir=scratch + "/r", cache_dir=scratch + "/cache")
-    assert kept.where("reading_ts < timestamp'2024-06-02 00:00:00'").count() == 0
-    samples = spark.read.parquet(scratch + "/r/metric_samples_retained")
-    assert samples.where("ts < timestamp'2024-06-02 00:00:00'").count() == 0
-    assert spark.read.parquet(scratch + "/r/cache_retained").count() == spark.read.parquet(scratch + "/cache").count()
-    sensors.retention(spark, small_dir, now="2024-06-10T00:00:00Z", out_dir=scratch + "/r2", cache_dir=scratch + "/cache")
-    assert spark.read.parquet(scratch + "/r2/cache_retained").count() == 0
+def test_copies_are_told_apart_in_any_arrival_order(spark, scratch):
+    # messages made up for the test: a few values sent again and again within an hour
+    rng = random.Random(6)
+    start = dt.datetime(2024, 6, 1)
+    rows = []
+    for i in range(300):
+        value = json.dumps({"sensor_id": f"s{rng.randrange(4)}", "timestamp": "2024-06-01T00:00:00Z"})
+        moment = start + dt.timedelta(minutes=rng.randrange(60)) if i % 7 else start + dt.timedelta(minutes=10 * (i % 5))
+        rows.append((rng.choice([b"k", b"l", None]), value.encode(), "t", i % 3, i, moment, 0))
+    rng.shuffle(rows)
+    for i in range(10):
+        part = spark.createDataFrame(rows[i::10], TOPIC_SCHEMA).coalesce(1)
+        part.write.mode("append").parquet(scratch + "/landing")
+    stream = read_topic(spark, scratch + "/landing/part-*.parquet", stream=True, max_files_per_trigger=1)
+    query = jobs.start_dedup(stream, scratch + "/out", scratch + "/ck")
+    query.awaitTermination()
+    assert sum(p["numInputRows"] > 0 for p in query.recentProgress) == 10
+    expected, last = set(), {}
+    for key, value, _, partition, offset, moment, _ in sorted(rows, key=lambda r: (r[5], r[3], r[4])):
+        if (key, value) not in last or moment - last[key, value] > dt.timedelta(minutes=10):
+            last[key, value] = moment
+            expected.add((partition, offset))
+    got = [(r.partition, r.offset) for r in jobs.read_unique(spark, scratch + "/out").collect()]
+    assert len(got) == len(set(got)) and set(got) == expected and len(expected) < 100
+
+
+def test_anomalies_match_a_loop_over_each_sensor(spark):
+    # temperatures made up for the test: one busy sensor, one rare one, and a value far beyond all others
+    rng = random.Random(7)
+    start = dt.datetime(2024, 6, 1, 0, 30)
+    points = [("busy", start + dt.timedelta(seconds=rng.randrange(4 * 86400)), rng.gauss(20, 1)) for _ in range(3000)]
+    points += [("rare", start + dt.timedelta(hours=5 * i), 20.0 + i % 2) for i in range(20)]
+    points += [("busy", start + dt.timedelta(hours=30), 1e200), ("busy", start + dt.timedelta(hours=60), 35.0), ("rare", start, None), (None, start, 5.0)]
+    points += [("flat", start + dt.timedelta(hours=i), 5.0 if i < 24 else 5.02) for i in range(26)]
+    df = spark.createDataFrame(points, "sensor string, at timestamp, value double").repartition(5)
+    got = {(r.sensor, r.at, r.value): r.usual for r in far_from_past(df, "sensor", "at", "value").collect()}
+    expected = {}
+    for name, moment, value in points:
+        past = [v for n, t, v in points if n == name and name and v is not None and moment - dt.timedelta(hours=24) <= t < moment]
+        if value is not None and len(past) >= 10 and max(past) < 1e100:
+            mean = math.fsum(past) / len(past)
+            spread = math.sqrt(math.fsum((v - mean) ** 2 for v in past) / len(past))
+            if abs(value - mean) > 3 * spread + 0.01:
+                expected[name, moment, value] = mean
+    assert got.keys() == expected.keys() and len(got) > 5
+    assert all(math.isclose(got[k], expected[k], rel_tol=1e-9) for k in got)
+
+
+def test_each_sink_has_its_own_progress(spark, small_dir, scratch):
+    found = {r.sink: r for r in sensors.sensor_fan_out(spark, small_dir, out_dir=scratch + "/fan").collect()}
+    readings = sensor.readings(read_topic(spark, small_dir))
+    assert all(r.ok and r.error is None for r in found.values())
+    assert found["documents"].rows == readings.count() and found["running_count"].rows == 1
+    assert found["points"].rows == readings.where("location IS NOT NULL").select("sensor_id", "location", F.date_trunc("second", "reading_ts")).distinct().count()
+    failing = read_topic(spark, small_dir, stream=True).withColumn("value", F.raise_error(F.lit("made up")).cast("binary"))
+    good = read_topic(spark, small_dir, stream=True)
+    errors = jobs.await_all({"bad": jobs.start_documents(failing, scratch + "/a", scratch + "/ca"), "good": jobs.start_documents(good, scratch + "/b", scratch + "/cb")})
+    assert "made up" in errors["bad"] and errors["good"] is None
+
+
+def test_retention_removes_whole_days_and_leaves_later_files_alone(spark, scratch):
+    # rows made up for the test
+    times = [dt.datetime(2024, 6, day, hour) for day in (1, 2, 3, 4) for hour in (1, 13)]
+    store = sensors.DatedStore(spark, scratch + "/store")
+    name = store.add("readings", spark.createDataFrame([(t, i) for i, t in enumerate(times)] + [(None, 99)], "at timestamp, n int"), "at")
+
+    def files():
+        found = spark.table(name).select("stored_day", F.input_file_name().alias("f")).distinct().collect()
+        return {(str(r.stored_day), r.f) for r in found}
+
+    before = files()
+    store.expire(name, "at", dt.datetime(2024, 6, 3, 12))
+    assert sorted(r.n for r in spark.table(name).collect()) == [5, 6, 7, 99]
+    assert {x for x in before if x[0] > "2024-06-03"} < files()
+    paths = [f.removeprefix("file:") for day, f in before if day < "2024-06-03"]
+    assert paths and not any(map(os.path.exists, paths))
+    after = files()
+    store.expire(name, "at", dt.datetime(2024, 6, 3, 12))
+    assert files() == after

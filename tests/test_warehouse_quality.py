@@ -126,7 +126,8 @@ def test_gate_stages_accepted_and_quarantines_refused(spark, scratch):
     with pytest.raises(quality.BatchRefused) as err:
         quality.admit_batches(df, scratch + "/stg", scratch + "/q")
     assert "amount_between" in str(err.value)
-    assert {r.BATCH_ID for r in spark.read.parquet(scratch + "/stg").collect()} == {"ok"}
+    assert spark.read.parquet(scratch + "/stg").exceptAll(df.where("batch_id = 'ok'")).count() == 0
+    assert spark.read.parquet(scratch + "/stg").columns == df.columns and spark.read.parquet(scratch + "/stg").count() == 2
     q = spark.read.parquet(scratch + "/q").collect()
     assert {r.batch_id for r in q} == {"bad"} and all(r.failed_rules == ["amount_between"] for r in q)
     only_bad = df.where("batch_id = 'bad'")
