@@ -13,9 +13,11 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeshore.llm.common import staged
+
 UNDETERMINED = "und"
 PROFILE_GRAMS = 3000  # n-grams kept per language
 DOCUMENT_GRAMS = 400  # most frequent n-grams of a document that are compared
@@ -54,6 +56,7 @@ def fit_profiles(docs: DataFrame, text: str = "text", lang: str = "lang", fit_ro
     """
     rows = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang IS NOT NULL AND text IS NOT NULL")
     shares = rows.groupBy("lang").agg((F.lit(float(fit_rows)) / F.count_distinct(F.xxhash64("text"))).alias("share"))
+    shares = staged(shares, "languages")  # Spark knows the size of a stored table, and moves no texts to join a small one
     draw = F.pmod(F.xxhash64("text", F.lit("profile")), F.lit(1 << 30)) / F.lit(float(1 << 30))
     sample = rows.join(shares, "lang").where(draw < F.col("share")).select("lang", "text").distinct()
 
@@ -96,23 +99,30 @@ class ProfileMatcher:
         return self.langs[order[0]], float((second - best) / second) if second > 0 else 0.0
 
 
-def identify_languages(docs: DataFrame, profiles: pd.DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to the ``keep`` columns (all but the text by default).
+def language_of(text: Column, profiles: pd.DataFrame) -> Column:
+    """A struct of ``lang_pred`` and ``score`` for a whole text; ``und`` and 0 if it is null, empty or without letters.
 
-    A text that is null, empty or without letters gets ``und`` and 0. Columns of
-    ``docs`` that already have these names are replaced.
+    Only the text goes to the Python workers, and it does not come back.
     """
-    keep = [c for c in (docs.columns if keep is None else keep) if c not in ("lang_pred", "score") and (keep or c != text)]
-    shape = docs.select(*keep).schema.add("lang_pred", "string").add("score", "double")
-    shared = docs.sparkSession.sparkContext.broadcast(profiles)
+    shared = SparkSession.active().sparkContext.broadcast(profiles)
 
-    def predict(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("lang_pred string, score double")
+    def predict(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         match = ProfileMatcher(shared.value)
-        for frame in frames:
-            found = [match(t) for t in frame.pop("_text")]
-            yield frame.assign(lang_pred=[x[0] for x in found], score=[x[1] for x in found])
+        for texts in parts:
+            yield pd.DataFrame([match(t) for t in texts], columns=["lang_pred", "score"])
+
+    return predict(text)
 
-    return docs.select(*keep, F.col(text).alias("_text")).mapInPandas(predict, shape)
+
+def identify_languages(docs: DataFrame, profiles: pd.DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """Add ``lang_pred`` and ``score`` (see ``language_of``) to the ``keep`` columns (all but the text by default).
+
+    Columns of ``docs`` that already have these names are replaced.
+    """
+    keep = [c for c in (docs.columns if keep is None else keep) if c not in ("lang_pred", "score") and (keep or c != text)]
+    found = language_of(F.col(text), profiles)
+    return docs.select(*keep, found["lang_pred"].alias("lang_pred"), found["score"].alias("score"))
 
 
 def held_out(key: Column) -> Column:
