@@ -20,16 +20,18 @@ SURE = 0.3  # a language score from which a text is taken not to be in the langu
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts without a recognisable language, and those clearly in another language than they are filed under."""
-    found = language.identify_languages(docs, language.fit_profiles(docs), keep=docs.columns)
-    other = (F.col("lang_pred") != F.col("lang")) & (F.col("score") >= SURE)
-    return found.where((F.col("lang_pred") != language.UNDETERMINED) & ~F.coalesce(other, F.lit(False))).select(*docs.columns)
+    found = language.language_of(F.col("text"), language.fit_profiles(docs))
+    other = (found["lang_pred"] != F.col("lang")) & (found["score"] >= SURE)
+    return docs.where((found["lang_pred"] != language.UNDETERMINED) & ~F.coalesce(other, F.lit(False)))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take out blocks of lines that an earlier document has; documents with nothing left go."""
-    found = lines.drop_repeated_lines(docs)
+    # all other columns travel as one, so that none is taken for a column that the operator adds
+    found = lines.drop_repeated_lines(docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("before")))
     left = found.where((F.col("n_removed") == 0) | (F.length(F.trim("text")) > 0))
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
+    return left.select(*[(new[c] if c in new else F.col("before")[c]).alias(c) for c in docs.columns])
 
 
 def keep_first_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
