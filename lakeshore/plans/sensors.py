@@ -274,8 +274,8 @@ ORDER BY reading_ts DESC, sensor_id, partition, "offset" LIMIT 5"""
 POINTS_CTE = """
 points AS (
   SELECT sensor_id, location, date_trunc('second', reading_ts) AS time,
-         arg_max(temperature, (broker_ts, partition, "offset")) AS temperature,
-         arg_max(humidity, (broker_ts, partition, "offset")) AS humidity
+         arg_max(struct_pack(t := temperature), (broker_ts, partition, "offset")).t AS temperature,
+         arg_max(struct_pack(h := humidity), (broker_ts, partition, "offset")).h AS humidity
   FROM readings WHERE location IS NOT NULL GROUP BY ALL)
 """
 
