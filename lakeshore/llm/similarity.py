@@ -1,15 +1,23 @@
 """Exact Jaccard similarity join of documents on their sets of word shingles.
 
-If two sets are similar enough, then in any order of all shingles the first few
-of one set (its prefix) hold one of the first few of the other. Here a pair must
-meet that test under three orders. The first order puts shingles with rare words
-first and finds the candidates; two random orders reject most of the others
-before the whole sets are compared.
+Two filters on token orders find the candidates, and a pair must pass both:
+
+1. *Several orders at once.* All possible shingles are dealt into blocks, more of
+   them than two similar sets can have differences. So some block holds the same
+   shingles in both, and the sets then share its leading shingle under every
+   order. One join key joins the leading shingles under eight random orders, so
+   the orders are intersected before any pair exists. A set needs only as many
+   keys as it may have differences, and one more; it keeps those of its fullest blocks.
+2. *Rarest first.* Sets with a partner by the first filter are sorted by how many of
+   them hold each shingle. Similar sets share one of their first few shingles,
+   and few shingles come before it in either. Edited passages are rare and come
+   first, so copies with too many edits drop out without being compared.
 
 Documents with equal sets form one class, and only classes are compared. Among
 the classes that share a prefix shingle, all are compared with one of them, the
-pivot. Pairs that this already connects need no further look, so a large group of
-near copies costs comparisons in proportion to its size; every other pair is compared.
+pivot: the one with the fewest rarer shingles, which is the original of its copies
+if that is there. Pairs that this already connects need no further look; every other pair
+that passes the filters is compared.
 """
 
 from __future__ import annotations
@@ -18,40 +26,57 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import ArrayType, LongType
 
 from lakeshore.llm.common import connected, rows_of, staged
 from lakeshore.llm.words import mix, shingle_hashes, word_hashes
 
-COMMON_SHARE = 0.001  # a word in more than this share of the documents counts as common
-_SECOND, _THIRD = np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F)
-
-
-def common_words(docs: DataFrame, text: str = "text", share: float = COMMON_SHARE) -> pd.Series:
-    """Number of documents of each word (by hash) that is in more than ``share`` of them.
-
-    Each task sends the words common in its own rows, which every word common
-    overall is in some task; at most 2 / ``share`` times a document's mean
-    number of words are kept. The counts only steer the order of shingles.
-    """
-
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, counts, rows = np.empty(0, np.uint64), np.empty(0, np.int64), 0
-        for frame in frames:
-            found = [np.unique(h) for h, _, _ in word_hashes(frame["text"])]
-            rows += len(found)
-            hashes, where = np.unique(np.concatenate([hashes, *found]), return_inverse=True)
-            counts = np.bincount(where, np.concatenate([counts, np.ones(len(where) - len(counts), np.int64)])).astype(np.int64)
-        keep = counts >= max(2, share / 2 * rows)
-        yield pd.DataFrame({"word": hashes[keep].view(np.int64), "n": counts[keep], "rows": 0})
-        yield pd.DataFrame({"word": [0], "n": [0], "rows": [rows]})
-
-    local = staged(docs.select(F.col(text).alias("text")).mapInPandas(count, "word long, n long, rows long"), "words")
-    rows = local.agg(F.sum("rows")).first()[0] or 0
-    found = local.where("rows = 0").groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= share / 2 * rows).toPandas()
-    return pd.Series(found["n"].to_numpy(), index=found["word"].to_numpy().view(np.uint64)).sort_index()
+_ORDERS = 8
+_SPARE = 1.2  # blocks for each difference that two similar sets can have
+_CHUNK = 1 << 20  # shingles handled at a time
+_SECOND = np.uint64(0xD6E8FEB86659FD93)
+
+
+def _size_bands(percent: int) -> np.ndarray:
+    """Largest set size of each band, from 0; similar sets are in the same band or in neighbouring ones."""
+    ends = [0]
+    while ends[-1] < 1 << 40:
+        ends.append((ends[-1] + 1) * 100 // percent)
+    return np.array(ends)
+
+
+def _block_keys(sets: list[np.ndarray], percent: int, bands: np.ndarray) -> list[np.ndarray]:
+    """Join keys of non-empty sorted sets; any two similar enough have one in common."""
+    sizes = np.array(list(map(len, sets)))
+    shingles, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    keys, owners = [], []
+    for step in (0, 1):
+        band = np.searchsorted(bands, sizes) + step
+        largest = bands[band]
+        blocks = ((100 - percent) * 2 * largest // (100 + percent) * _SPARE).astype(np.uint64) + np.uint64(1)
+        differences = (sizes + np.minimum(largest, sizes * 100 // percent)) * (100 - percent) // (100 + percent)
+        block = ((shingles >> np.uint64(32)) * blocks[owner]) >> np.uint64(32)
+        starts = np.flatnonzero(np.concatenate([[True], (block[1:] != block[:-1]) | (owner[1:] != owner[:-1])]))
+        whose, held = owner[starts], np.diff(np.append(starts, len(shingles)))
+        name = mix(block[starts] + (band[whose].astype(np.uint64) << np.uint64(40)))
+        for i in range(_ORDERS):
+            name = mix(name + np.minimum.reduceat(shingles * (_SECOND * np.uint64(2 * i + 1)), starts))
+        # the fullest blocks first; equal blocks have equal names, so that all sets agree on the order
+        order = np.lexsort((name, -held, whose))
+        first = np.searchsorted(whose, np.arange(len(sets)))
+        kept = order[np.arange(len(order)) - first[whose] <= differences[whose]]
+        keys.append(name[kept])
+        owners.append(whose[kept])
+        # sets with too few filled blocks may differ in each of them; a plain prefix finds their partners
+        for i in np.flatnonzero(np.bincount(whose, minlength=len(sets)) <= differences):
+            prefix = sets[i][: sizes[i] - _needed(sizes[i], percent) + 1]
+            keys.append(mix(prefix + _SECOND))
+            owners.append(np.full(len(prefix), i))
+    keys, owners = np.concatenate(keys), np.concatenate(owners)
+    order = np.argsort(owners, kind="stable")
+    return np.split(keys[order], np.cumsum(np.bincount(owners, minlength=len(sets)))[:-1])
 
 
 def _needed(n: int, percent: int) -> int:
@@ -64,57 +89,58 @@ def _class_name(shingles: np.ndarray) -> bytes:
     return np.array([shingles.sum(), mix(shingles ^ _SECOND).sum()], np.uint64).tobytes()
 
 
-def signatures(docs: DataFrame, text: str, words: int, percent: int) -> DataFrame:
-    """Per row: key, text_hash, n (size of its shingle set), class (equal for equal sets, null if empty) and its prefixes in three orders."""
-    common = docs.sparkSession.sparkContext.broadcast(common_words(docs, text))
-    shape = docs.select("key", "text_hash").schema.add("n", "long").add("class", "binary")
-    for name in ("first", "second", "third"):
-        shape = shape.add(name, ArrayType(IntegerType()))
+def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Per row: key, text_hash, n (size of its shingle set), class (equal for equal sets, null if empty) and its join keys."""
+    shape = docs.select("key", "text_hash").schema.add("n", "long").add("class", "binary").add("keys", ArrayType(LongType()))
+    bands = _size_bands(percent)
 
     def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, level = common.value.index.to_numpy(), np.log2(common.value.to_numpy() + 1).astype(np.uint64)
+        def finish() -> pd.DataFrame:
+            filled = [s for s in sets if len(s)]
+            keys = iter(_block_keys(filled, percent, bands) if filled else [])
+            rows = frame.iloc[at - len(sets) : at]
+            return pd.DataFrame({
+                "key": rows["key"], "text_hash": rows["text_hash"], "n": list(map(len, sets)),
+                "class": [_class_name(s) if len(s) else None for s in sets],
+                "keys": [next(keys).view(np.int64) if len(s) else [] for s in sets],
+            })
+
         for frame in frames:
-            rows = []
+            sets, held, at = [], 0, 0
             for hashes, _, _ in word_hashes(frame["text"]):
-                if not len(hashes):
-                    rows.append((0, None, [], [], []))
-                    continue
-                rarity = np.zeros(len(hashes), np.uint64)
-                if len(known):
-                    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-                    rarity = np.where(known[at] == hashes, level[at], np.uint64(0))
-                k = min(words, len(hashes))
-                rarest = rarity[: len(rarity) - k + 1]
-                for i in range(1, k):
-                    rarest = np.minimum(rarest, rarity[i : len(rarity) - k + 1 + i])
-                shingles, first = np.unique(shingle_hashes(hashes, words), return_index=True)
-                length = len(shingles) - _needed(len(shingles), percent) + 1
-                order = (rarest[first] << np.uint64(56)) | (shingles >> np.uint64(8))
-                prefix = shingles[np.argpartition(order, length - 1)[:length]].astype(np.uint32).view(np.int32)
-                others = [(np.partition(shingles * odd, length - 1)[:length] >> np.uint64(32)).astype(np.uint32).view(np.int32) for odd in (_SECOND, _THIRD)]
-                rows.append((len(shingles), _class_name(shingles), prefix, *others))
-            yield pd.DataFrame({"key": frame["key"], "text_hash": frame["text_hash"], **dict(zip(shape.names[2:], zip(*rows)))})
+                sets.append(np.unique(shingle_hashes(hashes, words)))
+                held, at = held + len(sets[-1]), at + 1
+                if held >= _CHUNK:
+                    yield finish()
+                    sets, held = [], 0
+            if sets:
+                yield finish()
 
     return docs.select("key", "text", "text_hash").mapInPandas(sign, shape)
 
 
-def _similar(pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those pairs (a, b) of rows (a, text_a, b, text_b) whose whole shingle sets are similar enough."""
+def _shingle_sets(texts: DataFrame, words: int) -> DataFrame:
+    """(node, shingles) of rows (node, text)."""
 
-    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def split(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            sets = {}
-            for side in ("a", "b"):
-                rows = frame.drop_duplicates(side)
-                rows = rows[~rows[side].isin(sets.keys())]
-                sets |= zip(rows[side], (np.unique(shingle_hashes(hashes, words)) for hashes, _, _ in word_hashes(rows[f"text_{side}"])))
-            found = []
-            for a, b in zip(frame["a"], frame["b"]):
-                both = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
-                found.append(both * 100 >= (len(sets[a]) + len(sets[b]) - both) * percent)
-            yield frame.loc[np.array(found, bool), ["a", "b"]]
+            for i in range(0, len(frame), 500):
+                rows = frame.iloc[i : i + 500]
+                sets = [np.unique(shingle_hashes(hashes, words)).view(np.int64) for hashes, _, _ in word_hashes(rows["text"])]
+                yield pd.DataFrame({"node": rows["node"], "shingles": sets})
+
+    return texts.select("node", "text").mapInPandas(split, "node long, shingles array<long>")
+
 
-    return pairs.select("a", "text_a", "b", "text_b").mapInPandas(compare, "a long, b long")
+def _rare_prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """The first shingles of each set, rarest first, without those that no other set has: (shingle, node, n, place)."""
+    each = sets.select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    shared = staged(each.groupBy("shingle").agg(F.count("*").alias("held_by")).where("held_by > 1"), "similarity")
+    own = Window.partitionBy("node")
+    # shingles of one set alone are the rarest, so they take the first places
+    place = F.col("n") - F.count("*").over(own) + F.row_number().over(own.orderBy("held_by", "shingle")) - 1
+    placed = each.join(shared, "shingle").select("shingle", "node", "n", place.alias("place"))
+    return placed.where(F.col("place") * 100 <= F.col("n") * (100 - percent))
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -127,47 +153,46 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     rows of equal sets.
     """
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
-    signed = staged(signatures(docs, "text", words, percent).withColumn("row", F.monotonically_increasing_id()), "similarity")
+    signed = staged(signatures(docs, words, percent).withColumn("row", F.monotonically_increasing_id()), "similarity")
     # the row that stands for a class has its smallest key; null only if all are
     first = F.min(F.struct(F.col("key").isNull().alias("unknown"), "key", F.col("row").alias("node"), F.col("text_hash").alias("hash")))
     classes = signed.where("class IS NOT NULL").groupBy("class").agg(first.alias("first"))
     classes = staged(classes.select("class", "first.node", "first.key", "first.hash"), "similarity")
 
     one = signed.join(classes.select(F.col("node").alias("row")), "row")
-    held = staged(one.select(F.col("row").alias("node"), F.explode("first").alias("shingle")), "similarity")
-    shared = held.groupBy("shingle").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot <> last")
-    held = staged(held.join(shared.select("shingle", "pivot"), "shingle"), "similarity")
-    involved = held.select(F.col("node").alias("row")).distinct()
-    checks = staged(signed.join(involved, "row").select(F.col("row").alias("node"), "n", "second", "third"), "similarity")
+    held = staged(one.select(F.col("row").alias("node"), F.explode("keys").alias("block")), "similarity")
+    shared = held.groupBy("block").agg(F.count("*").alias("held_by")).where("held_by > 1")
+    involved = staged(held.join(shared, "block").select("node").distinct(), "similarity")
+    texts = rows_of(docs, classes.drop("class").join(involved, "node")).where("text_hash = hash")
+    sets = staged(_shingle_sets(texts.dropDuplicates(["node"]), words), "similarity")
+    held = staged(_rare_prefixes(sets, percent), "similarity")
+
+    def near(a: str, b: str) -> Column:
+        """Whether sizes, and places of a shared shingle, allow the pair to be similar."""
+        na, nb, before = F.col(f"{a}.n"), F.col(f"{b}.n"), F.col(f"{a}.place") + F.col(f"{b}.place")
+        return (F.least(na, nb) * 100 >= F.greatest(na, nb) * percent) & (before * (100 + percent) <= (na + nb) * (100 - percent))
 
     def linked(pairs: DataFrame) -> DataFrame:
         """Those of the pairs (a, b) of classes that are similar enough."""
-        def check(name: str) -> DataFrame:
-            return checks.select(F.col("node").alias(name), F.col("second").alias(f"second_{name}"), F.col("third").alias(f"third_{name}"))
-
-        # sets of too different sizes go first, before anything large is joined to the pairs
-        sizes = checks.select("node", "n")
-        pairs = pairs.distinct().join(sizes.toDF("a", "na"), "a").join(sizes.toDF("b", "nb"), "b")
-        pairs = staged(pairs.where(F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent).select("a", "b"), "similarity")
-        passed = pairs.join(check("a"), "a").join(check("b"), "b")
-        passed = staged(passed.where(F.arrays_overlap("second_a", "second_b") & F.arrays_overlap("third_a", "third_b")).select("a", "b"), "similarity")
-        # texts take less room than their sets of 64-bit hashes, so they are what is moved
-        wanted = passed.select(F.col("a").alias("node")).union(passed.select("b")).distinct().join(classes.drop("class"), "node")
-        texts = staged(rows_of(docs, wanted).where("text_hash = hash").select("node", "text"), "similarity")
-        compared = passed.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-        return staged(_similar(compared, words, percent).distinct(), "similarity")
+        both = F.size(F.array_intersect("set_a", "set_b"))
+        compared = pairs.distinct().join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+        return staged(compared.where(both * 100 >= (F.size("set_a") + F.size("set_b") - both) * percent).select("a", "b"), "similarity")
 
     def groups(links: DataFrame) -> DataFrame:
         return connected(links).select("node", F.col("component").alias("root"))
 
-    links = linked(held.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")))
+    pivots = staged(held.groupBy("shingle").agg(F.min(F.struct("place", "node", "n")).alias("p")).select("shingle", "p.*"), "similarity")
+    to_pivot = held.alias("x").join(pivots.alias("y"), "shingle").where(F.col("x.node") != F.col("y.node"))
+    links = linked(to_pivot.where(near("x", "y")).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")))
 
     # what shares a shingle with a class outside its own group is compared with it
     held = staged(held.join(groups(links), "node", "left").withColumn("root", F.coalesce("root", "node")), "similarity")
-    pivots = held.where("node = pivot").select("shingle", F.col("root").alias("pivot_root"))
-    apart = held.join(pivots, "shingle").where("root <> pivot_root").select("shingle", F.col("node").alias("a"), F.col("root").alias("root_a"))
-    rest = apart.join(held.where("node <> pivot"), "shingle").where("root_a <> root")
-    links = links.union(linked(rest.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b"))))
+    roots = held.select("shingle", "node", "root").join(pivots.select("shingle", "node"), ["shingle", "node"])
+    apart = held.join(roots.select("shingle", F.col("root").alias("pivot_root")), "shingle").where("root <> pivot_root")
+    # of two classes that are both apart from the pivot's group, the smaller one asks
+    others = (F.col("x.root") != F.col("y.root")) & ((F.col("y.root") == F.col("x.pivot_root")) | (F.col("x.node") < F.col("y.node")))
+    rest = apart.alias("x").join(held.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & others & near("x", "y"))
+    links = links.union(linked(rest.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))))
 
     named = classes.join(groups(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = named.groupBy("root").agg(F.min("key").alias("component_id"))

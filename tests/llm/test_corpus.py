@@ -58,6 +58,30 @@ def test_similar_groups_match_all_pairs(texts, no_texts):
     assert similarity.similar_groups(no_texts).count() == 0
 
 
+@pytest.mark.parametrize(("words", "percent"), [(3, 90), (5, 80), (1, 60)])
+def test_links_of_many_near_copies_match_all_pairs(spark, words, percent):
+    """Invented texts: copies of a few originals with more and more edits, so that many pairs lie near the limit."""
+    rng = random.Random(words)
+    vocabulary = [f"w{i}" for i in range(400)]
+    rows = []
+    for _ in range(6):
+        original = rng.choices(vocabulary, k=rng.choice([3, 12, 40, 90, 200]))
+        for edits in range(35):
+            copy = list(original)
+            for _ in range(rng.randint(0, edits // 4)):
+                copy[rng.randrange(len(copy))] = rng.choice(vocabulary)
+            rows.append(copy[rng.randint(0, len(copy) // 15) :])
+    sets = [{tuple(r[i : i + words]) for i in range(max(len(r) - words + 1, 1))} for r in rows]
+    group = list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+                group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    df = spark.createDataFrame([(i, " ".join(r)) for i, r in enumerate(rows)], "doc_id long, text string")
+    got = similarity.similar_groups(df, words=words, percent=percent).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(group))
+
+
 def test_repeated_strings_match_brute_force(texts, no_texts):
     rows = [(r[0], (r[1] or "").encode()) for r in made_up_texts()]
     first: dict = {}
