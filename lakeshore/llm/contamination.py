@@ -86,22 +86,25 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", ite
     # where the item would start in the document, in steps of its own length
     step = F.floor((F.col("spot") - F.col("at")) / F.col("length")).cast("int")
     near = staged(spots.join(grams, "seed").select("key", "item", step.alias("step")).distinct(), "contamination")
-    near = staged(near.join(items, "item"), "contamination")
-    whole = rows_of(rows, near.select("key").distinct())
-
-    def align(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        found: dict = {}
-        for hashes, _, _ in word_hashes(left["text"], marks=False):
-            for name, at, words in zip(right["item"], right["step"], right["words"]):
-                size = len(words)
-                start = max(0, at * size - size // 4)
-                passage = hashes[start : (at + 2) * size + size // 4].view(np.int64)
-                if sum(map(set(passage.tolist()).__contains__, words.tolist())) / size >= least:  # the score cannot exceed this share
-                    found[name] = max(found.get(name, 0.0), alignment_score(np.asarray(words), passage))
-        kept = [(left["key"].iloc[0], name, score) for name, score in found.items() if score >= least] if len(left) else []
-        return pd.DataFrame(kept, columns=["key", "item", "score"])
-
-    scored = whole.groupBy("key").cogroup(near.groupBy("key")).applyInPandas(
-        align, f"key {kind}, item {near.schema['item'].dataType.simpleString()}, score double"
-    )
-    return scored.select(F.col("key").alias(key), F.col("item").alias(item), "score")
+    gathered = near.join(items, "item").groupBy("key").agg(F.collect_list(F.struct("item", "step", "words")).alias("near"))
+    gathered = staged(gathered.select("key", "near.item", "near.step", "near.words"), "contamination")
+
+    def align(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            kept = []
+            candidates = zip(frame["key"], frame["item"], frame["step"], frame["words"])
+            for (name, names, steps, contents), (hashes, _, _) in zip(candidates, word_hashes(frame["text"], marks=False)):
+                hashes = hashes.view(np.int64)
+                for benchmark_item, at, words in zip(names, steps, contents):
+                    size = len(words)
+                    passage = hashes[max(0, at * size - size // 4) : max(0, (at + 2) * size + size // 4)]
+                    held = set(passage.tolist())
+                    if sum(map(held.__contains__, words.tolist())) / size >= least:  # the score cannot exceed this share
+                        score = alignment_score(words, passage)
+                        if score >= least:
+                            kept.append((name, benchmark_item, score))
+            yield pd.DataFrame(kept, columns=["key", "item", "score"])
+
+    scored = rows_of(rows, gathered).mapInPandas(align, f"key {kind}, item {near.schema['item'].dataType.simpleString()}, score double")
+    best = scored.groupBy("key", "item").agg(F.max("score").alias("score"))
+    return best.select(F.col("key").alias(key), F.col("item").alias(item), "score")
