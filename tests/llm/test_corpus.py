@@ -98,6 +98,15 @@ def test_repeated_strings_match_brute_force(texts, no_texts):
     assert substrings.drop_repeated_strings(no_texts).count() == 0
 
 
+def test_repeated_strings_move_little_more_than_the_texts(spark):
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) for _ in range(500)]
+    bodies = [" ".join(rng.choices(words, k=400)) for _ in range(100)]  # each text is there twice
+    rows = spark.createDataFrame([(i, body) for i, body in enumerate(bodies * 2)], "key long, text string").coalesce(1)
+    moved = substrings.dealt_stretches(rows, 50).agg(F.sum(F.octet_length("packed"))).first()[0]
+    assert 0 < moved < 2 * 2 * sum(map(len, bodies))
+
+
 def test_repeated_lines_leave_the_later_document(spark, no_texts):
     a, b, c = ("the first long line of it", "a second line, also long", "something else altogether")
     rows = [(1, f"{a}\n{b}\nend"), (2, f"{c}\n{a}\n{b}"), (3, f"{b}\n{c}"), (4, None), (5, ""), (None, a), (6, "end")]
