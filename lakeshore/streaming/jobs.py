@@ -61,14 +61,19 @@ def start_ingest(stream: DataFrame, documents: str, quarantine: str, checkpoint:
     other message whole to ``quarantine``. Each micro-batch writes into a
     folder named by its batch id, overwritten if the batch is replayed after
     a failure, so a restart neither loses nor repeats a message. The topic is
-    read once for both outputs.
+    read once for both outputs. Between them a message is kept with one copy
+    of its text, and without what only the other output needs.
     """
+    broker_columns = [c for c in sensor.QUARANTINE_COLUMNS if c not in ("partition", "offset", "value")]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = sensor.decode(batch).persist()
+        set_aside = [F.when(~F.col("valid"), F.col(c)).alias(c) for c in broker_columns]
+        fields = [c for c in sensor.READING_COLUMNS if c != "payload"]
+        decoded = sensor.decode(batch).select(*fields, "value", *set_aside, "valid").persist()
         try:
-            docs = decoded.where("valid").select(*sensor.READING_COLUMNS).withColumn(
-                "reading_date", F.to_date("reading_ts")
+            # a valid message is UTF-8, so its bytes are its text
+            docs = decoded.where("valid").withColumn("payload", F.col("value").cast("string")).select(
+                *sensor.READING_COLUMNS, F.to_date("reading_ts").alias("reading_date")
             )
             docs.write.mode("overwrite").partitionBy("reading_date").parquet(f"{documents}/batch_id={batch_id}")
             decoded.where(~F.col("valid")).select(*sensor.QUARANTINE_COLUMNS).write.mode("overwrite").parquet(

@@ -9,6 +9,7 @@ import random
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from lakeshore.operators.anomalies import far_from_past
 from lakeshore.plans import sensors
@@ -357,3 +358,19 @@ def test_retention_removes_whole_days_and_leaves_later_files_alone(spark, scratc
     after = files()
     store.expire(name, "at", dt.datetime(2024, 6, 3, 12))
     assert files() == after
+
+
+def test_ingest_keeps_one_copy_of_a_message_between_its_outputs(spark, scratch, monkeypatch):
+    # made-up messages, one of them no JSON
+    good = '{"sensor_id": "s1", "timestamp": "2024-06-01T00:00:00Z"}'
+    rows = [(b"k", text.encode(), "t", 0, i, dt.datetime(2024, 6, 1), 0) for i, text in enumerate([good, "no json"])]
+    spark.createDataFrame(rows, TOPIC_SCHEMA).write.parquet(f"{scratch}/sensor_messages.parquet")
+    kept, persist = [], DataFrame.persist
+    monkeypatch.setattr(DataFrame, "persist", lambda df, *a: kept.append(df.columns) or persist(df, *a))
+    stream = read_topic(spark, scratch, stream=True)
+    errors = jobs.await_all({"ingest": jobs.start_ingest(stream, f"{scratch}/docs", f"{scratch}/aside", f"{scratch}/ck")})
+    assert errors == {"ingest": None}
+    assert kept and all("value" in columns and "payload" not in columns for columns in kept)
+    assert [r.payload for r in sensors.read_documents(spark, f"{scratch}/docs").collect()] == [good]
+    aside = spark.read.parquet(f"{scratch}/aside").drop("batch_id").first()
+    assert (bytes(aside.key), bytes(aside.value), aside.topic, aside.offset) == (b"k", b"no json", "t", 1)
