@@ -21,6 +21,7 @@ from lakeshore.session import run_dir, use_platform_settings
 from lakeshore.sources.tables import read_if_present, read_table
 
 START_DATE = dt.date(2024, 6, 1)
+_MERGE_SHARE = 4  # changed orders are merged into the table once they exceed this part of it
 
 
 def _days(d1, d2):
@@ -41,19 +42,33 @@ def upsert_latest(current_rows: DataFrame, changes: DataFrame, key: str, order_c
 def order_upsert(
     spark: SparkSession, data_dir: str, d1=START_DATE, d2=RUN_DATE, out_dir: str | None = None
 ) -> DataFrame:
-    """Current orders kept by upserting each day's extract rows, day by day from d1 to d2."""
+    """Current orders kept by upserting each day's extract rows, day by day from d1 to d2.
+
+    The days' rows are merged into a small table of changed orders, and that
+    into the table of all orders once it has grown to a quarter of it, and at
+    the end. So a day costs about as much as its changes, not a rewrite of all
+    orders. The current orders after any day are the latest rows of both.
+    """
     use_platform_settings(spark)
     out = out_dir or run_dir(spark, "order_upsert")
     raw = read_table(spark, data_dir, "shop_orders")
-    version = f"{out}/day={as_date(d1).isoformat()}"
-    snapshot(raw, "order_id", d1).write.mode("overwrite").parquet(version)
-    extracted_day = F.to_date("extracted_at")
+
+    def stored(rows: DataFrame, name: str, day) -> DataFrame:
+        path = f"{out}/{name}/day={as_date(day).isoformat()}"
+        rows.write.mode("overwrite").parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    everything = stored(snapshot(raw, "order_id", d1), "orders", d1)
+    size, none, last = everything.count(), raw.where(F.lit(False)), as_date(d2)
+    changed = none
     for day in _days(d1, d2):
-        changes = raw.where(extracted_day == F.lit(day.isoformat()).cast("date"))
-        merged = upsert_latest(spark.read.parquet(version), changes, "order_id")
-        version = f"{out}/day={day.isoformat()}"
-        merged.write.mode("overwrite").parquet(version)
-    return spark.read.parquet(version)
+        extracted = F.col("extracted_at")
+        changes = raw.where(~on_or_before_day(extracted, day - dt.timedelta(days=1)) & on_or_before_day(extracted, day))
+        changed = stored(upsert_latest(changed, changes, "order_id"), "changed", day)
+        if day == last or changed.count() * _MERGE_SHARE > size:
+            everything = stored(upsert_latest(everything, changed, "order_id"), "orders", day)
+            size, changed = everything.count(), none
+    return everything
 
 
 def incremental_extract(

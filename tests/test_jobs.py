@@ -206,3 +206,14 @@ SQL_CASES = [
 @pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
 def test_jobs_match_reference_sql(spark, odd_dir, job, sql):
     assert_matches_sql(job(spark, odd_dir), odd_dir, sql)
+
+
+def test_upserts_write_changes_rather_than_all_orders(spark, scratch):
+    first = [(i, dt.datetime(2024, 6, 1, 2), "pending") for i in range(200)]
+    later = [(i, dt.datetime(2024, 6, 1 + i, 2), "shipped") for i in range(1, 6)]
+    rows = spark.createDataFrame(first + later, "order_id long, extracted_at timestamp_ntz, status string")
+    rows.write.parquet(f"{scratch}/in/shop_orders.parquet")
+    found = history.order_upsert(spark, f"{scratch}/in", "2024-06-01", "2024-06-06", out_dir=f"{scratch}/out")
+    assert {r.order_id for r in found.where("status = 'shipped'").collect()} == {1, 2, 3, 4, 5} and found.count() == 200
+    written = spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/out").count()
+    assert written < 3 * 200
