@@ -12,6 +12,12 @@ Two filters on token orders find the candidates, and a pair must pass both:
    them hold each shingle. Similar sets share one of their first few shingles,
    and few shingles come before it in either. Edited passages are rare and come
    first, so copies with too many edits drop out without being compared.
+   Shingles are told apart by 32 bits here: sets that are similar stay so when some
+   of their shingles are taken for one, so no pair is lost.
+
+Each set also has a sketch: 256 bits, each telling whether an odd number of its
+shingles fall there. Every difference of two sets flips one bit, so sets whose sketches
+differ in more bits than similar sets can have differences are never paired.
 
 Documents with equal sets form one class, and only classes are compared. Among
 the classes that share a prefix shingle, all are compared with one of them, the
@@ -30,12 +36,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from lakeshore.llm.common import connected, rows_of, staged
+from lakeshore.llm.common import connected, discard, rows_of, staged
 from lakeshore.llm.words import mix, shingle_hashes, word_hashes
 
 _ORDERS = 8
 _SPARE = 1.2  # blocks for each difference that two similar sets can have
 _CHUNK = 1 << 20  # shingles handled at a time
+_SKETCH = ["s0", "s1", "s2", "s3"]  # columns of 64 bits each
 _SECOND = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -119,28 +126,42 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.select("key", "text", "text_hash").mapInPandas(sign, shape)
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """256 bits, as four numbers: whether an odd number of the shingles fall on each."""
+    odd = np.bincount((shingles >> np.uint64(24)).astype(np.uint8), minlength=256) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _shingle_sets(texts: DataFrame, words: int) -> DataFrame:
-    """(node, shingles) of rows (node, text)."""
+    """(node, shingles, n, and the sketch) of rows (node, text)."""
 
     def split(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for i in range(0, len(frame), 500):
                 rows = frame.iloc[i : i + 500]
-                sets = [np.unique(shingle_hashes(hashes, words)).view(np.int64) for hashes, _, _ in word_hashes(rows["text"])]
-                yield pd.DataFrame({"node": rows["node"], "shingles": sets})
+                sets = [np.unique(shingle_hashes(hashes, words)) for hashes, _, _ in word_hashes(rows["text"])]
+                sketches = np.array([_sketch(s) for s in sets]).T
+                yield pd.DataFrame({
+                    "node": rows["node"], "shingles": [s.view(np.int64) for s in sets], "n": list(map(len, sets)), **dict(zip(_SKETCH, sketches)),
+                })
 
-    return texts.select("node", "text").mapInPandas(split, "node long, shingles array<long>")
+    return texts.select("node", "text").mapInPandas(split, f"node long, shingles array<long>, n int, {', '.join(f'{s} long' for s in _SKETCH)}")
 
 
 def _rare_prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """The first shingles of each set, rarest first, without those that no other set has: (shingle, node, n, place)."""
-    each = sets.select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    """The first shingles of each set, rarest first, without those that no other set has: (shingle, node, n, place, and the sketch)."""
+    each = sets.select("node", F.explode("shingles").alias("shingle")).withColumn("shingle", F.shiftright("shingle", 32).cast("int"))
     shared = staged(each.groupBy("shingle").agg(F.count("*").alias("held_by")).where("held_by > 1"), "similarity")
     own = Window.partitionBy("node")
+    placed = each.join(shared, "shingle").select(
+        "node", "shingle", F.count("*").over(own).alias("shared"), F.row_number().over(own.orderBy("held_by", "shingle")).alias("number")
+    )
     # shingles of one set alone are the rarest, so they take the first places
-    place = F.col("n") - F.count("*").over(own) + F.row_number().over(own.orderBy("held_by", "shingle")) - 1
-    placed = each.join(shared, "shingle").select("shingle", "node", "n", place.alias("place"))
-    return placed.where(F.col("place") * 100 <= F.col("n") * (100 - percent))
+    place = F.col("n") - F.col("shared") + F.col("number") - 1
+    held = placed.join(sets.select("node", "n", *_SKETCH), "node").select("shingle", "node", "n", place.alias("place"), *_SKETCH)
+    held = staged(held.where(F.col("place") * 100 <= F.col("n") * (100 - percent)), "similarity")
+    discard(shared)
+    return held
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -160,44 +181,53 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     classes = staged(classes.select("class", "first.node", "first.key", "first.hash"), "similarity")
 
     one = signed.join(classes.select(F.col("node").alias("row")), "row")
-    held = staged(one.select(F.col("row").alias("node"), F.explode("keys").alias("block")), "similarity")
-    shared = held.groupBy("block").agg(F.count("*").alias("held_by")).where("held_by > 1")
-    involved = staged(held.join(shared, "block").select("node").distinct(), "similarity")
+    blocks = staged(one.select(F.col("row").alias("node"), F.explode("keys").alias("block")), "similarity")
+    rows = staged(signed.select("key", "n", "class", "text_hash"), "similarity")
+    discard(signed)
+    shared = blocks.groupBy("block").agg(F.count("*").alias("held_by")).where("held_by > 1")
+    involved = staged(blocks.join(shared, "block").select("node").distinct(), "similarity")
+    discard(blocks)
     texts = rows_of(docs, classes.drop("class").join(involved, "node")).where("text_hash = hash")
     sets = staged(_shingle_sets(texts.dropDuplicates(["node"]), words), "similarity")
-    held = staged(_rare_prefixes(sets, percent), "similarity")
+    discard(involved)
+    held = _rare_prefixes(sets, percent)
 
     def near(a: str, b: str) -> Column:
-        """Whether sizes, and places of a shared shingle, allow the pair to be similar."""
+        """Whether sizes, places of a shared shingle, and sketches allow the pair to be similar."""
         na, nb, before = F.col(f"{a}.n"), F.col(f"{b}.n"), F.col(f"{a}.place") + F.col(f"{b}.place")
-        return (F.least(na, nb) * 100 >= F.greatest(na, nb) * percent) & (before * (100 + percent) <= (na + nb) * (100 - percent))
+        flipped = sum(F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in _SKETCH)
+        return (F.least(na, nb) * 100 >= F.greatest(na, nb) * percent) & (F.greatest(before, flipped) * (100 + percent) <= (na + nb) * (100 - percent))
+
+    shingles = sets.select("node", "shingles")
 
     def linked(pairs: DataFrame) -> DataFrame:
         """Those of the pairs (a, b) of classes that are similar enough."""
         both = F.size(F.array_intersect("set_a", "set_b"))
-        compared = pairs.distinct().join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+        compared = pairs.distinct().join(shingles.toDF("a", "set_a"), "a").join(shingles.toDF("b", "set_b"), "b")
         return staged(compared.where(both * 100 >= (F.size("set_a") + F.size("set_b") - both) * percent).select("a", "b"), "similarity")
 
     def groups(links: DataFrame) -> DataFrame:
         return connected(links).select("node", F.col("component").alias("root"))
 
-    pivots = staged(held.groupBy("shingle").agg(F.min(F.struct("place", "node", "n")).alias("p")).select("shingle", "p.*"), "similarity")
+    pivots = staged(held.groupBy("shingle").agg(F.min(F.struct("place", "node", "n", *_SKETCH)).alias("p")).select("shingle", "p.*"), "similarity")
     to_pivot = held.alias("x").join(pivots.alias("y"), "shingle").where(F.col("x.node") != F.col("y.node"))
     links = linked(to_pivot.where(near("x", "y")).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")))
 
     # what shares a shingle with a class outside its own group is compared with it
-    held = staged(held.join(groups(links), "node", "left").withColumn("root", F.coalesce("root", "node")), "similarity")
+    prefixes = held
+    held = staged(prefixes.join(groups(links), "node", "left").withColumn("root", F.coalesce("root", "node")), "similarity")
     roots = held.select("shingle", "node", "root").join(pivots.select("shingle", "node"), ["shingle", "node"])
     apart = held.join(roots.select("shingle", F.col("root").alias("pivot_root")), "shingle").where("root <> pivot_root")
     # of two classes that are both apart from the pivot's group, the smaller one asks
     others = (F.col("x.root") != F.col("y.root")) & ((F.col("y.root") == F.col("x.pivot_root")) | (F.col("x.node") < F.col("y.node")))
     rest = apart.alias("x").join(held.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & others & near("x", "y"))
     links = links.union(linked(rest.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))))
+    discard(sets, prefixes, pivots, held)
 
     named = classes.join(groups(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = named.groupBy("root").agg(F.min("key").alias("component_id"))
     named = staged(named.join(smallest, "root").select("class", "component_id"), "similarity")
-    return signed.select("key", "n", "class", "text_hash").join(named, "class", "left").select(
+    return rows.join(named, "class", "left").select(
         F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "key").alias("component_id"), "text_hash"
     )
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeshore.llm import contamination, language, lines, packing, pseudonyms, sharding, similarity, substrings, toxicity, vectors
-from lakeshore.llm.common import connected
+from lakeshore.llm.common import connected, discard, staged
 
 SCHEMA = "doc_id long, text string, lang string, score string, component_id int"
 
@@ -157,6 +157,22 @@ def test_packing_is_gapless_and_whole(texts, no_texts):
     assert packing.pack(packing.tokenized_pieces(no_texts, path)).count() == 0
 
 
+def test_sketches_differ_by_no_more_bits_than_sets():
+    rng = np.random.default_rng(3)
+    for changed in (0, 1, 7, 40):
+        one = rng.integers(0, 1 << 63, 400, np.uint64)
+        other = np.concatenate([one[changed:], rng.integers(0, 1 << 63, changed, np.uint64)])
+        flipped = sum(int(x).bit_count() for x in (similarity._sketch(one) ^ similarity._sketch(other)).view(np.uint64))
+        assert changed <= flipped <= 2 * changed
+
+
+def test_discarded_tables_leave_no_files(spark):
+    kept, dropped = staged(spark.range(3), "discarding"), staged(spark.range(3), "discarding")
+    folder = os.path.dirname(dropped.inputFiles()[0].removeprefix("file:"))
+    discard(dropped)
+    assert not os.path.exists(folder) and kept.count() == 3
+
+
 def test_a_new_shard_only_takes(spark):
     keys = spark.range(3000).select(F.when(F.col("id") > 5, F.col("id")).alias("id"))
     weights = {0: 1.0, 1: 2.0, 2: 1.0, 3: 0.0}
