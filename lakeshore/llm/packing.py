@@ -16,11 +16,12 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lakeshore.llm.common import numbered
+from lakeshore.llm.common import staged
 
 SEQUENCE_LENGTH = 4096
 END_OF_DOCUMENT = 1
@@ -150,10 +151,27 @@ def pack(pieces: DataFrame, length: str = "length", capacity: int = SEQUENCE_LEN
     """Add ``sequence_id`` and ``offset`` to pieces of 1 to ``capacity`` tokens.
 
     Sequences are filled without gaps from offset 0. Columns of these names are replaced.
+    Pieces of equal length are numbered where they are written, and then moved up by the
+    counts of the tasks before, so the pieces themselves are never shuffled.
     """
-    rows = numbered(pieces.drop("sequence_id", "offset"), length, "_number", "packing")
+    pieces = pieces.drop("sequence_id", "offset")
+    shape = pieces.select("*").schema.add("_task", "integer").add("_local", "long")
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen, task = np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
+        for frame in frames:
+            sizes = frame[length].to_numpy()
+            number = seen[sizes] + frame.groupby(length).cumcount().to_numpy()
+            seen += np.bincount(sizes, minlength=capacity + 1)
+            yield frame.assign(_task=task, _local=number)
+
+    written = staged(pieces.mapInPandas(count, shape), "packing")
+    before = Window.partitionBy(length).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = written.groupBy(length, "_task").agg(F.count("*").alias("_n")).select(length, "_task", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    # a task has at most one start for each possible length
+    rows = written.join(F.broadcast(starts), [length, "_task"]).select(*pieces.columns, (F.col("_start") + F.col("_local")).alias("_number"))
     # at most one count for each possible length reaches the driver
-    counts = {r[0]: r[1] for r in rows.groupBy(length).count().collect()}
+    counts = {r[0]: r[1] for r in written.groupBy(length).count().collect()}
     plan = rows.sparkSession.sparkContext.broadcast(plan_best_fit(counts, capacity))
     shape = rows.drop("_number").schema.add("sequence_id", "long").add("offset", "long")
 

@@ -157,6 +157,15 @@ def test_packing_is_gapless_and_whole(texts, no_texts):
     assert packing.pack(packing.tokenized_pieces(no_texts, path)).count() == 0
 
 
+def test_packing_never_shuffles_the_tokens(spark, capsys):
+    pieces = spark.createDataFrame([(1, 3, b"abc"), (2, 3, b"def"), (3, 8, b"g")], "doc_id long, length long, ids binary")
+    packed = packing.pack(pieces, capacity=8)
+    packed.explain("formatted")
+    moved = [step for step in capsys.readouterr().out.split("\n\n") if "Exchange" in step.split("\n")[0]]
+    assert moved and not any("ids#" in step for step in moved)
+    assert sorted((r.length, r.offset) for r in packed.collect()) == [(3, 0), (3, 3), (8, 0)]
+
+
 def test_sketches_differ_by_no_more_bits_than_sets():
     rng = np.random.default_rng(3)
     for changed in (0, 1, 7, 40):
