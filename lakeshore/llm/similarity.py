@@ -41,7 +41,7 @@ from lakeshore.llm.words import mix, shingle_hashes, word_hashes
 
 _ORDERS = 8
 _SPARE = 1.2  # blocks for each difference that two similar sets can have
-_CHUNK = 1 << 20  # shingles handled at a time
+_CHUNK = 1 << 17  # shingles handled at a time
 _SKETCH = ["s0", "s1", "s2", "s3"]  # columns of 64 bits each
 _SECOND = np.uint64(0xD6E8FEB86659FD93)
 

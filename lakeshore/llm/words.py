@@ -11,7 +11,7 @@ from functools import lru_cache
 
 import numpy as np
 
-_BLOCK = 1 << 21  # bytes hashed at a time
+_BLOCK = 1 << 18  # bytes hashed at a time; the arrays for them take many times as much memory
 _BASE = 0x9E3779B97F4A7C15 | 1
 
 

@@ -3,13 +3,14 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from datetime import datetime
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lakeshore.llm import contamination, language, lines, packing, pseudonyms, sharding, similarity, substrings, toxicity, vectors
+from lakeshore.llm import contamination, language, lines, packing, pseudonyms, sharding, similarity, substrings, toxicity, vectors, words
 from lakeshore.llm.common import connected, discard, staged
 
 SCHEMA = "doc_id long, text string, lang string, score string, component_id int"
@@ -175,6 +176,17 @@ def test_sketches_differ_by_no_more_bits_than_sets():
         assert changed <= flipped <= 2 * changed
 
 
+def test_hashing_words_takes_little_memory():
+    texts = ["some words of a text " * 50] * 4000
+    words._powers.cache_clear()
+    tracemalloc.start()
+    try:
+        assert sum(len(hashes) for hashes, _, _ in words.word_hashes(texts)) == 5 * 50 * 4000
+        assert tracemalloc.get_traced_memory()[1] < 40e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_discarded_tables_leave_no_files(spark):
     kept, dropped = staged(spark.range(3), "discarding"), staged(spark.range(3), "discarding")
     folder = os.path.dirname(dropped.inputFiles()[0].removeprefix("file:"))
