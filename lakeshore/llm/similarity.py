@@ -28,7 +28,8 @@ that passes the filters is compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -42,6 +43,7 @@ from lakeshore.llm.words import mix, shingle_hashes, word_hashes
 _ORDERS = 8
 _SPARE = 1.2  # blocks for each difference that two similar sets can have
 _CHUNK = 1 << 17  # shingles handled at a time
+_SLICES = 4  # parts of a large table that are shuffled one after another
 _SKETCH = ["s0", "s1", "s2", "s3"]  # columns of 64 bits each
 _SECOND = np.uint64(0xD6E8FEB86659FD93)
 
@@ -126,6 +128,24 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.select("key", "text", "text_hash").mapInPandas(sign, shape)
 
 
+def _in_slices(table: DataFrame, by: str, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``step`` applied to slices of the table, each with all rows of its values of ``by``; the results as one table.
+
+    One slice follows the other, and Spark deletes the shuffle files of each before
+    the next, so that they take up only a part of the disk space of one large shuffle.
+    """
+    parts = [staged(step(table.where(F.pmod(by, F.lit(_SLICES)) == i)), "similarity") for i in range(_SLICES)]
+    whole = staged(reduce(DataFrame.union, parts), "similarity")
+    discard(*parts)
+    return whole
+
+
+def _with_partners(blocks: DataFrame) -> DataFrame:
+    """The nodes of ``blocks`` (node, block) that share a block with another one."""
+    shared = blocks.groupBy("block").agg(F.count("*").alias("held_by")).where("held_by > 1")
+    return blocks.join(shared, "block").select("node").distinct()
+
+
 def _sketch(shingles: np.ndarray) -> np.ndarray:
     """256 bits, as four numbers: whether an odd number of the shingles fall on each."""
     odd = np.bincount((shingles >> np.uint64(24)).astype(np.uint8), minlength=256) & 1
@@ -150,16 +170,23 @@ def _shingle_sets(texts: DataFrame, words: int) -> DataFrame:
 
 def _rare_prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """The first shingles of each set, rarest first, without those that no other set has: (shingle, node, n, place, and the sketch)."""
-    each = sets.select("node", F.explode("shingles").alias("shingle")).withColumn("shingle", F.shiftright("shingle", 32).cast("int"))
-    shared = staged(each.groupBy("shingle").agg(F.count("*").alias("held_by")).where("held_by > 1"), "similarity")
+
+    def shingles(some: DataFrame) -> DataFrame:
+        return some.select("node", F.explode("shingles").alias("shingle")).withColumn("shingle", F.shiftright("shingle", 32).cast("int"))
+
+    shared = staged(shingles(sets).groupBy("shingle").agg(F.count("*").alias("held_by")).where("held_by > 1"), "similarity")
     own = Window.partitionBy("node")
-    placed = each.join(shared, "shingle").select(
-        "node", "shingle", F.count("*").over(own).alias("shared"), F.row_number().over(own.orderBy("held_by", "shingle")).alias("number")
-    )
-    # shingles of one set alone are the rarest, so they take the first places
-    place = F.col("n") - F.col("shared") + F.col("number") - 1
-    held = placed.join(sets.select("node", "n", *_SKETCH), "node").select("shingle", "node", "n", place.alias("place"), *_SKETCH)
-    held = staged(held.where(F.col("place") * 100 <= F.col("n") * (100 - percent)), "similarity")
+
+    def first(some: DataFrame) -> DataFrame:
+        placed = shingles(some).join(shared, "shingle").select(
+            "node", "shingle", F.count("*").over(own).alias("shared"), F.row_number().over(own.orderBy("held_by", "shingle")).alias("number")
+        )
+        # shingles of one set alone are the rarest, so they take the first places
+        place = F.col("n") - F.col("shared") + F.col("number") - 1
+        held = placed.join(some.select("node", "n", *_SKETCH), "node").select("shingle", "node", "n", place.alias("place"), *_SKETCH)
+        return held.where(F.col("place") * 100 <= F.col("n") * (100 - percent))
+
+    held = _in_slices(sets, "node", first)
     discard(shared)
     return held
 
@@ -184,10 +211,9 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     blocks = staged(one.select(F.col("row").alias("node"), F.explode("keys").alias("block")), "similarity")
     rows = staged(signed.select("key", "n", "class", "text_hash"), "similarity")
     discard(signed)
-    shared = blocks.groupBy("block").agg(F.count("*").alias("held_by")).where("held_by > 1")
-    involved = staged(blocks.join(shared, "block").select("node").distinct(), "similarity")
+    involved = _in_slices(blocks, "block", _with_partners)
     discard(blocks)
-    texts = rows_of(docs, classes.drop("class").join(involved, "node")).where("text_hash = hash")
+    texts = rows_of(docs, classes.drop("class").join(involved.distinct(), "node")).where("text_hash = hash")
     sets = staged(_shingle_sets(texts.dropDuplicates(["node"]), words), "similarity")
     discard(involved)
     held = _rare_prefixes(sets, percent)
