@@ -6,20 +6,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def differing_rows(before: DataFrame, after: DataFrame, key: str, amount: str, compared: dict[str, Column]) -> DataFrame:
+def differing_rows(before: DataFrame, after: DataFrame, key: str, amount: str, compared: dict[str, Column], tasks: int | None = None) -> DataFrame:
     """Keys that the two tables hold differently: rows and exact ``amount`` on each side, and ``state``.
 
     ``state`` is missing (no row after), added (none before), repeated (not
     equally many rows) or changed (one row each, different in a ``compared``
-    value; null equals null). Keys with equal rows are absent. Both tables are
-    summed up per key before the shuffle, so a key with many rows costs little.
+    value; null equals null). Keys with equal rows are absent. The rows are
+    dealt by key to ``tasks`` tasks (Spark's number of shuffle partitions
+    unless given) and summed up there: to do that before they are moved would
+    sort all rows that a task has joined, though hardly any share a key.
     """
     values = F.struct(*[value.alias(name) for name, value in compared.items()])
     rows = before.select(key, F.col(amount).alias("_amount"), values.alias("_values"), F.lit(True).alias("_old")).unionByName(
         after.select(key, F.col(amount).alias("_amount"), values.alias("_values"), F.lit(False).alias("_old"))
     )
     old, new = F.col("_old"), ~F.col("_old")
-    found = rows.groupBy(key).agg(
+    tasks = tasks or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = rows.repartition(tasks, key).groupBy(key).agg(
         F.count_if(old).alias("rows_before"),
         F.count_if(new).alias("rows_after"),
         F.sum(F.when(old, F.col("_amount"))).cast("decimal(20,2)").alias("amount_before"),

@@ -11,6 +11,8 @@ from lakeshore.operators.reconcile import differing_rows
 from lakeshore.plans.common import ENRICHED_CTE, RUN_DATE, SNAPSHOT_CTES, enriched, sql_avg_cents
 from lakeshore.session import run_dir, shared_dir
 
+ORDERS_PER_TASK = 200_000  # compared in one task
+
 
 def _dimension_append(spark, data_dir, kind, existing, as_of, require_complete_keys, aside_dir):
     rows, parts = enriched(spark, data_dir, as_of), list(wh.DIMENSIONS[kind][1:])
@@ -203,7 +205,9 @@ def migration_reconcile(spark: SparkSession, data_dir: str, as_of=RUN_DATE) -> D
     marts = Marts(spark, data_dir, as_of)
     compared = {name: F.col(name) for name in ("quantity", "unit_price", "total_amount", "status")}
     compared["order_day"] = F.col("order_date").cast("date")
-    return differing_rows(star_fact(marts.enriched), marts.fact, "order_id", "total_amount", compared)
+    # the more orders, the more tasks, so that none holds more of them as the tables grow
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), marts.enriched.count() // ORDERS_PER_TASK)
+    return differing_rows(star_fact(marts.enriched), marts.fact, "order_id", "total_amount", compared, tasks)
 
 
 MIGRATION_RECONCILE_SQL = f"""

@@ -52,6 +52,16 @@ def test_every_kind_of_difference_is_named(spark):
     }
 
 
+def test_rows_are_moved_before_they_are_sorted_by_key(spark, capsys):
+    table = spark.createDataFrame([(1, 5, "new"), (2, 7, "sent")], "id long, amount int, status string")
+    found = differing_rows(table, table.where("id = 1"), "id", "amount", {"status": F.col("status")}, tasks=3)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Aggregate" in plan
+    assert "Aggregate" not in plan.partition("Exchange")[2] and "Sort" not in plan.partition("Exchange")[2]
+    assert [(r.id, r.state) for r in found.collect()] == [(2, "missing")]
+
+
 def test_a_second_intake_adds_nothing(spark, small_dir, scratch):
     first = {r.insert_id: r.order_id for r in loads.order_intake(spark, small_dir, scratch + "/in").collect()}
     stored = [spark.read.parquet(f"{scratch}/in/{part}").count() for part in ("orders", "refused")]
