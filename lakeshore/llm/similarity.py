@@ -43,7 +43,7 @@ from lakeshore.llm.words import mix, shingle_hashes, word_hashes
 _ORDERS = 8
 _SPARE = 1.2  # blocks for each difference that two similar sets can have
 _CHUNK = 1 << 17  # shingles handled at a time
-_SLICES = 4  # parts of a large table that are shuffled one after another
+_SLICES = 3  # parts of a large table that are shuffled one after another
 _SKETCH = ["s0", "s1", "s2", "s3"]  # columns of 64 bits each
 _SECOND = np.uint64(0xD6E8FEB86659FD93)
 
@@ -128,16 +128,13 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.select("key", "text", "text_hash").mapInPandas(sign, shape)
 
 
-def _in_slices(table: DataFrame, by: str, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``step`` applied to slices of the table, each with all rows of its values of ``by``; the results as one table.
+def _in_slices(table: DataFrame, by: str, step: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
+    """``step`` applied to slices of the table, each with all rows of its values of ``by``; the staged results.
 
     One slice follows the other, and Spark deletes the shuffle files of each before
     the next, so that they take up only a part of the disk space of one large shuffle.
     """
-    parts = [staged(step(table.where(F.pmod(by, F.lit(_SLICES)) == i)), "similarity") for i in range(_SLICES)]
-    whole = staged(reduce(DataFrame.union, parts), "similarity")
-    discard(*parts)
-    return whole
+    return [staged(step(table.where(F.pmod(by, F.lit(_SLICES)) == i)), "similarity") for i in range(_SLICES)]
 
 
 def _with_partners(blocks: DataFrame) -> DataFrame:
@@ -168,7 +165,7 @@ def _shingle_sets(texts: DataFrame, words: int) -> DataFrame:
     return texts.select("node", "text").mapInPandas(split, f"node long, shingles array<long>, n int, {', '.join(f'{s} long' for s in _SKETCH)}")
 
 
-def _rare_prefixes(sets: DataFrame, percent: int) -> DataFrame:
+def _rare_prefixes(sets: DataFrame, percent: int) -> list[DataFrame]:
     """The first shingles of each set, rarest first, without those that no other set has: (shingle, node, n, place, and the sketch)."""
 
     def shingles(some: DataFrame) -> DataFrame:
@@ -213,10 +210,11 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     discard(signed)
     involved = _in_slices(blocks, "block", _with_partners)
     discard(blocks)
-    texts = rows_of(docs, classes.drop("class").join(involved.distinct(), "node")).where("text_hash = hash")
+    texts = rows_of(docs, classes.drop("class").join(reduce(DataFrame.union, involved).distinct(), "node")).where("text_hash = hash")
     sets = staged(_shingle_sets(texts.dropDuplicates(["node"]), words), "similarity")
-    discard(involved)
-    held = _rare_prefixes(sets, percent)
+    discard(*involved)
+    prefixes = _rare_prefixes(sets, percent)
+    held = reduce(DataFrame.union, prefixes)
 
     def near(a: str, b: str) -> Column:
         """Whether sizes, places of a shared shingle, and sketches allow the pair to be similar."""
@@ -240,15 +238,14 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     links = linked(to_pivot.where(near("x", "y")).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")))
 
     # what shares a shingle with a class outside its own group is compared with it
-    prefixes = held
-    held = staged(prefixes.join(groups(links), "node", "left").withColumn("root", F.coalesce("root", "node")), "similarity")
+    held = staged(held.join(groups(links), "node", "left").withColumn("root", F.coalesce("root", "node")), "similarity")
     roots = held.select("shingle", "node", "root").join(pivots.select("shingle", "node"), ["shingle", "node"])
     apart = held.join(roots.select("shingle", F.col("root").alias("pivot_root")), "shingle").where("root <> pivot_root")
     # of two classes that are both apart from the pivot's group, the smaller one asks
     others = (F.col("x.root") != F.col("y.root")) & ((F.col("y.root") == F.col("x.pivot_root")) | (F.col("x.node") < F.col("y.node")))
     rest = apart.alias("x").join(held.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & others & near("x", "y"))
     links = links.union(linked(rest.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))))
-    discard(sets, prefixes, pivots, held)
+    discard(sets, *prefixes, pivots, held)
 
     named = classes.join(groups(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = named.groupBy("root").agg(F.min("key").alias("component_id"))

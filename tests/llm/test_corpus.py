@@ -181,8 +181,8 @@ def test_join_keys_are_shuffled_in_slices(spark, monkeypatch):
     monkeypatch.setattr(similarity, "staged", lambda df, job: written.append(df.count()) or staged(df, job))
     blocks = spark.range(4000).selectExpr("id AS node", "xxhash64(id div 2) AS block").union(spark.sql("SELECT -1L, 5L"))  # all but one in pairs
     found = similarity._in_slices(blocks, "block", similarity._with_partners)
-    assert sorted(r.node for r in found.collect()) == list(range(4000))
-    assert max(written[:-1]) < 1500
+    assert sorted(r.node for part in found for r in part.collect()) == list(range(4000))
+    assert max(written) < 1500
 
 
 def test_hashing_words_takes_little_memory():
