@@ -48,7 +48,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Tokenize and pack into sequences of 4,096 tokens; TOKENIZER_DIR names the tokenizer's folder."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack(packing.tokenized_pieces(docs, tokenizer))
+    return packing.pack_documents(docs, tokenizer)
 
 
 STAGES = [

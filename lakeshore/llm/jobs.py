@@ -54,8 +54,7 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None =
     ``tokenizer`` is a tokenizer file; by default ``word_bpe_49k.json`` in the folder TOKENIZER_DIR names.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = packing.tokenized_pieces(read_table(spark, data_dir, "documents"), tokenizer)
-    return packing.pack(pieces.drop("ids"))
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer, ids=False)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import lru_cache
 from zlib import crc32
 
@@ -19,13 +19,16 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from tokenizers import Tokenizer
 
 from lakeshore.llm.common import staged
 
 SEQUENCE_LENGTH = 4096
 END_OF_DOCUMENT = 1
-_KNOWN = 1_200_000  # words whose ids a worker remembers
+Frames = Iterator[pd.DataFrame]
+_KNOWN = 500_000  # words whose ids a worker remembers, in about 130 MB that it keeps between tasks
+_ROWS = 1000  # documents whose pieces are held at a time
 _PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([,.]?)")
 
 
@@ -82,27 +85,34 @@ def _tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def tokenized_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", length: int = SEQUENCE_LENGTH, end: int = END_OF_DOCUMENT) -> DataFrame:
-    """Every document's pieces: key, piece, start, length, ids_crc32 and the ids themselves (binary).
-
-    The ids end with ``end``; a null text has only that. Only documents longer
-    than ``length`` are cut, into full pieces and a rest.
-    """
+def _cutting(docs: DataFrame, tokenizer: str, key: str, text: str, length: int, end: int) -> tuple[DataFrame, Callable[[Frames], Frames], StructType]:
+    """What ``tokenized_pieces`` runs on: the rows, the function that cuts them into pieces, and the columns of these."""
     shape = docs.select(key).schema.add("piece", "integer").add("start", "long").add("length", "long").add("ids_crc32", "long").add("ids", "binary")
     last = np.array([end], "<u4").tobytes()
 
-    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(frames: Frames) -> Frames:
         encode = _tokenizer(tokenizer)
         for frame in frames:
-            rows = []
-            for at, body in zip(frame[key], frame["_text"]):
-                ids = encode(body) + last
-                for piece, start in enumerate(range(0, len(ids), 4 * length)):
-                    part = ids[start : start + 4 * length]
-                    rows.append((at, piece, start // 4, len(part) // 4, crc32(part), part))
-            yield pd.DataFrame(rows, columns=shape.names).astype({key: frame[key].dtype})
+            for i in range(0, len(frame), _ROWS):
+                part, rows = frame.iloc[i : i + _ROWS], []
+                for at, body in zip(part[key], part["_text"]):
+                    ids = encode(body) + last
+                    for piece, start in enumerate(range(0, len(ids), 4 * length)):
+                        some = ids[start : start + 4 * length]
+                        rows.append((at, piece, start // 4, len(some) // 4, crc32(some), some))
+                yield pd.DataFrame(rows, columns=shape.names).astype({key: frame[key].dtype})
 
-    return docs.select(key, F.col(text).alias("_text")).mapInPandas(cut, shape)
+    return docs.select(key, F.col(text).alias("_text")), cut, shape
+
+
+def tokenized_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", length: int = SEQUENCE_LENGTH, end: int = END_OF_DOCUMENT) -> DataFrame:
+    """Every document's pieces: key, piece, start, length, ids_crc32 and the ids themselves (binary).
+
+    The ids end with ``end``; a null text has only that. Only documents longer
+    than ``length`` are cut, into full pieces and a rest.
+    """
+    rows, cut, shape = _cutting(docs, tokenizer, key, text, length, end)
+    return rows.mapInPandas(cut, shape)
 
 
 def plan_best_fit(lengths: Mapping[int, int], capacity: int = SEQUENCE_LENGTH) -> pd.DataFrame:
@@ -147,6 +157,20 @@ def plan_best_fit(lengths: Mapping[int, int], capacity: int = SEQUENCE_LENGTH) -
     return pd.DataFrame(plan, columns=["length", "first", "n", "sequence", "offset"], dtype="int64")
 
 
+def _numbering(shape: StructType, length: str, capacity: int) -> tuple[Callable[[Frames], Frames], StructType]:
+    """A function that numbers the pieces of each length within the task that runs it, and the columns it returns."""
+
+    def number(frames: Frames) -> Frames:
+        seen, task = np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
+        for frame in frames:
+            sizes = frame[length].to_numpy()
+            local = seen[sizes] + frame.groupby(length).cumcount().to_numpy()
+            seen += np.bincount(sizes, minlength=capacity + 1)
+            yield frame.assign(_task=task, _local=local)
+
+    return number, StructType([*shape, StructField("_task", IntegerType()), StructField("_local", LongType())])
+
+
 def pack(pieces: DataFrame, length: str = "length", capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces of 1 to ``capacity`` tokens.
 
@@ -155,21 +179,31 @@ def pack(pieces: DataFrame, length: str = "length", capacity: int = SEQUENCE_LEN
     counts of the tasks before, so the pieces themselves are never shuffled.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    shape = pieces.select("*").schema.add("_task", "integer").add("_local", "long")
+    number, shape = _numbering(pieces.schema, length, capacity)
+    return _placed(staged(pieces.mapInPandas(number, shape), "packing"), length, capacity)
+
+
+def pack_documents(
+    docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", capacity: int = SEQUENCE_LENGTH, end: int = END_OF_DOCUMENT, ids: bool = True
+) -> DataFrame:
+    """``pack`` of the documents' ``tokenized_pieces``, with or without their ``ids``.
+
+    Pieces are cut and numbered in one pass, so that each task needs one Python process
+    with the tokenizer and its known words, and not a second one beside it.
+    """
+    rows, cut, shape = _cutting(docs, tokenizer, key, text, capacity, end)
+    number, shape = _numbering(shape, "length", capacity)
+    pieces = rows.mapInPandas(lambda frames: number(cut(frames)), shape)
+    return _placed(staged(pieces if ids else pieces.drop("ids"), "packing"), "length", capacity)
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen, task = np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
-        for frame in frames:
-            sizes = frame[length].to_numpy()
-            number = seen[sizes] + frame.groupby(length).cumcount().to_numpy()
-            seen += np.bincount(sizes, minlength=capacity + 1)
-            yield frame.assign(_task=task, _local=number)
 
-    written = staged(pieces.mapInPandas(count, shape), "packing")
+def _placed(written: DataFrame, length: str, capacity: int) -> DataFrame:
+    """``sequence_id`` and ``offset`` of pieces that were numbered within their tasks."""
+    columns = [c for c in written.columns if c not in ("_task", "_local")]
     before = Window.partitionBy(length).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     starts = written.groupBy(length, "_task").agg(F.count("*").alias("_n")).select(length, "_task", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
     # a task has at most one start for each possible length
-    rows = written.join(F.broadcast(starts), [length, "_task"]).select(*pieces.columns, (F.col("_start") + F.col("_local")).alias("_number"))
+    rows = written.join(F.broadcast(starts), [length, "_task"]).select(*columns, (F.col("_start") + F.col("_local")).alias("_number"))
     # at most one count for each possible length reaches the driver
     counts = {r[0]: r[1] for r in written.groupBy(length).count().collect()}
     plan = rows.sparkSession.sparkContext.broadcast(plan_best_fit(counts, capacity))

@@ -1,8 +1,11 @@
 """Each stage of the corpus pipeline on a few documents made up for the test, with columns named like those that operators add."""
 
+import os
+
 import pytest
 
 import corpus_pipeline as pipeline
+from lakeshore.llm import packing
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, score string, lang_pred string, n_removed string, n_lines string"
 ENGLISH = "the river runs slowly through the old town and the people there walk along it every evening with their friends"
@@ -54,6 +57,16 @@ def test_all_documents_are_packed(spark, scratch):
     assert max(r.offset + r.length for r in packed) <= 4096
 
 
+def test_a_task_that_packs_needs_one_python_process(spark, scratch, monkeypatch, capsys):
+    docs, _ = table(spark, [(ENGLISH, "en"), (None, None), ("word " * 9000, "en")])
+    write = packing.staged
+    monkeypatch.setattr(packing, "staged", lambda df, job: df.explain() or write(df, job))
+    packed = pipeline.pack_sequences(spark, docs, scratch)
+    assert capsys.readouterr().out.count("MapInPandas") == 1
+    apart = packing.pack(packing.tokenized_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+    assert packed.columns == apart.columns and sorted(packed.collect()) == sorted(apart.collect())
+
+
 @pytest.mark.parametrize("rows", [0, 2])
 def test_the_pipeline_takes_tables_without_a_text(spark, scratch, rows):
     docs, _ = table(spark, [(None, "en")] * rows)
